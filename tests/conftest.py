@@ -67,7 +67,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(value):
     if isinstance(value, float):
-        return "NaN" if math.isnan(value) else round(value, 9)
+        return "NaN" if math.isnan(value) else float(f"{value:.12g}")
     if isinstance(value, list):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
