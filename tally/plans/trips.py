@@ -179,3 +179,68 @@ SELECT base,
 FROM valid WHERE d IS NOT NULL
 GROUP BY 1, 2
 """
+
+_VALID_TRIPS_SQL = """
+SELECT base, try_strptime(trip_date, '%m/%d/%Y')::DATE AS trip_date, active_vehicles, trips
+FROM trips
+WHERE regexp_full_match(trip_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+  AND try_strptime(trip_date, '%m/%d/%Y') IS NOT NULL
+  AND active_vehicles IS NOT NULL AND trips IS NOT NULL
+"""
+
+TRIPS_WITH_WEEKDAY_SQL = f"""
+SELECT base, trip_date, ['SUN','MON','TUE','WED','THR','FRI','SAT'][dayofweek(trip_date) + 1] AS weekday,
+       active_vehicles, trips
+FROM ({_VALID_TRIPS_SQL})
+"""
+
+WEEKLY_TRIPS_PER_BASE_SQL = f"""
+SELECT base, CAST(date_trunc('week', trip_date) AS DATE) AS week_start,
+       CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(active_vehicles) AS BIGINT) AS vehicles,
+       count(*) AS n_reports
+FROM ({_VALID_TRIPS_SQL}) GROUP BY 1, 2
+"""
+
+MONTHLY_TRIPS_PER_BASE_SQL = f"""
+SELECT base, CAST(date_trunc('month', trip_date) AS DATE) AS month,
+       CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(active_vehicles) AS BIGINT) AS vehicles,
+       count(DISTINCT trip_date) AS n_days
+FROM ({_VALID_TRIPS_SQL}) GROUP BY 1, 2
+"""
+
+_DAILY_TRIPS_SQL = f"""
+SELECT base, trip_date, CAST(sum(trips) AS BIGINT) AS day_trips FROM ({_VALID_TRIPS_SQL}) GROUP BY 1, 2
+"""
+
+ROLLING_7DAY_TRIPS_SQL = f"""
+SELECT base, trip_date, day_trips,
+       CAST(sum(day_trips) OVER (PARTITION BY base ORDER BY trip_date
+            RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS trips_7d
+FROM ({_DAILY_TRIPS_SQL})
+"""
+
+DAILY_BASE_RANK_SQL = f"""
+SELECT trip_date, base, day_trips,
+       CAST(row_number() OVER (PARTITION BY trip_date ORDER BY day_trips DESC, base) AS INTEGER) AS rank
+FROM ({_DAILY_TRIPS_SQL})
+"""
+
+TRIPS_PER_VEHICLE_SQL = f"""
+SELECT base, weekday,
+       CASE WHEN sum(active_vehicles) <> 0 THEN sum(trips) / sum(active_vehicles) END AS trips_per_vehicle
+FROM ({TRIPS_WITH_WEEKDAY_SQL}) GROUP BY 1, 2
+"""
+
+DUPLICATE_TRIP_REPORTS_SQL = f"""
+SELECT base, trip_date, count(*) AS n_reports,
+       count(DISTINCT (active_vehicles, trips)) AS n_versions
+FROM ({_VALID_TRIPS_SQL}) GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+INVALID_TRIP_DATES_SQL = """
+SELECT trip_date, count(*) AS n_rows FROM trips
+WHERE trip_date IS NULL
+   OR NOT regexp_full_match(trip_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+   OR try_strptime(trip_date, '%m/%d/%Y') IS NULL
+GROUP BY 1
+"""

@@ -38,7 +38,7 @@ class Layout:
 
     ``prefixes`` are the file-name starts that route a file to this layout; ``columns`` builds the
     typed output columns from the cleaned line; ``reason`` builds the first failed check (null when
-    the line is well-formed); ``tag`` optionally derives a column from the file name.
+    the line is well-formed).
     """
 
     relation: str
@@ -288,8 +288,8 @@ def scan_lines(spark: SparkSession, path: str, name_pattern: str | None = None)
 
 
 def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Lines of the files ``layout`` claims, with ``status`` (parsed, blank, malformed), ``reason``
-    and the typed columns (null unless parsed)."""
+    """Lines of the files ``layout`` claims, with the line as stored (``raw_value``), ``status``
+    (parsed, blank, malformed), ``reason`` and the typed columns (null unless parsed)."""
     line = drop_trailing_cr(F.col("value"))
     claimed = lines.where(_claims(layout, F.col("file_name")))
     reason = layout.reason(line)
@@ -312,7 +312,7 @@ def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return claimed.select(
         "file_name",
         "line_no",
-        "value",
+        F.col("value").alias("raw_value"),
         status.alias("status"),
         F.when(status == F.lit(MALFORMED), reason).alias("reason"),
         *extra,

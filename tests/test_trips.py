@@ -70,3 +70,28 @@ def test_week_start_is_monday(spark):
     df = spark.createDataFrame([("B", "1/4/2015", 1, 1), ("B", "1/5/2015", 1, 1)], SCHEMA)
     got = [r[0] for r in T.valid_trips(df).select(T.week_start("trip_date")).collect()]
     assert got == [dt.date(2014, 12, 29), dt.date(2015, 1, 5)]
+
+
+CASES = [
+    ("trips_with_weekday", T.trips_with_weekday, T.TRIPS_WITH_WEEKDAY_SQL),
+    ("weekly_trips_per_base", T.weekly_trips_per_base, T.WEEKLY_TRIPS_PER_BASE_SQL),
+    ("monthly_trips_per_base", T.monthly_trips_per_base, T.MONTHLY_TRIPS_PER_BASE_SQL),
+    ("rolling_7day_trips", T.rolling_7day_trips, T.ROLLING_7DAY_TRIPS_SQL),
+    ("daily_base_rank", T.daily_base_rank, T.DAILY_BASE_RANK_SQL),
+    ("trips_per_vehicle", T.trips_per_vehicle, T.TRIPS_PER_VEHICLE_SQL),
+    ("duplicate_trip_reports", T.duplicate_trip_reports, T.DUPLICATE_TRIP_REPORTS_SQL),
+    ("invalid_trip_dates", T.invalid_trip_dates, T.INVALID_TRIP_DATES_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_duckdb(spark, request, which, name, job, sql):
+    d = request.getfixturevalue(which)
+    assert_same(job(spark, d), duck(d), sql)
+
+
+def test_tuple_lines_use_thu(spark, mid_dir):
+    lines = [r[0] for r in T.trips_tuple_lines(spark, mid_dir).collect()]
+    assert lines and all(line.startswith("(") and line.endswith(")") for line in lines)
+    assert any(",THU," in line for line in lines) and not any(",THR," in line for line in lines)
