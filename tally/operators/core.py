@@ -139,3 +139,15 @@ def join_on_key(left: DataFrame, right: DataFrame, key: str | Sequence[str], how
     ``spark.sql.autoBroadcastJoinThreshold`` and a sort-merge join otherwise; adaptive execution
     splits skewed keys at run time."""
     return left.join(right, key if isinstance(key, str) else list(key), how)
+
+
+def compute_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns computed exactly once per row, as a boundary the optimizer does not inline.
+
+    Catalyst merges adjacent projections and pushes filters below them, which copies an expensive
+    expression (a split line, a parsed field) into every expression that reads it. Emitting the
+    values through a one-element ``inline`` keeps them as real columns: later expressions read
+    the column, and filters on them stay above this step.
+    """
+    bound = F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()])))
+    return df.select(*df.columns, bound)

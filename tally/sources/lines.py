@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.dates import parse_mdy
 from tally.functions.exact import fail_unless
+from tally.operators.core import compute_once
 from tally.functions.text import (
     drop_trailing_cr,
     is_blank,
@@ -36,15 +37,18 @@ OK, BLANK, MALFORMED = "parsed", "blank", "malformed"
 class Layout:
     """How one relation's lines look.
 
-    ``prefixes`` are the file-name starts that route a file to this layout; ``columns`` builds the
-    typed output columns from the cleaned line; ``reason`` builds the first failed check (null when
-    the line is well-formed).
+    ``prefixes`` are the file-name starts that route a file to this layout. ``parts`` splits the
+    cleaned line into its fields or tokens; ``columns`` builds the typed output columns from the
+    parts; ``reason`` builds the first failed check (null when the line is well-formed) from the
+    parts and the typed columns. The three run as successive projections, so a line is split and
+    each field converted once, not once per expression that uses it.
     """
 
     relation: str
     prefixes: tuple[str, ...]
+    parts: Callable[[Column], Column]
     columns: Callable[[Column], dict[str, Column]]
-    reason: Callable[[Column], Column]
+    reason: Callable[[Column, dict[str, Column]], Column]
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -55,9 +59,9 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def _field(fields: Column, n: int) -> Column:
+def _field(parts: Column, n: int) -> Column:
     """1-based field ``n`` of a split array, null when the line has fewer fields."""
-    return F.get(fields, n - 1)
+    return F.get(parts, n - 1)
 
 
 def _int_field(text: Column, sql_type: str) -> Column:
@@ -66,162 +70,137 @@ def _int_field(text: Column, sql_type: str) -> Column:
 
 
 # ---------------------------------------------------------------- movies: id::title::g1|g2|...
-def _movie_fields(line: Column) -> Column:
+def _split_double_colon(line: Column) -> Column:
     return F.split(line, "::", -1)
 
 
-def _movie_columns(line: Column) -> dict[str, Column]:
-    fields = _movie_fields(line)
+def _movie_columns(parts: Column) -> dict[str, Column]:
     return {
-        "movie_id": _int_field(_field(fields, 1), "bigint"),
-        "title": _field(fields, 2),
-        "genres": split_entries(_field(fields, 3), "|"),
+        "movie_id": _int_field(_field(parts, 1), "bigint"),
+        "title": _field(parts, 2),
+        "genres": split_entries(_field(parts, 3), "|"),
     }
 
 
-def _movie_reason(line: Column) -> Column:
-    fields = _movie_fields(line)
+def _movie_reason(parts: Column, typed: dict[str, Column]) -> Column:
     return _first_failure([
-        (F.size(fields) >= 3, "too few fields"),
-        (_int_field(_field(fields, 1), "bigint").isNotNull(), "movie id is not an integer"),
+        (F.size(parts) >= 3, "too few fields"),
+        (typed["movie_id"].isNotNull(), "movie id is not an integer"),
     ])
 
 
 # ---------------------------------------------------------- ratings: user::movie::rating[::secs]
-def _rating_fields(line: Column) -> Column:
-    return F.split(line, "::", -1)
-
-
-def _rating_seconds(fields: Column) -> Column:
-    return _int_field(_field(fields, 4), "bigint")
-
-
-def _rating_columns(line: Column) -> dict[str, Column]:
-    fields = _rating_fields(line)
+def _rating_columns(parts: Column) -> dict[str, Column]:
     return {
-        "user_id": _int_field(_field(fields, 1), "bigint"),
-        "movie_id": _int_field(_field(fields, 2), "bigint"),
-        "rating": _int_field(_field(fields, 3), "int"),
-        "rated_at": F.timestamp_seconds(_rating_seconds(fields)),
+        "user_id": _int_field(_field(parts, 1), "bigint"),
+        "movie_id": _int_field(_field(parts, 2), "bigint"),
+        "rating": _int_field(_field(parts, 3), "int"),
+        "rated_at": F.timestamp_seconds(_int_field(_field(parts, 4), "bigint")),
     }
 
 
-def _rating_reason(line: Column) -> Column:
-    fields = _rating_fields(line)
+def _rating_reason(parts: Column, typed: dict[str, Column]) -> Column:
     return _first_failure([
-        (F.size(fields) >= 3, "too few fields"),
-        (_int_field(_field(fields, 1), "bigint").isNotNull(), "user id is not an integer"),
-        (_int_field(_field(fields, 2), "bigint").isNotNull(), "movie id is not an integer"),
-        (_int_field(_field(fields, 3), "int").isNotNull(), "rating is not a 32-bit integer"),
-        (
-            (F.size(fields) < 4) | _rating_seconds(fields).isNotNull(),
-            "timestamp is not integer seconds",
-        ),
+        (F.size(parts) >= 3, "too few fields"),
+        (typed["user_id"].isNotNull(), "user id is not an integer"),
+        (typed["movie_id"].isNotNull(), "movie id is not an integer"),
+        (typed["rating"].isNotNull(), "rating is not a 32-bit integer"),
+        ((F.size(parts) < 4) | typed["rated_at"].isNotNull(), "timestamp is not integer seconds"),
     ])
 
 
 # ---------------------------------------------------------- trips: base,M/d/yyyy,vehicles,trips
-def _trip_fields(line: Column) -> Column:
+def _split_comma(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-def _trip_columns(line: Column) -> dict[str, Column]:
-    fields = _trip_fields(line)
+def _trip_columns(parts: Column) -> dict[str, Column]:
     return {
-        "base": _field(fields, 1),
-        "trip_date": parse_mdy(_field(fields, 2)),
-        "active_vehicles": _int_field(_field(fields, 3), "int"),
-        "trips": _int_field(_field(fields, 4), "int"),
+        "base": _field(parts, 1),
+        "trip_date": parse_mdy(_field(parts, 2)),
+        "active_vehicles": _int_field(_field(parts, 3), "int"),
+        "trips": _int_field(_field(parts, 4), "int"),
     }
 
 
-def _trip_reason(line: Column) -> Column:
-    fields = _trip_fields(line)
+def _trip_reason(parts: Column, typed: dict[str, Column]) -> Column:
     return _first_failure([
-        (F.size(fields) == 4, "not four fields"),
-        (parse_mdy(_field(fields, 2)).isNotNull(), "date is not a real M/d/yyyy day"),
-        (_int_field(_field(fields, 3), "int").isNotNull(), "vehicles is not a 32-bit integer"),
-        (_int_field(_field(fields, 4), "int").isNotNull(), "trips is not a 32-bit integer"),
+        (F.size(parts) == 4, "not four fields"),
+        (typed["trip_date"].isNotNull(), "date is not a real M/d/yyyy day"),
+        (typed["active_vehicles"].isNotNull(), "vehicles is not a 32-bit integer"),
+        (typed["trips"].isNotNull(), "trips is not a 32-bit integer"),
     ])
 
 
 # ------------------------------------------------------------ videos: 7+ pipe-separated fields
-def _video_fields(line: Column) -> Column:
+def _split_pipe(line: Column) -> Column:
     return F.split(line, r"\|", -1)
 
 
-def _video_rating(fields: Column) -> Column:
-    text = strip_control(_field(fields, 7))
-    return F.when(is_decimal_number(text), text.try_cast("double"))
-
-
-def _video_columns(line: Column) -> dict[str, Column]:
-    fields = _video_fields(line)
+def _video_columns(parts: Column) -> dict[str, Column]:
+    rating_text = strip_control(_field(parts, 7))
+    rating = F.when(is_decimal_number(rating_text), rating_text.try_cast("double"))
     return {
-        "video_id": _field(fields, 1),
-        "category": strip_control(_field(fields, 4)),
-        "rating": _video_rating(fields),
+        "video_id": _field(parts, 1),
+        "category": strip_control(_field(parts, 4)),
+        "rating": F.when(~F.isnan(rating), rating),
     }
 
 
-def _video_reason(line: Column) -> Column:
-    fields = _video_fields(line)
-    rating = _video_rating(fields)
+def _video_reason(parts: Column, typed: dict[str, Column]) -> Column:
     return _first_failure([
-        (F.size(fields) >= 7, "too few fields"),
-        (rating.isNotNull() & ~F.isnan(rating), "rating is not a finite number"),
+        (F.size(parts) >= 7, "too few fields"),
+        (typed["rating"].isNotNull(), "rating is not a finite number"),
     ])
 
 
 # ------------------------------------------------------- matrices: i j v, runs of spaces/tabs
-def _matrix_tokens(line: Column) -> Column:
+def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(r"[^ \t\r\n]+"), 0)
 
 
-def _matrix_columns(line: Column) -> dict[str, Column]:
-    tokens = _matrix_tokens(line)
+def _matrix_columns(parts: Column) -> dict[str, Column]:
     return {
-        "i": _int_field(_field(tokens, 1), "bigint"),
-        "j": _int_field(_field(tokens, 2), "bigint"),
-        "v": _int_field(_field(tokens, 3), "bigint"),
+        "i": _int_field(_field(parts, 1), "bigint"),
+        "j": _int_field(_field(parts, 2), "bigint"),
+        "v": _int_field(_field(parts, 3), "bigint"),
     }
 
 
-def _matrix_reason(line: Column) -> Column:
-    tokens = _matrix_tokens(line)
-    cols = _matrix_columns(line)
+def _matrix_reason(parts: Column, typed: dict[str, Column]) -> Column:
     return _first_failure([
-        (F.size(tokens) >= 3, "too few fields"),
-        (cols["i"].isNotNull() & cols["j"].isNotNull() & cols["v"].isNotNull(),
+        (F.size(parts) >= 3, "too few fields"),
+        (typed["i"].isNotNull() & typed["j"].isNotNull() & typed["v"].isNotNull(),
          "index or value is not a 64-bit integer"),
     ])
 
 
 # -------------------------------------------------------- job output read back: key<TAB>value
-def _kv_rest(line: Column) -> Column:
-    return F.substr(line, F.instr(line, "\t") + 1)
+def _split_first_tab(line: Column) -> Column:
+    """``[key, rest]`` split at the first tab, or ``[line]`` when the line has no tab."""
+    return F.split(line, "\t", 2)
 
 
-def _kv_columns(line: Column) -> dict[str, Column]:
+def _kv_columns(parts: Column) -> dict[str, Column]:
     return {
-        "key": F.substring_index(line, "\t", 1),
-        "value": _int_field(_kv_rest(line), "bigint"),
+        "key": _field(parts, 1),
+        "value": _int_field(_field(parts, 2), "bigint"),
     }
 
 
-def _kv_reason(line: Column) -> Column:
+def _kv_reason(parts: Column, typed: dict[str, Column]) -> Column:
     return _first_failure([
-        (F.instr(line, "\t") > 0, "no tab"),
-        (_int_field(_kv_rest(line), "bigint").isNotNull(), "value is not a 64-bit integer"),
+        (F.size(parts) == 2, "no tab"),
+        (typed["value"].isNotNull(), "value is not a 64-bit integer"),
     ])
 
 
-MOVIES = Layout("movies", ("movies-",), _movie_columns, _movie_reason)
-RATINGS = Layout("ratings", ("ratings-",), _rating_columns, _rating_reason)
-TRIPS = Layout("trips", ("trips-",), _trip_columns, _trip_reason)
-VIDEOS = Layout("videos", ("videos-",), _video_columns, _video_reason)
-MATRICES = Layout("matrix", ("matrix_a", "matrix_b"), _matrix_columns, _matrix_reason)
-JOB_OUTPUT = Layout("job_output", ("result-",), _kv_columns, _kv_reason)
+MOVIES = Layout("movies", ("movies-",), _split_double_colon, _movie_columns, _movie_reason)
+RATINGS = Layout("ratings", ("ratings-",), _split_double_colon, _rating_columns, _rating_reason)
+TRIPS = Layout("trips", ("trips-",), _split_comma, _trip_columns, _trip_reason)
+VIDEOS = Layout("videos", ("videos-",), _split_pipe, _video_columns, _video_reason)
+MATRICES = Layout("matrix", ("matrix_a", "matrix_b"), _tokens, _matrix_columns, _matrix_reason)
+JOB_OUTPUT = Layout("job_output", ("result-",), _split_first_tab, _kv_columns, _kv_reason)
 
 LAYOUTS = (MOVIES, RATINGS, TRIPS, VIDEOS, MATRICES, JOB_OUTPUT)
 
@@ -290,18 +269,25 @@ def scan_lines(spark: SparkSession, path: str, name_pattern: str | None = None)
 def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Lines of the files ``layout`` claims, with the line as stored (``raw_value``), ``status``
     (parsed, blank, malformed), ``reason`` and the typed columns (null unless parsed)."""
-    line = drop_trailing_cr(F.col("value"))
     claimed = lines.where(_claims(layout, F.col("file_name")))
-    reason = layout.reason(line)
+    cleaned = claimed.select(
+        "file_name", "line_no", F.col("value").alias("raw_value"),
+        drop_trailing_cr(F.col("value")).alias("_line"),
+    )
+    split = compute_once(cleaned, _parts=layout.parts(F.col("_line")))
+    typed_exprs = layout.columns(F.col("_parts"))
+    typed = compute_once(split, **typed_exprs)
+    refs = {name: F.col(name) for name in typed_exprs}
+    judged = compute_once(
+        typed,
+        _blank=is_blank(F.col("_line")),
+        _fault=layout.reason(F.col("_parts"), refs),
+    )
     status = (
-        F.when(is_blank(line), F.lit(BLANK))
-        .when(reason.isNull(), F.lit(OK))
+        F.when(F.col("_blank"), F.lit(BLANK))
+        .when(F.col("_fault").isNull(), F.lit(OK))
         .otherwise(F.lit(MALFORMED))
     )
-    typed = [
-        F.when(status == F.lit(OK), expr).alias(name)
-        for name, expr in layout.columns(line).items()
-    ]
     extra = []
     if layout is MATRICES:
         extra = [
@@ -309,14 +295,43 @@ def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
             .otherwise(F.lit("matrix_b"))
             .alias("matrix")
         ]
-    return claimed.select(
+    return judged.select(
         "file_name",
         "line_no",
-        F.col("value").alias("raw_value"),
+        "raw_value",
         status.alias("status"),
-        F.when(status == F.lit(MALFORMED), reason).alias("reason"),
+        F.when(status == F.lit(MALFORMED), F.col("_fault")).alias("reason"),
         *extra,
-        *typed,
+        *[F.when(status == F.lit(OK), F.col(name)).alias(name) for name in typed_exprs],
+    )
+
+
+def line_faults(lines: DataFrame, layouts: dict[str, Layout], relation: Column) -> DataFrame:
+    """Judge lines of several layouts in one pass: ``relation`` (an expression over the line
+    source) picks the layout of each line. Returns ``file_name, line_no, value, relation, status,
+    reason``; lines whose relation is null are left out."""
+    claimed = lines.select(
+        "file_name", "line_no", "value", relation.alias("relation"),
+        drop_trailing_cr(F.col("value")).alias("_line"),
+    ).where(F.col("relation").isNotNull())
+    parts = F.lit(None).cast("array<string>")
+    for name, layout in reversed(list(layouts.items())):
+        parts = F.when(F.col("relation") == F.lit(name), layout.parts(F.col("_line"))).otherwise(parts)
+    split = compute_once(claimed, _parts=parts)
+    fault = F.lit(None).cast("string")
+    for name, layout in reversed(list(layouts.items())):
+        check = layout.reason(F.col("_parts"), layout.columns(F.col("_parts")))
+        fault = F.when(F.col("relation") == F.lit(name), check).otherwise(fault)
+    judged = compute_once(split, _blank=is_blank(F.col("_line")), _fault=fault)
+    status = (
+        F.when(F.col("_blank"), F.lit(BLANK))
+        .when(F.col("_fault").isNull(), F.lit(OK))
+        .otherwise(F.lit(MALFORMED))
+    )
+    return judged.select(
+        "file_name", "line_no", "value", "relation",
+        status.alias("status"),
+        F.when(status == F.lit(MALFORMED), F.col("_fault")).alias("reason"),
     )
 
 
@@ -335,7 +350,7 @@ def parse_lines(lines: DataFrame, layout: Layout, on_error: str = "drop") -> Dat
         )
     else:
         classified = classified.where(F.col("status") == F.lit(OK))
-    names = list(layout.columns(F.col("value")).keys())
+    names = list(layout.columns(F.col("_parts")).keys())
     if layout is MATRICES:
         names = ["matrix", *names]
     return classified.select("file_name", "line_no", *names)
