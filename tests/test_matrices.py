@@ -50,7 +50,10 @@ def test_laws(spark):
     assert rows(MX.matrix_product(A, identity)) == rows(MX.cells(A))
     left = MX.matrix_product(A, MX.matrix_sum(B, C))
     right = MX.matrix_sum(MX.matrix_product(A, B), MX.matrix_product(A, C))
-    nonzero = lambda df: [r for r in rows(df) if r[2] != 0]
+
+    def nonzero(df):
+        return [r for r in rows(df) if r[2] != 0]
+
     assert nonzero(left) == nonzero(right)
     assert rows(MX.transpose(MX.transpose(A))) == rows(MX.matrix_sum(A))
 
