@@ -197,3 +197,59 @@ def late_rating_windows_from(spark: SparkSession, arrivals: DataFrame) -> DataFr
     query = start_late_rating_windows(arrivals, f"{root}/windows", f"{root}/checkpoint", once=True)
     query.awaitTermination()
     return spark.read.parquet(f"{root}/windows")
+
+
+# ------------------------------------------------------------------------ feed ingestion
+def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Load one micro-batch of raw lines: typed rows of each relation to ``out/<relation>``,
+    malformed lines with their fault to ``out/quarantine`` and per-file counts to ``out/report``,
+    each under ``batch_id=<id>`` so a replayed batch replaces its own output."""
+    from tally.plans.feeds import classified_feed
+    from tally.sources.lines import LAYOUTS, parse_lines
+
+    batch.persist()
+    try:
+        for layout in LAYOUTS:
+            append_changes(parse_lines(batch, layout), batch_id, f"{out}/{layout.relation}")
+        judged = classified_feed(batch).persist()
+        append_changes(
+            judged.where(F.col("status") == F.lit("malformed")).select("file_name", "line_no", "value", "reason"),
+            batch_id,
+            f"{out}/quarantine",
+        )
+        report = judged.groupBy("file_name", "relation").agg(
+            F.count_if(F.col("status") == F.lit("parsed")).alias("n_parsed"),
+            F.count_if(F.col("status") == F.lit("malformed")).alias("n_malformed"),
+            F.count_if(F.col("status") == F.lit("blank")).alias("n_blank"),
+        )
+        append_changes(report, batch_id, f"{out}/report")
+        judged.unpersist()
+    finally:
+        batch.unpersist()
+
+
+def start_feed_ingest(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Ingest a stream of raw lines (``file_name, line_no, value``), each file exactly once."""
+    writer = (
+        lines.writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, out))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, once).start()
+
+
+def read_ingest_report(spark: SparkSession, out: str) -> DataFrame:
+    """Per file: lines parsed, quarantined and skipped as blank, over every batch so far."""
+    report = spark.read.parquet(f"{out}/report")
+    return report.groupBy("file_name", "relation").agg(
+        F.sum("n_parsed").alias("n_parsed"),
+        F.sum("n_malformed").alias("n_malformed"),
+        F.sum("n_blank").alias("n_blank"),
+    )
+
+
+def streaming_ingest_feed_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest the raw feed lines as a stream and return the per-file report."""
+    root = state_folder(spark, "feed-ingest")
+    query = start_feed_ingest(read_stream_table(spark, tables, "feed_lines"), f"{root}/out", f"{root}/checkpoint", once=True)
+    query.awaitTermination()
+    return read_ingest_report(spark, f"{root}/out")

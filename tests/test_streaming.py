@@ -76,3 +76,29 @@ def test_hourly_windows_drop_only_late_rows(spark, small_dir):
     # One batch: nothing is late, and every window but those still open at the end is emitted.
     assert windows.agg(F.sum("n_ratings")).first()[0] <= R.counting(ratings).count()
     assert windows.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_feed_ingest_matches_batch_report(spark, odd_dir):
+    from tally.plans import feeds as FD
+
+    got = S.streaming_ingest_feed_files(spark, odd_dir)
+    assert rows(got) == rows(FD.ingest_feed_files(spark, odd_dir))
+
+
+def test_feed_ingest_resumes_without_double_counting(spark, mid_dir):
+    from tally.plans import feeds as FD
+
+    root = tempfile.mkdtemp(prefix="tally-ingest-")
+    lines = read_table(spark, mid_dir, "feed_lines")
+    inbox = os.path.join(root, "inbox")
+    lines.where(F.col("file_name").startswith("m")).coalesce(1).write.parquet(inbox)
+
+    def stream():
+        return spark.readStream.schema(SCHEMAS["feed_lines"]).option("maxFilesPerTrigger", 1).parquet(inbox)
+
+    S.start_feed_ingest(stream(), f"{root}/out", f"{root}/ckpt", once=True).awaitTermination()
+    lines.where(~F.col("file_name").startswith("m")).coalesce(1).write.mode("append").parquet(inbox)
+    S.start_feed_ingest(stream(), f"{root}/out", f"{root}/ckpt", once=True).awaitTermination()
+    assert rows(S.read_ingest_report(spark, f"{root}/out")) == rows(FD.ingest_feed_files(spark, mid_dir))
+    parsed = spark.read.parquet(f"{root}/out/ratings").drop("batch_id")
+    assert rows(parsed) == rows(FD.parse_rating_lines(spark, mid_dir))
