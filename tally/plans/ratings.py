@@ -143,6 +143,24 @@ def sampled_ratings(spark: SparkSession, tables: str, fraction: float = 0.01, se
     return ratings.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def rating_arrival_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """Feed latency per UTC day of arrival: rows received, rows more than one day late, and the
+    median, 99th percentile and largest delay between ``rated_at`` and ``received_at`` in seconds.
+
+    This is what a streaming watermark must cover: rows later than the watermark's delay are
+    dropped by event-time windows.
+    """
+    lag = (F.unix_micros("received_at") - F.unix_micros("rated_at")) / F.lit(1_000_000)
+    feed = _ratings(spark, tables).select(utc_day("received_at").alias("day"), lag.alias("lag"))
+    return feed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("lag") > 86400).alias("n_late"),
+        F.percentile_approx("lag", 0.5, 10000).cast("double").alias("p50_lag_sec"),
+        F.percentile_approx("lag", 0.99, 10000).cast("double").alias("p99_lag_sec"),
+        F.max("lag").cast("double").alias("max_lag_sec"),
+    )
+
+
 # ------------------------------------------------------------------------- estimates
 def approx_distinct_raters_per_movie(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct raters per movie id (HyperLogLog++, relative standard deviation ``rsd``).

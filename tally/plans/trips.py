@@ -48,6 +48,12 @@ def trip_quarantine(trips: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("parsed_date")
 
 
+def invalid_trip_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Trip reports that fail validation, unchanged, with the first failed check, for a
+    quarantine table."""
+    return trip_quarantine(read_table(spark, tables, "trips"))
+
+
 def weekday_totals(trips: DataFrame, thursday: str = "THR") -> DataFrame:
     """Trips and vehicles per base and weekday over all weeks; trips come before vehicles."""
     daily = with_weekday(valid_trips(trips), "trip_date", "weekday", thursday)
@@ -244,3 +250,17 @@ WHERE trip_date IS NULL
    OR try_strptime(trip_date, '%m/%d/%Y') IS NULL
 GROUP BY 1
 """
+
+INVALID_TRIP_REPORTS_SQL = """
+SELECT base, trip_date, active_vehicles, trips,
+       CASE WHEN trip_date IS NULL THEN 'missing date'
+            WHEN NOT regexp_full_match(trip_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              OR try_strptime(trip_date, '%m/%d/%Y') IS NULL THEN 'date is not a real M/d/yyyy day'
+            WHEN active_vehicles IS NULL THEN 'missing active_vehicles'
+            ELSE 'missing trips' END AS reason
+FROM trips
+WHERE trip_date IS NULL
+   OR NOT regexp_full_match(trip_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+   OR try_strptime(trip_date, '%m/%d/%Y') IS NULL
+   OR active_vehicles IS NULL OR trips IS NULL
+"""

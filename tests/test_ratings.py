@@ -103,3 +103,13 @@ def test_sample_size_and_reproducibility(spark, mid_dir):
     again = rows(R.sampled_ratings(spark, mid_dir, fraction=p, seed=11))
     assert first == again
     assert abs(len(first) - n * p) <= 5 * math.sqrt(n * p * (1 - p))
+
+
+def test_arrival_lag_counts_every_row(spark, odd_dir):
+    lag = R.rating_arrival_lag(spark, odd_dir).collect()
+    assert sum(r["n_rows"] for r in lag) == R._ratings(spark, odd_dir).count()
+    late = duck(odd_dir).execute(
+        "SELECT count(*) FROM ratings WHERE epoch_us(received_at) - epoch_us(rated_at) > 86400000000"
+    ).fetchall()[0][0]
+    assert sum(r["n_late"] for r in lag) == late
+    assert all(r["p50_lag_sec"] <= r["p99_lag_sec"] <= r["max_lag_sec"] for r in lag)

@@ -95,3 +95,9 @@ def test_tuple_lines_use_thu(spark, mid_dir):
     lines = [r[0] for r in T.trips_tuple_lines(spark, mid_dir).collect()]
     assert lines and all(line.startswith("(") and line.endswith(")") for line in lines)
     assert any(",THU," in line for line in lines) and not any(",THR," in line for line in lines)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_invalid_trip_reports_match_duckdb(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(T.invalid_trip_reports(spark, d), duck(d), T.INVALID_TRIP_REPORTS_SQL)
