@@ -10,6 +10,12 @@ from tally.sources.lines import (
     VIDEOS,
     Layout,
     classify_lines,
+    load_key_values,
+    load_matrix,
+    load_movies,
+    load_ratings,
+    load_trips,
+    load_videos,
     parse_lines,
     relation_of,
     scan_lines,
@@ -27,6 +33,12 @@ __all__ = [
     "VIDEOS",
     "Layout",
     "classify_lines",
+    "load_key_values",
+    "load_matrix",
+    "load_movies",
+    "load_ratings",
+    "load_trips",
+    "load_videos",
     "parse_lines",
     "read_stream_table",
     "read_table",

@@ -356,25 +356,31 @@ def parse_lines(lines: DataFrame, layout: Layout, on_error: str = "drop") -> Dat
     return classified.select("file_name", "line_no", *names)
 
 
-def parse_movie_lines_df(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def load_movies(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Movie rows ``movie_id, title, genres`` from ``id::title::g1|g2`` lines."""
     return parse_lines(lines, MOVIES, on_error)
 
 
-def parse_rating_lines_df(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def load_ratings(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Rating rows ``user_id, movie_id, rating, rated_at`` from ``user::movie::rating[::secs]``."""
     return parse_lines(lines, RATINGS, on_error)
 
 
-def parse_trip_lines_df(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def load_trips(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Trip reports ``base, trip_date, active_vehicles, trips`` from ``base,M/d/yyyy,v,t`` lines."""
     return parse_lines(lines, TRIPS, on_error)
 
 
-def parse_video_lines_df(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def load_videos(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Video rows ``video_id, category, rating`` from pipe-separated lines of 7+ fields."""
     return parse_lines(lines, VIDEOS, on_error)
 
 
-def parse_matrix_lines_df(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def load_matrix(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Coordinate triples ``matrix, i, j, v`` from whitespace-separated ``i j v`` lines."""
     return parse_lines(lines, MATRICES, on_error)
 
 
-def parse_key_value_lines_df(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def load_key_values(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """``key, value`` rows from an earlier job's ``key<TAB>integer`` output lines."""
     return parse_lines(lines, JOB_OUTPUT, on_error)
