@@ -17,7 +17,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-5,
     max_rounds: int = 200,
 ) -> DataFrame:
     """PageRank scores ``id, score`` summing to 1.
