@@ -90,6 +90,6 @@ def test_components_on_a_long_chain(spark):
 def test_pagerank_with_dangling_nodes(spark):
     nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "id STRING")
     edges = spark.createDataFrame([("a", "b")], "src STRING, dst STRING")
-    got = {r[0]: r[1] for r in pagerank(nodes, edges).collect()}
+    got = {r[0]: r[1] for r in pagerank(nodes, edges, tolerance=1e-9).collect()}
     expected = _power_iteration(["a", "b", "c"], [("a", "b")])
     assert max(abs(got[v] - expected[v]) / expected[v] for v in expected) < 1e-6
