@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tally.operators.snapshot import latest_by
 
@@ -39,6 +38,3 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str) ->
     """Write the current rows of a change-log table to ``target`` as a plain table."""
     read_changes(spark, path, keys).write.mode("overwrite").parquet(target)
 
-
-def batch_tagged(batch: DataFrame, batch_id: int) -> DataFrame:
-    return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
