@@ -139,6 +139,24 @@ def daily_base_rank(spark: SparkSession, tables: str) -> DataFrame:
     return daily.select("trip_date", "base", "day_trips", F.row_number().over(order).alias("rank"))
 
 
+def base_activity_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of calendar days without a valid report inside each base's active period.
+
+    One row per gap: the first and last missing day and how many days are missing. The window
+    runs over one row per base and reported day, so its partitions are bounded by the calendar.
+    """
+    days = valid_trips(read_table(spark, tables, "trips")).select("base", "trip_date").distinct()
+    previous = F.lag("trip_date").over(Window.partitionBy("base").orderBy("trip_date"))
+    with_prev = days.select("base", "trip_date", previous.alias("_prev"))
+    gaps = with_prev.where(F.datediff("trip_date", "_prev") > 1)
+    return gaps.select(
+        "base",
+        F.date_add("_prev", 1).alias("gap_start"),
+        F.date_sub("trip_date", 1).alias("gap_end"),
+        (F.datediff("trip_date", "_prev") - 1).cast("bigint").alias("n_missing_days"),
+    )
+
+
 def trips_per_vehicle(spark: SparkSession, tables: str) -> DataFrame:
     """Sum of trips over sum of active vehicles per base and weekday; null when no vehicles."""
     totals = weekday_totals(read_table(spark, tables, "trips"))
@@ -264,3 +282,11 @@ WHERE trip_date IS NULL
    OR try_strptime(trip_date, '%m/%d/%Y') IS NULL
    OR active_vehicles IS NULL OR trips IS NULL
 """
+
+BASE_ACTIVITY_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT base, trip_date FROM ({_VALID_TRIPS_SQL})),
+p AS (SELECT base, trip_date, lag(trip_date) OVER (PARTITION BY base ORDER BY trip_date) AS prev FROM d)
+SELECT base, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(trip_date - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(date_diff('day', prev, trip_date) - 1 AS BIGINT) AS n_missing_days
+FROM p WHERE date_diff('day', prev, trip_date) > 1
+"""

@@ -81,6 +81,7 @@ CASES = [
     ("trips_per_vehicle", T.trips_per_vehicle, T.TRIPS_PER_VEHICLE_SQL),
     ("duplicate_trip_reports", T.duplicate_trip_reports, T.DUPLICATE_TRIP_REPORTS_SQL),
     ("invalid_trip_dates", T.invalid_trip_dates, T.INVALID_TRIP_DATES_SQL),
+    ("base_activity_gaps", T.base_activity_gaps, T.BASE_ACTIVITY_GAPS_SQL),
 ]
 
 
