@@ -8,7 +8,7 @@ are trimmed of characters U+0000..U+0020; case matters; null or then-empty categ
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.exact import exact_sum
@@ -109,6 +109,27 @@ def uploader_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def uploader_category_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Per uploader and trimmed category over current snapshots: videos, their share of the
+    uploader's categorized snapshots, and whether it is the uploader's dominant category (most
+    videos, ties to the category first in binary order).
+
+    Snapshots are counted per (uploader, category) first; the per-uploader window then sees one
+    row per category, so an uploader with a third of all videos stays a handful of rows.
+    """
+    snaps = _categorized_snapshots(spark, tables, ["uploader"]).where(F.col("uploader").isNotNull())
+    counts = count_by(snaps, ["uploader", "category"], "n_videos")
+    per_uploader = Window.partitionBy("uploader")
+    ranked = Window.partitionBy("uploader").orderBy(F.desc("n_videos"), F.asc("category"))
+    return counts.select(
+        "uploader",
+        "category",
+        "n_videos",
+        (F.col("n_videos") / F.sum("n_videos").over(per_uploader)).cast("double").alias("share"),
+        (F.row_number().over(ranked) == 1).alias("is_dominant"),
+    )
+
+
 def category_name_variants(spark: SparkSession, tables: str) -> DataFrame:
     """Every raw category spelling (null included) with its trimmed form and row count."""
     raw = _videos(spark, tables).select(F.col("category").alias("raw_category"))
@@ -235,3 +256,14 @@ DANGLING_RELATED_IDS_SQL = f"""
 SELECT dst, count(*) AS n_referrers, min(src) AS first_src
 FROM ({RELATED_VIDEO_EDGES_SQL}) WHERE NOT dst_known GROUP BY dst
 """
+
+UPLOADER_CATEGORY_MIX_SQL = f"""
+WITH c AS (
+  SELECT uploader, {_CLEAN_CATEGORY_SQL} AS category, count(*) AS n_videos
+  FROM ({SNAPSHOTS_SQL}) WHERE uploader IS NOT NULL GROUP BY 1, 2 HAVING category IS NOT NULL
+)
+SELECT uploader, category, n_videos,
+       n_videos / sum(n_videos) OVER (PARTITION BY uploader) AS share,
+       row_number() OVER (PARTITION BY uploader ORDER BY n_videos DESC, category) = 1 AS is_dominant
+FROM c
+"""
