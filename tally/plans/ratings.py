@@ -134,6 +134,31 @@ def monthly_genre_ratings(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def genre_rating_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Per genre and month: the month's mean rating, the mean of the same month a year before, and
+    the change between them; months without a year-earlier month are left out.
+
+    The per-genre monthly table is small (genres times months), so the year-over-year step is an
+    equi-join of that table with itself on genre and the shifted month.
+    """
+    monthly = monthly_genre_ratings(spark, tables)
+    earlier = monthly.select(
+        "genre",
+        F.add_months("month", 12).alias("month"),
+        F.col("avg_rating").alias("prev_year_avg"),
+        F.col("n_ratings").alias("prev_year_n"),
+    )
+    return monthly.join(earlier, ["genre", "month"]).select(
+        "genre",
+        "month",
+        "n_ratings",
+        "avg_rating",
+        "prev_year_n",
+        "prev_year_avg",
+        (F.col("avg_rating") - F.col("prev_year_avg")).alias("change"),
+    )
+
+
 def sampled_ratings(spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Bernoulli sample of the rating rows: each row, copies separately, kept with probability
     ``fraction``. The same seed on the same input files gives the same rows."""
@@ -269,3 +294,10 @@ FROM g JOIN ratings r USING (movie_id)
 WHERE r.rating BETWEEN 1 AND 5
 GROUP BY 1, 2
 """
+
+GENRE_RATING_TREND_SQL = f"""
+WITH m AS ({MONTHLY_GENRE_RATINGS_SQL})
+SELECT cur.genre, cur.month, cur.n_ratings, cur.avg_rating, prev.n_ratings AS prev_year_n,
+       prev.avg_rating AS prev_year_avg, cur.avg_rating - prev.avg_rating AS change
+FROM m cur JOIN m prev ON cur.genre = prev.genre AND cur.month = CAST(prev.month + INTERVAL 12 MONTH AS DATE)
+"""

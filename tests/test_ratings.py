@@ -20,6 +20,7 @@ CASES = [
     ("invalid_ratings_quarantine", R.invalid_ratings_quarantine, R.INVALID_RATINGS_QUARANTINE_SQL),
     ("daily_rating_counts", R.daily_rating_counts, R.DAILY_RATING_COUNTS_SQL),
     ("monthly_genre_ratings", R.monthly_genre_ratings, R.MONTHLY_GENRE_RATINGS_SQL),
+    ("genre_rating_trend", R.genre_rating_trend, R.GENRE_RATING_TREND_SQL),
 ]
 
 
