@@ -159,6 +159,30 @@ def genre_rating_trend(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def user_genre_affinity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per user and genre, over counting ratings of catalog movies: ratings of the genre's movies,
+    their mean, and that mean minus the user's mean over all catalog movies.
+
+    Ratings are first reduced per (user, movie), then spread over the movie's distinct genres and
+    reduced per (user, genre); the user's overall mean is one more grouped aggregate joined on user.
+    """
+    per_pair = (
+        counting(_ratings(spark, tables))
+        .groupBy("user_id", "movie_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+        .join(_catalog_ids(spark, tables), "movie_id", "left_semi")
+    )
+    members = movie_genre_set(read_table(spark, tables, "movies"))
+    per_genre = per_pair.join(members, "movie_id").groupBy("user_id", "genre").agg(
+        F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).cast("double").alias("avg_rating")
+    )
+    overall = per_pair.groupBy("user_id").agg((F.sum("s") / F.sum("n")).cast("double").alias("user_avg"))
+    return per_genre.join(overall, "user_id").select(
+        "user_id", "genre", "n_ratings", "avg_rating",
+        (F.col("avg_rating") - F.col("user_avg")).alias("affinity"),
+    )
+
+
 def sampled_ratings(spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Bernoulli sample of the rating rows: each row, copies separately, kept with probability
     ``fraction``. The same seed on the same input files gives the same rows."""
@@ -301,3 +325,19 @@ SELECT cur.genre, cur.month, cur.n_ratings, cur.avg_rating, prev.n_ratings AS pr
        prev.avg_rating AS prev_year_avg, cur.avg_rating - prev.avg_rating AS change
 FROM m cur JOIN m prev ON cur.genre = prev.genre AND cur.month = CAST(prev.month + INTERVAL 12 MONTH AS DATE)
 """
+
+USER_GENRE_AFFINITY_SQL = """
+WITH r AS (
+  SELECT r.user_id, r.movie_id, r.rating FROM ratings r SEMI JOIN movies m ON r.movie_id = m.movie_id
+  WHERE r.rating BETWEEN 1 AND 5
+), g AS (
+  SELECT movie_id, unnest(list_distinct(list_filter(list_transform(string_split(genres, '|'),
+         lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')),
+         lambda x: x <> ''))) AS genre
+  FROM movies
+), u AS (SELECT user_id, avg(rating) AS user_avg FROM r GROUP BY user_id)
+SELECT r.user_id, g.genre, count(*) AS n_ratings, avg(r.rating) AS avg_rating,
+       avg(r.rating) - any_value(u.user_avg) AS affinity
+FROM r JOIN g USING (movie_id) JOIN u USING (user_id)
+GROUP BY r.user_id, g.genre
+"""

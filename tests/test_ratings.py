@@ -21,6 +21,7 @@ CASES = [
     ("daily_rating_counts", R.daily_rating_counts, R.DAILY_RATING_COUNTS_SQL),
     ("monthly_genre_ratings", R.monthly_genre_ratings, R.MONTHLY_GENRE_RATINGS_SQL),
     ("genre_rating_trend", R.genre_rating_trend, R.GENRE_RATING_TREND_SQL),
+    ("user_genre_affinity", R.user_genre_affinity, R.USER_GENRE_AFFINITY_SQL),
 ]
 
 
