@@ -232,40 +232,62 @@ def _claims(layout: Layout, file_name: Column) -> Column:
     return cond
 
 
-def scan_lines(spark: SparkSession, path: str, name_pattern: str | None = None) -> DataFrame:
-    """Read a text file, or every file of a folder, as ``file_name, line_no, value`` rows.
-
-    ``line_no`` is the 1-based position of a line within its file. A large file is split into
-    blocks that different tasks read, so numbering is done without sending a file to one task:
-    each line gets its position inside its block, and each block the number of lines of the
-    blocks before it in the same file (a small per-block table). ``name_pattern`` keeps only files
-    whose name matches the regular expression; the filter skips the other files at the scan.
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number lines 1, 2, 3 ... within each file: ``file_name, block, value`` -> ``file_name,
+    line_no, value``, where ``block`` is the start offset of the file split a line was read from.
+
+    A large file is split into blocks that different tasks read, so numbering never sends a file
+    to one task: each line gets its place inside its block (lines of a block are read in order
+    within one partition), and each block the number of lines of the blocks before it in the same
+    file, from a small table with one row per block.
     """
     from pyspark.sql import Window
 
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("pos"),
-        "value",
-    )
-    if name_pattern is not None:
-        raw = raw.where(F.col("file_name").rlike(name_pattern))
+    tagged = raw.select("file_name", "block", F.monotonically_increasing_id().alias("pos"), "value")
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     blocks = (
-        raw.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n"), F.min("pos").alias("first_pos"))
+        tagged.groupBy("file_name", "block")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"))
         .withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     )
-    return raw.join(blocks, ["file_name", "block"]).select(
+    return tagged.join(blocks, ["file_name", "block"]).select(
         "file_name",
         (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
         "value",
     )
 
 
+def _with_file_columns(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        "value",
+    )
+
+
+def scan_lines(spark: SparkSession, path: str, name_pattern: str | None = None) -> DataFrame:
+    """Read a text file, or every file of a folder, as ``file_name, line_no, value`` rows.
+
+    ``line_no`` is the 1-based position of a line within its file (see :func:`number_lines`).
+    ``name_pattern`` keeps only files whose name matches the regular expression.
+    """
+    raw = _with_file_columns(spark.read.text(path))
+    if name_pattern is not None:
+        raw = raw.where(F.col("file_name").rlike(name_pattern))
+    return number_lines(raw)
+
+
+def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Text files landing in ``folder`` as a stream of ``file_name, block, value`` rows; every file
+    is read whole in one micro-batch, so :func:`number_lines` can number it inside the batch."""
+    reader = spark.readStream.format("text")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _with_file_columns(reader.load(folder))
+
+
 def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Lines of the files ``layout`` claims, with the line as stored (``raw_value``), ``status``
     (parsed, blank, malformed), ``reason`` and the typed columns (null unless parsed)."""

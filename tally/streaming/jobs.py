@@ -253,3 +253,21 @@ def streaming_ingest_feed_files(spark: SparkSession, tables: str) -> DataFrame:
     query = start_feed_ingest(read_stream_table(spark, tables, "feed_lines"), f"{root}/out", f"{root}/checkpoint", once=True)
     query.awaitTermination()
     return read_ingest_report(spark, f"{root}/out")
+
+
+def start_text_ingest(files: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Ingest text files as they land (a stream from :func:`tally.sources.lines.stream_text_files`):
+    each micro-batch numbers the lines of its files and loads them like :func:`ingest_batch`.
+    The file source records every file it has handed out in the checkpoint, so each file is
+    processed exactly once, also across restarts."""
+    from tally.sources.lines import number_lines
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            ingest_batch(number_lines(batch), batch_id, out)
+        finally:
+            batch.unpersist()
+
+    writer = files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    return _trigger(writer, once).start()

@@ -102,3 +102,38 @@ def test_feed_ingest_resumes_without_double_counting(spark, mid_dir):
     assert rows(S.read_ingest_report(spark, f"{root}/out")) == rows(FD.ingest_feed_files(spark, mid_dir))
     parsed = spark.read.parquet(f"{root}/out/ratings").drop("batch_id")
     assert rows(parsed) == rows(FD.parse_rating_lines(spark, mid_dir))
+
+
+def test_text_files_ingested_once_each(spark):
+    from tally.sources.lines import stream_text_files
+
+    root = tempfile.mkdtemp(prefix="tally-text-")
+    inbox = os.path.join(root, "inbox")
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "movies-001.dat"), "w", newline="") as f:
+        f.write("1::A (2001)::Drama|Comedy\r\n9::No genre field\r\n\r\n2::B (2002)::")
+    with open(os.path.join(inbox, "ratings-001.dat"), "w") as f:
+        f.write("UserID::MovieID::Rating::Timestamp\n1::1::5::978300760\n1::2::4.5\n")
+
+    def run():
+        S.start_text_ingest(stream_text_files(spark, inbox, 1), f"{root}/out", f"{root}/ckpt", once=True).awaitTermination()
+
+    run()
+    with open(os.path.join(inbox, "trips-001.csv"), "w") as f:
+        f.write("B1,1/1/2015,10,100\nB1,2/30/2015,1,1\n")
+    run()
+    run()
+    report = {r["file_name"]: tuple(r)[1:] for r in S.read_ingest_report(spark, f"{root}/out").collect()}
+    assert report == {
+        "movies-001.dat": ("movies", 2, 1, 1),
+        "ratings-001.dat": ("ratings", 1, 2, 0),
+        "trips-001.csv": ("trips", 1, 1, 0),
+    }
+    movies = spark.read.parquet(f"{root}/out/movies").orderBy("line_no").collect()
+    assert [(r["line_no"], r["movie_id"], list(r["genres"])) for r in movies] == [
+        (1, 1, ["Drama", "Comedy"]), (4, 2, []),
+    ]
+    quarantined = spark.read.parquet(f"{root}/out/quarantine").select("file_name", "line_no").collect()
+    assert sorted(tuple(r) for r in quarantined) == [
+        ("movies-001.dat", 2), ("ratings-001.dat", 1), ("ratings-001.dat", 3), ("trips-001.csv", 2),
+    ]
