@@ -15,7 +15,15 @@ from tally.operators.core import (
     with_weekday,
 )
 from tally.operators.graph import connected_components, pagerank
-from tally.operators.matrix import cell_products, cells, matrix_product, matrix_sum, partial_products, transpose
+from tally.operators.matrix import (
+    cell_products,
+    cells,
+    matrix_power,
+    matrix_product,
+    matrix_sum,
+    partial_products,
+    transpose,
+)
 from tally.operators.rank import ranked_top_k, sort_by_key_text, top_k, top_k_per_group, with_position
 from tally.operators.snapshot import distinct_rows, latest_by
 
@@ -30,6 +38,7 @@ __all__ = [
     "filter_by_tag",
     "join_on_key",
     "latest_by",
+    "matrix_power",
     "matrix_product",
     "matrix_sum",
     "mean_by",

@@ -52,3 +52,27 @@ def transpose(m: DataFrame) -> DataFrame:
 def cell_products(m: DataFrame) -> DataFrame:
     """Exact product of every value listed at each cell (a single listing keeps its value)."""
     return product_by(m, ["i", "j"], "v", "v")
+
+
+def matrix_power(m: DataFrame, k: int) -> DataFrame:
+    """``M^k`` by repeated squaring: about log2(k) squarings plus one product per set bit of k.
+
+    A cell is present when some path of length k links its row to its column through listed
+    cells, so zero sums are kept exactly as a chain of single products would keep them. Each
+    intermediate result is checkpointed into the session's shared checkpoint folder, which cuts
+    the lineage between products.
+    """
+    from tally.runtime import checkpoint_root
+
+    if not isinstance(k, int) or isinstance(k, bool) or k < 1:
+        raise ValueError(f"k must be an integer of at least 1, got {k!r}")
+    checkpoint_root(m.sparkSession)
+    base = cells(m).checkpoint()
+    result = None
+    while True:
+        if k & 1:
+            result = base if result is None else matrix_product(result, base).checkpoint()
+        k >>= 1
+        if not k:
+            return result
+        base = matrix_product(base, base).checkpoint()

@@ -74,6 +74,7 @@ CASES = [
     ("matrix_partial_products", P.matrix_partial_products, P.MATRIX_PARTIAL_PRODUCTS_SQL),
     ("matrix_transpose", P.matrix_transpose, P.MATRIX_TRANSPOSE_SQL),
     ("matrix_square", P.matrix_square, P.MATRIX_SQUARE_SQL),
+    ("matrix_power", P.matrix_power, P.MATRIX_POWER_SQL),
     ("matrix_multiply_add", P.matrix_multiply_add, P.MATRIX_MULTIPLY_ADD_SQL),
     ("matrix_row_sums", P.matrix_row_sums, P.MATRIX_ROW_SUMS_SQL),
     ("matrix_frobenius_norm", P.matrix_frobenius_norm, P.MATRIX_FROBENIUS_NORM_SQL),
@@ -87,3 +88,17 @@ CASES = [
 def test_matches_duckdb(spark, request, which, name, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("k", [1, 2, 3, 4, 5, 6])
+def test_power_matches_chained_products(spark, k):
+    m = _m(spark, "0 0 1; 0 1 2; 1 2 -1; 2 0 3; 2 2 1; 5 0 2; 0 0 1")
+    chained = MX.cells(m)
+    for _ in range(k - 1):
+        chained = MX.matrix_product(chained, m)
+    assert rows(MX.matrix_power(m, k)) == rows(chained)
+
+
+def test_power_rejects_k_below_one(spark):
+    with pytest.raises(ValueError):
+        MX.matrix_power(_m(spark, "0 0 1"), 0)
