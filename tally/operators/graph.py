@@ -26,9 +26,11 @@ def pagerank(
     The mass of nodes without out-edges is spread evenly over all nodes. Rounds stop when no score
     changes by more than ``tolerance`` relative to itself.
 
-    Edges are hash-partitioned by source once and the scores by node with the same partition count,
-    and both are checkpointed with that partitioning, so a round shuffles only the per-target
-    contributions (partially aggregated, so a popular target costs one row per task).
+    Edges (with their 1/out-degree weights) and scores are hash-partitioned by node and
+    checkpointed. With adaptive execution off, a checkpoint keeps that partitioning and a round
+    shuffles only the per-target contributions (partially aggregated, so a popular target costs one
+    row per task); with it on (the default) Spark does not carry the partitioning through the
+    checkpoint and the edges are shuffled again each round.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
