@@ -38,10 +38,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+def _is_single_file(spark: SparkSession, path: str, schema: str) -> bool:
+    """True when ``path`` names one file rather than a folder of files."""
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("://")[-1])
 
 
 def read_stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -50,6 +50,6 @@ def read_stream_table(spark: SparkSession, tables_dir: str, name: str, files_per
     through its folder with a file-name filter."""
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    if _is_folder(spark, path):
+    if not _is_single_file(spark, path, SCHEMAS[name]):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))

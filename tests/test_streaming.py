@@ -137,3 +137,10 @@ def test_text_files_ingested_once_each(spark):
     assert sorted(tuple(r) for r in quarantined) == [
         ("movies-001.dat", 2), ("ratings-001.dat", 1), ("ratings-001.dat", 3), ("trips-001.csv", 2),
     ]
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir):
+    tables = tempfile.mkdtemp(prefix="tally-tables-")
+    read_table(spark, small_dir, "ratings").repartition(3).write.parquet(os.path.join(tables, "ratings.parquet"))
+    got = S.streaming_ratings_upsert(spark, tables)
+    assert rows(got) == rows(R.latest_rating_per_user_movie(spark, small_dir))
