@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tally.plans import feeds, matrices, movies, ratings, trips, videos
+from tally.plans import feeds, graphs, matrices, models, movies, ratings, trips, videos
 from tally.sinks.text import refuse_own_input, write_key_values, write_lines, write_table, write_tuples
 from tally.sources.tables import read_table
 
@@ -79,7 +79,23 @@ def run(argv: list[str]) -> None:
         refuse_own_input(merged, out)
         write_table(merged, out)
     else:
-        raise SystemExit(f"unknown job {args.job!r}")
+        job = _find_job(args.job)
+        if job is None:
+            raise SystemExit(f"unknown job {args.job!r}")
+        result = job(spark, t)
+        refuse_own_input(result, out)
+        write_table(result, out)
+
+
+def _find_job(name: str):
+    """A job function of the plan modules taking ``(spark, tables_dir)``, by name."""
+    from tally.streaming import jobs as streaming
+
+    for module in (movies, ratings, trips, videos, matrices, feeds, graphs, models, streaming):
+        job = getattr(module, name, None)
+        if callable(job) and not name.startswith("_") and getattr(job, "__module__", "") == module.__name__:
+            return job
+    return None
 
 
 def main() -> None:

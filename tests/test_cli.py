@@ -53,3 +53,13 @@ def test_video_snapshot_upsert(spark, odd_dir):
     cli.run(["latest_video_crawl", "--tables", odd_dir, "--output", f"{root}/v1"])
     cli.run(["latest_video_crawl", "--tables", odd_dir, "--previous", f"{root}/v1", "--output", f"{root}/v2"])
     assert spark.read.parquet(f"{root}/v2").count() == spark.read.parquet(f"{root}/v1").count()
+
+
+def test_other_jobs_write_parquet_tables(spark, mid_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="tally-cli-"), "gaps")
+    cli.run(["base_activity_gaps", "--tables", mid_dir, "--output", out])
+    from tally.plans import trips as T
+
+    assert spark.read.parquet(out).count() == T.base_activity_gaps(spark, mid_dir).count()
+    with pytest.raises(SystemExit):
+        cli.run(["no_such_job", "--tables", mid_dir, "--output", out])
