@@ -102,3 +102,11 @@ def test_power_matches_chained_products(spark, k):
 def test_power_rejects_k_below_one(spark):
     with pytest.raises(ValueError):
         MX.matrix_power(_m(spark, "0 0 1"), 0)
+
+
+def test_matrix_add_selects_named_matrices(spark, odd_dir):
+    both = P.matrix_add(spark, odd_dir, ["matrix_a", "matrix_b"])
+    expected = MX.matrix_sum(P.load_matrix(spark, odd_dir, "matrix_a"), P.load_matrix(spark, odd_dir, "matrix_b"))
+    assert rows(both) == rows(expected)
+    with pytest.raises(ValueError):
+        P.matrix_add(spark, odd_dir, [])
