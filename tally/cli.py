@@ -20,9 +20,10 @@ from tally.sinks.text import refuse_own_input, write_key_values, write_lines, wr
 from tally.sources.tables import read_table
 
 
-def _session(master: str | None) -> SparkSession:
+def _session(master: str | None, ui: bool = False) -> SparkSession:
     builder = (
         SparkSession.builder.appName("tally")
+        .config("spark.ui.enabled", "true" if ui else "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
@@ -43,8 +44,9 @@ def run(argv: list[str]) -> None:
     parser.add_argument("--quarantine", default=None, help="folder for rejected rows, where the job has them")
     parser.add_argument("--previous", default=None, help="earlier snapshot table to upsert into")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
-    spark = _session(args.master)
+    spark = _session(args.master, args.ui)
     t, out = args.tables, args.output
 
     if args.job == "genre_count":
