@@ -253,6 +253,28 @@ def user_activity_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def rating_histogram_per_movie(spark: SparkSession, tables: str) -> DataFrame:
+    """Per movie id: how many counting ratings gave 1, 2, 3, 4 and 5 stars, and their total.
+
+    One grouped aggregate with a conditional count per star value, combined partially, so the
+    hottest movie is still one partial row per task.
+    """
+    valid = counting(_ratings(spark, tables))
+    stars = [F.count_if(F.col("rating") == F.lit(s)).alias(f"n_{s}_star") for s in range(1, 6)]
+    return valid.groupBy("movie_id").agg(*stars, F.count(F.lit(1)).alias("n_ratings"))
+
+
+def shared_titles(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalog titles carried by more than one movie id, with how many ids and the smallest and
+    largest of them, for catalog cleaning. Titles are compared exactly; null titles are left out."""
+    movies = _catalog(spark, tables).where(F.col("title").isNotNull())
+    per_title = movies.groupBy("title").agg(
+        F.count(F.lit(1)).alias("n_movies"), F.min("movie_id").alias("first_movie_id"),
+        F.max("movie_id").alias("last_movie_id"),
+    )
+    return per_title.where(F.col("n_movies") > 1)
+
+
 # ------------------------------------------------------------- DuckDB statements of the jobs
 # Genre entries in DuckDB: split at '|', strip U+0000..U+0020 from both ends, drop empty pieces.
 GENRE_ENTRIES_SQL = (
@@ -366,3 +388,16 @@ SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies,
        avg(rating) AS avg_rating, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
 FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY user_id
 """
+
+RATING_HISTOGRAM_PER_MOVIE_SQL = """
+SELECT movie_id,
+       count(*) FILTER (WHERE rating = 1) AS n_1_star, count(*) FILTER (WHERE rating = 2) AS n_2_star,
+       count(*) FILTER (WHERE rating = 3) AS n_3_star, count(*) FILTER (WHERE rating = 4) AS n_4_star,
+       count(*) FILTER (WHERE rating = 5) AS n_5_star, count(*) AS n_ratings
+FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY movie_id
+"""
+
+SHARED_TITLES_SQL = """
+SELECT title, count(*) AS n_movies, min(movie_id) AS first_movie_id, max(movie_id) AS last_movie_id
+FROM movies WHERE title IS NOT NULL GROUP BY title HAVING count(*) > 1
+"""

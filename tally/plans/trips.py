@@ -157,6 +157,15 @@ def base_activity_gaps(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def weekday_trip_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Each base's trips per weekday as a share of all its trips (Thursday is THR); the shares
+    of a base add up to 1. The per-base window sees at most seven rows."""
+    totals = weekday_totals(read_table(spark, tables, "trips"))
+    base_total = F.sum("trips").over(Window.partitionBy("base"))
+    share = F.when(base_total != 0, F.col("trips") / base_total)
+    return totals.select("base", "weekday", "trips", share.cast("double").alias("share"))
+
+
 def trips_per_vehicle(spark: SparkSession, tables: str) -> DataFrame:
     """Sum of trips over sum of active vehicles per base and weekday; null when no vehicles."""
     totals = weekday_totals(read_table(spark, tables, "trips"))
@@ -290,3 +299,13 @@ SELECT base, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(trip_date -
        CAST(date_diff('day', prev, trip_date) - 1 AS BIGINT) AS n_missing_days
 FROM p WHERE date_diff('day', prev, trip_date) > 1
 """
+
+WEEKDAY_TRIP_SHARE_SQL = f"""
+WITH t AS (
+  SELECT base, weekday, CAST(sum(trips) AS BIGINT) AS trips FROM ({TRIPS_WITH_WEEKDAY_SQL}) GROUP BY 1, 2
+)
+SELECT base, weekday, trips,
+       CASE WHEN sum(trips) OVER (PARTITION BY base) <> 0
+            THEN trips / sum(trips) OVER (PARTITION BY base) END AS share
+FROM t
+"""

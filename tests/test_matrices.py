@@ -77,6 +77,8 @@ CASES = [
     ("matrix_power", P.matrix_power, P.MATRIX_POWER_SQL),
     ("matrix_multiply_add", P.matrix_multiply_add, P.MATRIX_MULTIPLY_ADD_SQL),
     ("matrix_row_sums", P.matrix_row_sums, P.MATRIX_ROW_SUMS_SQL),
+    ("matrix_column_sums", P.matrix_column_sums, P.MATRIX_COLUMN_SUMS_SQL),
+    ("matrix_trace", P.matrix_trace, P.MATRIX_TRACE_SQL),
     ("matrix_frobenius_norm", P.matrix_frobenius_norm, P.MATRIX_FROBENIUS_NORM_SQL),
     ("matrix_row_profile", P.matrix_row_profile, P.MATRIX_ROW_PROFILE_SQL),
     ("matrix_cell_products", P.matrix_cell_products, P.MATRIX_CELL_PRODUCTS_SQL),

@@ -87,6 +87,8 @@ CASES = [
     ("genre_pair_counts", M.genre_pair_counts, M.GENRE_PAIR_COUNTS_SQL),
     ("movie_rating_summary", M.movie_rating_summary, M.MOVIE_RATING_SUMMARY_SQL),
     ("user_activity_summary", M.user_activity_summary, M.USER_ACTIVITY_SUMMARY_SQL),
+    ("rating_histogram_per_movie", M.rating_histogram_per_movie, M.RATING_HISTOGRAM_PER_MOVIE_SQL),
+    ("shared_titles", M.shared_titles, M.SHARED_TITLES_SQL),
 ]
 
 

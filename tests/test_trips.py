@@ -82,6 +82,7 @@ CASES = [
     ("duplicate_trip_reports", T.duplicate_trip_reports, T.DUPLICATE_TRIP_REPORTS_SQL),
     ("invalid_trip_dates", T.invalid_trip_dates, T.INVALID_TRIP_DATES_SQL),
     ("base_activity_gaps", T.base_activity_gaps, T.BASE_ACTIVITY_GAPS_SQL),
+    ("weekday_trip_share", T.weekday_trip_share, T.WEEKDAY_TRIP_SHARE_SQL),
 ]
 
 
