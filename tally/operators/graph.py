@@ -37,7 +37,7 @@ def pagerank(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = nodes.count()
     if n == 0:
-        return nodes.select("id", F.lit(None).cast("double").alias("score")).limit(0)
+        return nodes.select("id", F.lit(None).cast("double").alias("score")).where(F.lit(False))
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = (
         edges.join(out_degree, "src")
