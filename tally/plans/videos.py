@@ -137,11 +137,12 @@ def category_name_variants(spark: SparkSession, tables: str) -> DataFrame:
     return counts.select("raw_category", clean_category("raw_category").alias("clean"), "n_rows")
 
 
-def approx_view_quantiles_per_category(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
+def approx_view_quantiles_per_category(spark: SparkSession, tables: str, accuracy: int = 1000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of views per category over current snapshots.
 
     ``percentile_approx`` keeps a bounded summary per group that merges partially, with rank
-    error at most n / ``accuracy``.
+    error at most n / ``accuracy``: 0.1% of n at the default, inside a 0.5% requirement, with a
+    summary a tenth the size of the function's default.
     """
     snaps = _categorized_snapshots(spark, tables, ["views"])
     q = F.percentile_approx("views", [0.5, 0.9, 0.99], accuracy)
