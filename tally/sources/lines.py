@@ -240,6 +240,10 @@ def number_lines(raw: DataFrame) -> DataFrame:
     to one task: each line gets its place inside its block (lines of a block are read in order
     within one partition), and each block the number of lines of the blocks before it in the same
     file, from a small table with one row per block.
+
+    That table has one row per file split, as many as the scan has tasks, a list the driver
+    already holds to schedule the scan; it is broadcast, so the lines themselves are never
+    shuffled.
     """
     from pyspark.sql import Window
 
@@ -252,7 +256,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"))
         .withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     )
-    return tagged.join(blocks, ["file_name", "block"]).select(
+    return tagged.join(F.broadcast(blocks), ["file_name", "block"]).select(
         "file_name",
         (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
         "value",
