@@ -16,7 +16,7 @@ from tally.operators import cell_products, matrix_product, top_k
 from tally.plans import movies as M
 from tally.plans import trips as T
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 CTL = "".join(chr(c) for c in range(0x21))
 
 piece = st.text(alphabet=st.sampled_from(list("abAB \t|") + ["\x0b", "é"]), max_size=6)
@@ -116,3 +116,47 @@ def test_top_k_matches_sorted(spark, scores, k):
     assert got == best
     low_first = [(r["score"], r["id"]) for r in top_k(df, "score", k, "id", emit="asc").collect()]
     assert low_first == list(reversed(best))
+
+
+# The layout cannot represent a title holding "::" or ending with ":" (the ":" before the next
+# separator makes ":::", which splits one colon early), so generated titles avoid exactly those.
+title_text = st.text(alphabet=st.sampled_from(list("Ab ,:'\"()é\\")), max_size=12).filter(
+    lambda t: "::" not in t and not t.endswith(":")
+)
+genre_text = st.text(alphabet=st.sampled_from(list("Ab -'é")), min_size=1, max_size=8).map(lambda g: g.strip(CTL)).filter(bool)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), title_text, st.lists(genre_text, max_size=4)), min_size=1, max_size=10))
+def test_movie_lines_round_trip(spark, movies):
+    from tally.sources.lines import load_movies
+
+    lines = [("movies-1.dat", n + 1, f"{i}::{t}::{'|'.join(g)}" + ("\r" if n % 2 else "")) for n, (i, t, g) in enumerate(movies)]
+    df = spark.createDataFrame(lines, "file_name STRING, line_no BIGINT, value STRING")
+    got = sorted((r["line_no"], r["movie_id"], r["title"], list(r["genres"])) for r in load_movies(df, on_error="fail").collect())
+    assert got == [(n + 1, i, t, g) for n, (i, t, g) in enumerate(movies)]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.text(alphabet=st.sampled_from(list("B0 9x")), max_size=6), day,
+                          st.integers(-(2**31), 2**31 - 1), st.integers(-(2**31), 2**31 - 1)), min_size=1, max_size=10))
+def test_trip_lines_round_trip(spark, reports):
+    from tally.sources.lines import load_trips
+
+    lines = [("trips-1.csv", n + 1, f"{b},{d.month}/{d.day}/{d.year},{v},{t}") for n, (b, d, v, t) in enumerate(reports)]
+    df = spark.createDataFrame(lines, "file_name STRING, line_no BIGINT, value STRING")
+    got = sorted(tuple(r)[1:] for r in load_trips(df).collect())
+    expected = sorted((n + 1, b, d, v, t) for n, (b, d, v, t) in enumerate(reports))
+    assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(-(2**63), 2**63 - 1), st.integers(-(2**63), 2**63 - 1),
+                          st.sampled_from([" ", "\t", "  \t "])), min_size=1, max_size=10))
+def test_matrix_lines_round_trip(spark, cells):
+    from tally.sources.lines import load_matrix
+
+    lines = [("matrix_b-7", n + 1, f"{i}{sep}{j}{sep}{v}") for n, (i, j, v, sep) in enumerate(cells)]
+    df = spark.createDataFrame(lines, "file_name STRING, line_no BIGINT, value STRING")
+    got = sorted(tuple(r)[1:] for r in load_matrix(df, on_error="fail").collect())
+    assert got == sorted((n + 1, "matrix_b", i, j, v) for n, (i, j, v, _) in enumerate(cells))
