@@ -183,6 +183,26 @@ def user_genre_affinity(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def movie_rating_drift(spark: SparkSession, tables: str, days: int = 90) -> DataFrame:
+    """Per catalog movie with counting ratings: the mean of the ratings of its last ``days`` days
+    (up to its latest ``rated_at``) against the mean of its earlier ratings, and the change.
+
+    Each movie's latest rating time is a grouped maximum joined back to the movie's rows (one row
+    per movie on the small side), then both means come from one more grouped aggregate.
+    """
+    valid = counting(_ratings(spark, tables)).join(_catalog_ids(spark, tables), "movie_id", "left_semi")
+    latest = valid.groupBy("movie_id").agg(F.max("rated_at").alias("_latest"))
+    cutoff = F.col("_latest") - F.make_dt_interval(F.lit(days))
+    recent = F.col("rated_at") > cutoff
+    per_movie = valid.join(latest, "movie_id").groupBy("movie_id").agg(
+        F.count_if(recent).alias("n_recent"),
+        F.avg(F.when(recent, F.col("rating"))).cast("double").alias("recent_avg"),
+        F.count_if(~recent).alias("n_before"),
+        F.avg(F.when(~recent, F.col("rating"))).cast("double").alias("before_avg"),
+    )
+    return per_movie.withColumn("change", F.col("recent_avg") - F.col("before_avg"))
+
+
 def sampled_ratings(spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Bernoulli sample of the rating rows: each row, copies separately, kept with probability
     ``fraction``. The same seed on the same input files gives the same rows."""
@@ -345,3 +365,18 @@ SELECT r.user_id, g.genre, count(*) AS n_ratings, avg(r.rating) AS avg_rating,
 FROM r JOIN g USING (movie_id) JOIN u USING (user_id)
 GROUP BY r.user_id, g.genre
 """
+
+MOVIE_RATING_DRIFT_SQL = """
+WITH v AS (
+  SELECT r.movie_id, r.rating, r.rated_at FROM ratings r SEMI JOIN movies m ON r.movie_id = m.movie_id
+  WHERE r.rating BETWEEN 1 AND 5
+), l AS (SELECT movie_id, max(rated_at) AS latest FROM v GROUP BY movie_id)
+SELECT v.movie_id,
+       count(*) FILTER (WHERE v.rated_at > l.latest - INTERVAL 90 DAY) AS n_recent,
+       avg(v.rating) FILTER (WHERE v.rated_at > l.latest - INTERVAL 90 DAY) AS recent_avg,
+       count(*) FILTER (WHERE v.rated_at <= l.latest - INTERVAL 90 DAY) AS n_before,
+       avg(v.rating) FILTER (WHERE v.rated_at <= l.latest - INTERVAL 90 DAY) AS before_avg,
+       avg(v.rating) FILTER (WHERE v.rated_at > l.latest - INTERVAL 90 DAY)
+         - avg(v.rating) FILTER (WHERE v.rated_at <= l.latest - INTERVAL 90 DAY) AS change
+FROM v JOIN l USING (movie_id) GROUP BY v.movie_id
+"""

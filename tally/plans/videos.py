@@ -93,6 +93,28 @@ def top_videos_per_category(spark: SparkSession, tables: str, k: int = 10) -> Da
     return best.select("category", F.col("rank").cast("int"), "video_id", "views")
 
 
+def category_engagement(spark: SparkSession, tables: str) -> DataFrame:
+    """Per trimmed category over current snapshots: comments and ratings per thousand views (sums
+    over the category's snapshots, null without views) and the median running time.
+
+    The median comes from a partially merged percentile summary whose rank error is at most
+    1/10,000 of the category's snapshots, which is exact for categories below about 5,000
+    snapshots and bounded memory for the largest.
+    """
+    snaps = _categorized_snapshots(spark, tables, ["views", "n_ratings", "n_comments", "length_sec"])
+    views = exact_sum("views", "sum of views")
+
+    def per_thousand_views(counter: str) -> Column:
+        return F.when(views > 0, exact_sum(counter, f"sum of {counter}") * F.lit(1000.0) / views)
+
+    return snaps.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_videos"),
+        per_thousand_views("n_comments").cast("double").alias("comments_per_1k_views"),
+        per_thousand_views("n_ratings").cast("double").alias("ratings_per_1k_views"),
+        F.percentile_approx("length_sec", 0.5, 10000).cast("int").alias("median_length_sec"),
+    )
+
+
 def uploader_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per uploader over current snapshots: videos, total views and mean rating of the snapshots
     that have ratings (null when none has)."""
@@ -268,3 +290,11 @@ SELECT uploader, category, n_videos,
        row_number() OVER (PARTITION BY uploader ORDER BY n_videos DESC, category) = 1 AS is_dominant
 FROM c
 """
+
+CATEGORY_ENGAGEMENT_SQL = f"""
+SELECT {_CLEAN_CATEGORY_SQL} AS category, count(*) AS n_videos,
+       CASE WHEN sum(views) > 0 THEN sum(n_comments) * 1000.0 / sum(views) END AS comments_per_1k_views,
+       CASE WHEN sum(views) > 0 THEN sum(n_ratings) * 1000.0 / sum(views) END AS ratings_per_1k_views,
+       CAST(quantile_disc(length_sec, 0.5) AS INTEGER) AS median_length_sec
+FROM ({SNAPSHOTS_SQL}) GROUP BY 1 HAVING category IS NOT NULL
+"""

@@ -15,7 +15,7 @@ BATCH_JOBS = [
     movies.user_activity_summary, movies.rating_histogram_per_movie, movies.shared_titles,
     ratings.dedup_ratings, ratings.latest_rating_per_user_movie, ratings.orphan_ratings, ratings.unrated_movies,
     ratings.invalid_ratings_quarantine, ratings.daily_rating_counts, ratings.monthly_genre_ratings,
-    ratings.genre_rating_trend, ratings.user_genre_affinity, ratings.sampled_ratings, ratings.rating_arrival_lag,
+    ratings.genre_rating_trend, ratings.user_genre_affinity, ratings.movie_rating_drift, ratings.sampled_ratings, ratings.rating_arrival_lag,
     ratings.approx_distinct_raters_per_movie, ratings.approx_rating_quantiles_per_genre,
     ratings.approx_top_movies_by_count,
     trips.trips_by_weekday, trips.trips_with_weekday, trips.trips_tuple_lines, trips.weekly_trips_per_base,
@@ -24,6 +24,7 @@ BATCH_JOBS = [
     trips.weekday_trip_share,
     videos.latest_video_crawl, videos.top_video_categories, videos.category_view_totals,
     videos.top_videos_per_category, videos.uploader_summary, videos.uploader_category_mix,
+    videos.category_engagement,
     videos.category_name_variants, videos.related_video_edges, videos.related_in_degree,
     videos.dangling_related_ids, videos.approx_view_quantiles_per_category,
     matrices.matrix_add, matrices.matrix_multiply, matrices.matrix_partial_products, matrices.matrix_transpose,

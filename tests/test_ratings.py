@@ -22,6 +22,7 @@ CASES = [
     ("monthly_genre_ratings", R.monthly_genre_ratings, R.MONTHLY_GENRE_RATINGS_SQL),
     ("genre_rating_trend", R.genre_rating_trend, R.GENRE_RATING_TREND_SQL),
     ("user_genre_affinity", R.user_genre_affinity, R.USER_GENRE_AFFINITY_SQL),
+    ("movie_rating_drift", R.movie_rating_drift, R.MOVIE_RATING_DRIFT_SQL),
 ]
 
 
