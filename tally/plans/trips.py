@@ -166,6 +166,34 @@ def weekday_trip_share(spark: SparkSession, tables: str) -> DataFrame:
     return totals.select("base", "weekday", "trips", share.cast("double").alias("share"))
 
 
+def base_weekday_outliers(spark: SparkSession, tables: str, threshold: float = 3.0) -> DataFrame:
+    """Base-days whose trips lie more than ``threshold`` median absolute deviations from the
+    median of that base's days on the same weekday (Thursday is THR); groups whose deviation is 0
+    flag nothing.
+
+    Medians are lower medians (the middle value, the lower one for an even count) from percentile
+    summaries with rank error at most 1/10,000 of a group, exact for groups under about 5,000
+    days; a group holds one row per reported day, so it is bounded by the calendar.
+    """
+    daily = daily_trips(read_table(spark, tables, "trips")).withColumn(
+        "weekday", weekday_name("trip_date")
+    )
+    medians = daily.groupBy("base", "weekday").agg(
+        F.percentile_approx("day_trips", 0.5, 10000).alias("median_trips")
+    )
+    spread = daily.join(medians, ["base", "weekday"]).withColumn(
+        "_dev", F.abs(F.col("day_trips") - F.col("median_trips"))
+    )
+    mad = spread.groupBy("base", "weekday").agg(F.percentile_approx("_dev", 0.5, 10000).alias("mad"))
+    flagged = spread.join(mad, ["base", "weekday"]).where(
+        (F.col("mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("mad"))
+    )
+    return flagged.select(
+        "base", "trip_date", "weekday", "day_trips", "median_trips", "mad",
+        (F.col("_dev") / F.col("mad")).cast("double").alias("deviations"),
+    )
+
+
 def trips_per_vehicle(spark: SparkSession, tables: str) -> DataFrame:
     """Sum of trips over sum of active vehicles per base and weekday; null when no vehicles."""
     totals = weekday_totals(read_table(spark, tables, "trips"))

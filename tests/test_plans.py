@@ -21,7 +21,7 @@ BATCH_JOBS = [
     trips.trips_by_weekday, trips.trips_with_weekday, trips.trips_tuple_lines, trips.weekly_trips_per_base,
     trips.monthly_trips_per_base, trips.rolling_7day_trips, trips.daily_base_rank, trips.trips_per_vehicle,
     trips.duplicate_trip_reports, trips.invalid_trip_dates, trips.invalid_trip_reports, trips.base_activity_gaps,
-    trips.weekday_trip_share,
+    trips.weekday_trip_share, trips.base_weekday_outliers,
     videos.latest_video_crawl, videos.top_video_categories, videos.category_view_totals,
     videos.top_videos_per_category, videos.uploader_summary, videos.uploader_category_mix,
     videos.category_engagement,

@@ -103,3 +103,31 @@ def test_tuple_lines_use_thu(spark, mid_dir):
 def test_invalid_trip_reports_match_duckdb(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(T.invalid_trip_reports(spark, d), duck(d), T.INVALID_TRIP_REPORTS_SQL)
+
+
+def test_weekday_outliers_match_brute_force(spark, odd_dir):
+    import math
+    from collections import defaultdict
+
+    con = duck(odd_dir)
+    daily = con.execute(
+        f"SELECT base, trip_date, CAST(sum(trips) AS BIGINT) FROM ({T._VALID_TRIPS_SQL}) GROUP BY 1, 2"
+    ).fetchall()
+    names = ["MON", "TUE", "WED", "THR", "FRI", "SAT", "SUN"]
+    groups = defaultdict(list)
+    for base, day, n in daily:
+        groups[(base, names[day.weekday()])].append((day, n))
+
+    def lower_median(values):
+        ordered = sorted(values)
+        return ordered[math.ceil(len(ordered) / 2) - 1]
+
+    expected = set()
+    for (base, weekday), days in groups.items():
+        m = lower_median([n for _, n in days])
+        mad = lower_median([abs(n - m) for _, n in days])
+        for day, n in days:
+            if mad > 0 and abs(n - m) > 3 * mad:
+                expected.add((base, day, weekday, n, m, mad))
+    got = {tuple(r)[:6] for r in T.base_weekday_outliers(spark, odd_dir).collect()}
+    assert got == expected
