@@ -160,3 +160,19 @@ def test_matrix_lines_round_trip(spark, cells):
     df = spark.createDataFrame(lines, "file_name STRING, line_no BIGINT, value STRING")
     got = sorted(tuple(r)[1:] for r in load_matrix(df, on_error="fail").collect())
     assert got == sorted((n + 1, "matrix_b", i, j, v) for n, (i, j, v, _) in enumerate(cells))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5)), min_size=1, max_size=25), st.integers(1, 5))
+def test_latest_by_matches_python(spark, keyed, parts):
+    from tally.operators import latest_by
+
+    # Rows equal in key and time are copies, so the payload is a function of both.
+    rows_in = [(k, t, k * 100 + t) for k, t in keyed]
+    df = spark.createDataFrame(rows_in, "k BIGINT, t BIGINT, payload BIGINT").repartition(parts)
+    expected = {}
+    for k, t, p in rows_in:
+        if k not in expected or t > expected[k][0]:
+            expected[k] = (t, p)
+    got = {r["k"]: (r["t"], r["payload"]) for r in latest_by(df, ["k"], "t").collect()}
+    assert got == expected
