@@ -176,3 +176,28 @@ def test_latest_by_matches_python(spark, keyed, parts):
             expected[k] = (t, p)
     got = {r["k"]: (r["t"], r["payload"]) for r in latest_by(df, ["k"], "t").collect()}
     assert got == expected
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.just(math.nan), st.sampled_from([1.0, 2.0, 2.5, 3.0]))),
+        min_size=1,
+        max_size=30,
+    ),
+    st.integers(1, 4),
+)
+def test_top_k_per_group_matches_python(spark, scored, k):
+    from tally.operators import top_k_per_group
+
+    df = spark.createDataFrame([(g, i, s) for i, (g, s) in enumerate(scored)], "g STRING, id BIGINT, score DOUBLE")
+    expected = set()
+    by_group = defaultdict(list)
+    for i, (g, s) in enumerate(scored):
+        if s is not None and not math.isnan(s):
+            by_group[g].append((-s, i))
+    for g, items in by_group.items():
+        for rank, (neg, i) in enumerate(sorted(items)[:k], start=1):
+            expected.add((g, rank, i))
+    got = {(r["g"], r["rank"], r["id"]) for r in top_k_per_group(df, "g", "score", k, "id").collect()}
+    assert got == expected
