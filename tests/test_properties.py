@@ -201,3 +201,14 @@ def test_top_k_per_group_matches_python(spark, scored, k):
             expected.add((g, rank, i))
     got = {(r["g"], r["rank"], r["id"]) for r in top_k_per_group(df, "g", "score", k, "id").collect()}
     assert got == expected
+
+
+@SETTINGS
+@given(st.sets(st.text(alphabet=st.sampled_from(list("aAzZ0 -é漢")), min_size=1, max_size=4), min_size=1, max_size=30), st.integers(1, 6))
+def test_positions_follow_byte_order(spark, keys, parts):
+    from tally.operators import with_position
+
+    df = spark.createDataFrame([(key,) for key in keys], "key STRING")
+    got = sorted((r["position"], r["key"]) for r in with_position(df, ["key"], "position", partitions=parts).collect())
+    # UTF-8 byte order equals code point order, which is how Python sorts strings.
+    assert got == list(enumerate(sorted(keys, key=lambda s: s.encode("utf-8")), start=1))
