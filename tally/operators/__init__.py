@@ -21,6 +21,7 @@ from tally.operators.matrix import (
     matrix_power,
     matrix_product,
     matrix_sum,
+    matrix_vector,
     partial_products,
     transpose,
 )
@@ -41,6 +42,7 @@ __all__ = [
     "matrix_power",
     "matrix_product",
     "matrix_sum",
+    "matrix_vector",
     "mean_by",
     "pagerank",
     "partial_products",

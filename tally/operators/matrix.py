@@ -44,6 +44,16 @@ def matrix_product(a: DataFrame, b: DataFrame) -> DataFrame:
     return pairs.groupBy("i", "j").agg(exact_sum("v", "matrix product").alias("v"))
 
 
+def matrix_vector(m: DataFrame, vector: DataFrame) -> DataFrame:
+    """``M v`` for a sparse vector given as ``j, v`` rows (duplicates summed): one row ``i, v`` per
+    row of M with a cell meeting a listed vector entry, zero sums kept. A join on the shared index
+    and a partially aggregated sum per row."""
+    entries = vector.groupBy("j").agg(exact_sum("v", "vector entry").alias("x"))
+    pairs = cells(m).join(entries, "j")
+    products = exact_product("v", "x", "matrix-vector product")
+    return pairs.groupBy("i").agg(exact_sum(products, "matrix-vector sum").alias("v"))
+
+
 def transpose(m: DataFrame) -> DataFrame:
     """The transpose, duplicate cells summed."""
     return cells(m).select(F.col("j").alias("i"), F.col("i").alias("j"), "v")

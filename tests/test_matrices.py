@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from conftest import assert_same, duck, rows
 
 from tally.operators import matrix as MX
@@ -75,6 +76,7 @@ CASES = [
     ("matrix_transpose", P.matrix_transpose, P.MATRIX_TRANSPOSE_SQL),
     ("matrix_square", P.matrix_square, P.MATRIX_SQUARE_SQL),
     ("matrix_power", P.matrix_power, P.MATRIX_POWER_SQL),
+    ("matrix_vector_product", P.matrix_vector_product, P.MATRIX_VECTOR_PRODUCT_SQL),
     ("matrix_multiply_add", P.matrix_multiply_add, P.MATRIX_MULTIPLY_ADD_SQL),
     ("matrix_row_sums", P.matrix_row_sums, P.MATRIX_ROW_SUMS_SQL),
     ("matrix_column_sums", P.matrix_column_sums, P.MATRIX_COLUMN_SUMS_SQL),
@@ -112,3 +114,10 @@ def test_matrix_add_selects_named_matrices(spark, odd_dir):
     assert rows(both) == rows(expected)
     with pytest.raises(ValueError):
         P.matrix_add(spark, odd_dir, [])
+
+
+def test_matrix_vector_equals_row_sums_of_the_product(spark, odd_dir):
+    a = P.load_matrix(spark, odd_dir, "matrix_a")
+    c = P.load_matrix(spark, odd_dir, "matrix_c")
+    product_rows = MX.matrix_product(a, c).groupBy("i").agg(F.sum("v").alias("v"))
+    assert rows(P.matrix_vector_product(spark, odd_dir)) == rows(product_rows)

@@ -28,7 +28,7 @@ BATCH_JOBS = [
     videos.category_name_variants, videos.related_video_edges, videos.related_in_degree,
     videos.dangling_related_ids, videos.approx_view_quantiles_per_category,
     matrices.matrix_add, matrices.matrix_multiply, matrices.matrix_partial_products, matrices.matrix_transpose,
-    matrices.matrix_square, matrices.matrix_multiply_add, matrices.matrix_cell_products, matrices.matrix_row_sums,
+    matrices.matrix_square, matrices.matrix_vector_product, matrices.matrix_multiply_add, matrices.matrix_cell_products, matrices.matrix_row_sums,
     matrices.matrix_column_sums, matrices.matrix_trace, matrices.matrix_frobenius_norm, matrices.matrix_row_profile,
     feeds.route_lines_by_file, feeds.parse_movie_lines, feeds.parse_rating_lines, feeds.parse_trip_lines,
     feeds.parse_video_lines, feeds.parse_matrix_lines, feeds.parse_key_value_lines,
