@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.byte_bpe import BpeColumns
 from tally.llm.compression_quality import fit_compression_classifier
+from tally.llm.html_text import extract_text
 from tally.llm.language_mixture import fit_languages
 from tally.llm.mixing import mix_sources
 from tally.llm.quality_rules import base_failed, verdict, with_measures
@@ -101,3 +102,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select(
         "doc_id", held_out.alias("held_out"), model.predict("text").alias("found")
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.languages")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other surroundings."""
+    pages = read_table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", extract_text("html").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
