@@ -95,25 +95,25 @@ def _fingerprint(pairs: DataFrame) -> tuple:
     return (row["n"], row["h"])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component, component_size``: each node's component named by its smallest id.
 
     Alternates the large-star and small-star steps of Kiveris et al. (Connected Components in
     MapReduce and Beyond, 2014), which turn every component into a star around its smallest node
-    in O(log^2 n) rounds. Each step is a grouped minimum over a node's neighbours (partially
-    aggregated, so a hub costs one row per task) joined back to the edges. Nodes without edges are
-    their own component.
+    in O(log^2 n) rounds, until nothing changes. Each step joins the edges to one row per node, its
+    smallest neighbour. These rows are checkpointed first: both sides of the join then come straight
+    from a shuffle, and adaptive execution can split the edges of a hub over several tasks. Nodes
+    without edges are their own component.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(nodes.sparkSession)
     pairs = _undirected(edges).checkpoint()
     previous = _fingerprint(pairs)
-    for _ in range(max_rounds):
+    while previous[0]:
         # Large star: every neighbour larger than u links to the smallest node around u.
         both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
         )
-        low = both.groupBy("u").agg(F.min("v").alias("_m"))
+        low = both.groupBy("u").agg(F.min("v").alias("_m")).checkpoint()
         large = (
             both.where(F.col("v") > F.col("u"))
             .join(low, "u")
@@ -122,7 +122,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         pairs = _undirected(large).checkpoint()
         # Small star: u and every smaller neighbour link to the smallest of them.
         down = pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
-        low = down.groupBy("u").agg(F.min("v").alias("_m"))
+        low = down.groupBy("u").agg(F.min("v").alias("_m")).checkpoint()
         small = down.join(low, "u").select(F.col("v").alias("src"), F.col("_m").alias("dst")).unionByName(
             low.select(F.col("u").alias("src"), F.col("_m").alias("dst"))
         )
@@ -138,5 +138,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .join(leaf_of, "id", "left")
         .select("id", F.coalesce("component", "id").alias("component"))
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return labelled.join(sizes, "component").select("id", "component", "component_size")
