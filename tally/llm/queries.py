@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tally.llm.byte_bpe import BpeColumns
 from tally.llm.compression_quality import fit_compression_classifier
 from tally.llm.html_text import extract_text
+from tally.llm.jaccard_join import jaccard_components
 from tally.llm.language_mixture import fit_languages
 from tally.llm.mixing import mix_sources
 from tally.llm.quality_rules import base_failed, verdict, with_measures
@@ -110,3 +111,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select("page_id", "url", extract_text("html").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def similar_document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles, directly or in a chain."""
+    return jaccard_components(read_table(spark, tables_dir, "documents"), width=3, percent=90)
