@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.byte_bpe import BpeColumns
 from tally.llm.compression_quality import fit_compression_classifier
+from tally.llm.embedding_links import embedding_links
 from tally.llm.html_text import extract_text
 from tally.llm.jaccard_join import jaccard_components
 from tally.llm.language_mixture import fit_languages
@@ -116,3 +117,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles, directly or in a chain."""
     return jaccard_components(read_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, component and survivor for every embedding, at a cosine of 0.95."""
+    return embedding_links(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
