@@ -18,6 +18,7 @@ from tally.llm.html_text import extract_text
 from tally.llm.jaccard_join import jaccard_components
 from tally.llm.language_mixture import fit_languages
 from tally.llm.mixing import mix_sources
+from tally.llm.pseudo_likelihood import fit_masked_model
 from tally.llm.quality_rules import base_failed, verdict, with_measures
 from tally.llm.token_files import read_token_files, write_token_files
 from tally.runtime import state_folder
@@ -122,3 +123,12 @@ def similar_document_components(spark: SparkSession, tables_dir: str) -> DataFra
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, component and survivor for every embedding, at a cosine of 0.95."""
     return embedding_links(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document under a model of all documents, in total and per character."""
+    documents = read_table(spark, tables_dir, "documents")
+    n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
+    return documents.select(
+        "doc_id", n_chars.alias("n_tokens"), fit_masked_model(documents).score("text").alias("log_likelihood")
+    ).withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif("n_tokens", F.lit(0)))
