@@ -43,8 +43,8 @@ ENTRY = np.dtype([("doc_id", "<i8"), ("known", "?"), ("size", "<u4"), ("n_tokens
 # Number of the file in document order, number of entries.
 FOOTER = "<qq"
 
-# Texts handed to the tokenizer at once.
-_TEXTS_AT_ONCE = 64
+# Documents whose frames leave a task together.
+_FRAMES_AT_ONCE = 200
 
 
 @lru_cache(maxsize=2)
@@ -74,12 +74,11 @@ def write_token_files(
         compress = zstandard.ZstdCompressor(level=3, write_checksum=True).compress
         entries = []
         for batch in batches:
-            doc_ids = batch.column(0).to_pylist()
-            for at in range(0, len(doc_ids), _TEXTS_AT_ONCE):
-                texts = [text or "" for text in batch.column(1).slice(at, _TEXTS_AT_ONCE).to_pylist()]
-                out = []
-                encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                for doc_id, encoding in zip(doc_ids[at : at + _TEXTS_AT_ONCE], encodings, strict=True):
+            for start in range(0, batch.num_rows, _FRAMES_AT_ONCE):
+                part, out = batch.slice(start, _FRAMES_AT_ONCE), []
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
+                    # One text at a time: the library keeps over 100 bytes per token until it returns.
+                    encoding = tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False)[0]
                     ids = np.array([*encoding.ids, end_id], dtype="<u4").tobytes()
                     out.append(compress(ids))
                     entries.append((doc_id or 0, doc_id is not None, len(out[-1]), len(ids) // 4, zlib.crc32(ids)))
