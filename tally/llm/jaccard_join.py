@@ -12,7 +12,8 @@ Index entries that meet only nominate texts. The steps, none of which lists all
 1. Texts with equal sets form a class; only its representative goes on.
 2. Entries are sorted by key. Within a key, pairs whose sizes or parity sketches rule out a link are
    dropped, and a spanning forest of the rest is kept.
-3. The components of these forests are clusters: texts of different clusters cannot be linked.
+3. The components of these forests are clusters: texts of different clusters cannot be linked. Large
+   clusters go through steps 2 and 3 again with longer sketches.
 4. Each cluster's sets meet once and are compared exactly; a large cluster is cut into blocks, and
    every pair of blocks is a group of its own.
 """
@@ -36,6 +37,8 @@ BAND_GROWTH = 1.5
 # Index entries that one falsely nominated text costs, and the share of n-grams that unlinked but
 # related texts are taken to have in common, for choosing the allowances.
 NOMINATION_COST, COMMON_SHARE = 20.0, 0.5
+# 64-bit words of the parity sketches that every index entry carries, at first and in crowded clusters.
+SKETCH_WORDS, LONG_SKETCH_WORDS = 2, 8
 # Chance of a miss, like that of two n-grams sharing a hash, that is taken for never.
 NEGLIGIBLE = 1e-12
 
@@ -171,23 +174,24 @@ def index_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
-def _sketched_size(percent: int) -> int:
+def _sketched_size(percent: int, words: int) -> int:
     """Size up to which two unrelated sets nearly always differ in more parity bits than linked ones may."""
-    return 48 * (100 + percent) // (2 * (100 - percent)) if percent < 100 else 1 << 62
+    return 24 * words * (100 + percent) // (2 * (100 - percent)) if percent < 100 else 1 << 62
 
 
-def _parity(elements: np.ndarray) -> tuple[int, int]:
-    """128 bits, each the parity of the elements that fall on it: two sets differ in no fewer elements than bits."""
-    bits = np.bincount((elements >> _U64(13)).astype(np.int64) & 127, minlength=128) & 1
-    return tuple(np.packbits(bits.astype(np.uint8)).view(np.int64).tolist())
+def _parity(elements: np.ndarray, words: int) -> list[int]:
+    """64 bits per word, each the parity of the elements that fall on it: two sets differ in no fewer elements than bits."""
+    places = (elements >> _U64(13)).astype(np.int64) & (64 * words - 1)
+    bits = np.bincount(places, minlength=64 * words) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
-def _may_link(percent: int):
+def _may_link(percent: int, words: int):
     """Whether sizes and parity sketches leave a link between two sets possible."""
 
     def judge(a: Columns, b: Columns) -> np.ndarray:
-        bits = sum(np.bitwise_count((a[p] ^ b[p]).view(_U64)).astype(np.int64) for p in ("parity_0", "parity_1"))
-        sketched = np.maximum(a["size"], b["size"]) <= _sketched_size(percent)
+        bits = sum(np.bitwise_count((a[f"parity_{k}"] ^ b[f"parity_{k}"]).view(_U64)).astype(np.int32) for k in range(words))
+        sketched = np.maximum(a["size"], b["size"]) <= _sketched_size(percent, words)
         differ = np.maximum(bits * sketched, np.abs(a["size"] - b["size"]))
         return differ * (100 + percent) <= (100 - percent) * (a["size"] + b["size"])
 
@@ -248,24 +252,31 @@ def jaccard_components(
     classes = small(filled.groupBy(*same).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
     copies = small(filled.join(classes, same).where("id > first").select("id", "first"))
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                elements = shingles(text.as_py(), width)
-                if len(elements):
-                    keys = index_keys(elements, percent).view(np.int64)
-                    sketch = _parity(elements) if len(elements) <= _sketched_size(percent) else (0, 0)
-                    constants = (doc, len(elements), *sketch)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys), *(pa.array(np.full(len(keys), value, np.int64)) for value in constants)],
-                        ["key", "id", "size", "parity_0", "parity_1"],
-                    )
+    def nominated(some: DataFrame, words: int) -> DataFrame:
+        sketch = [f"parity_{k}" for k in range(words)]
+
+        def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                    elements = shingles(text.as_py(), width)
+                    if len(elements):
+                        keys = index_keys(elements, percent).view(np.int64)
+                        useful = len(elements) <= _sketched_size(percent, words)
+                        constants = (doc, len(elements), *(_parity(elements, words) if useful else [0] * words))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(keys), *(pa.array(np.full(len(keys), value, np.int64)) for value in constants)],
+                            ["key", "id", "size", *sketch],
+                        )
+
+        columns = ", ".join(f"{name} long" for name in ("key", "id", "size", *sketch))
+        return clusters(some.mapInArrow(entries, columns), _may_link(percent, words)).checkpoint()
 
     representatives = texts.dropna().join(copies, "id", "left_anti")
-    nominated = clusters(
-        representatives.mapInArrow(entries, "key long, id long, size long, parity_0 long, parity_1 long"),
-        _may_link(percent),
-    )
+    rough = nominated(representatives, SKETCH_WORDS)
+    # Longer texts with a passage in common may have run together; a longer sketch tells them apart.
+    crowded = small(rough.where("blocks > 1").select("id"))
+    fine = nominated(representatives.join(crowded, "id", "left_semi"), LONG_SKETCH_WORDS)
+    together = small(rough.where("blocks = 1").union(fine))
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,7 +285,7 @@ def jaccard_components(
             yield pa.RecordBatch.from_arrays(columns, ["id", "cluster", "blocks", "weight", "elements"])
 
     sets = (
-        representatives.join(small(nominated), "id")
+        representatives.join(together, "id")
         .select("id", "cluster", "blocks", F.lit(1).cast("long").alias("weight"), "text")
         .mapInArrow(elements, "id long, cluster long, blocks int, weight long, elements binary")
     )
