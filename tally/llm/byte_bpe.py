@@ -27,8 +27,8 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-# Pieces remembered per Python worker, about 150 MB when full.
-REMEMBERED_PIECES = 500_000
+# Pieces remembered per Python worker, about 50 MB when full.
+REMEMBERED_PIECES = 250_000
 
 _NO_PAIR = float("inf")
 
