@@ -11,12 +11,13 @@ one spark-submit provides. Jobs not listed as text or table outputs are written
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
 from tally.plans import feeds, graphs, matrices, models, movies, ratings, trips, videos
-from tally.sinks.text import refuse_own_input, write_key_values, write_lines, write_table, write_tuples
+from tally.sinks.text import refuse_input_folders, write_key_values, write_lines, write_table, write_tuples
 from tally.sources.tables import read_table
 
 
@@ -39,30 +40,42 @@ def run(argv: list[str]) -> None:
     parser.add_argument("--tables", required=True, help="folder holding <name>.parquet tables")
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--k", type=int, default=None)
-    parser.add_argument("--genre", default="Fantasy")
-    parser.add_argument("--thursday", default="THR")
+    parser.add_argument("--genre", default=None)
+    parser.add_argument("--thursday", default=None, help="how Thursday is written, THR by default")
     parser.add_argument("--quarantine", default=None, help="folder for rejected rows, where the job has them")
     parser.add_argument("--previous", default=None, help="earlier snapshot table to upsert into")
     parser.add_argument("--master", default=None)
     parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
+    given = {name: getattr(args, name) for name in ("k", "genre", "thursday") if getattr(args, name) is not None}
+    job = _find_job(args.job)
+    if job is None:
+        raise SystemExit(f"unknown job {args.job!r}")
+    unused = given.keys() - inspect.signature(job).parameters.keys()
+    if unused:
+        raise SystemExit(f"{args.job} takes no --{min(unused)}")
+    if args.k is not None and args.k < 1:
+        raise SystemExit("--k must be at least 1")
     spark = _session(args.master, args.ui)
     t, out = args.tables, args.output
+    for path in (out, args.quarantine):
+        if path:
+            refuse_input_folders(spark, path, [folder for folder in (t, args.previous) if folder])
 
     if args.job == "genre_count":
         write_key_values(movies.genre_count(spark, t), ["genre"], ["n_movies"], out)
     elif args.job == "genre_count_text_lines":
         write_lines(movies.genre_count_text_lines(spark, t), out)
     elif args.job == "trips_by_weekday":
-        write_key_values(trips.trips_by_weekday(spark, t, args.thursday), ["base", "weekday"], ["trips", "vehicles"], out)
+        write_key_values(trips.trips_by_weekday(spark, t, **given),["base", "weekday"], ["trips", "vehicles"], out)
         if args.quarantine:
             write_table(trips.trip_quarantine(read_table(spark, t, "trips")), args.quarantine)
     elif args.job == "trips_tuple_lines":
         write_tuples(trips.trips_by_weekday(spark, t, "THU"), ["base", "weekday", "trips", "vehicles"], out)
     elif args.job == "top_fantasy_movies":
-        write_lines(movies.top_fantasy_movie_lines(spark, t, args.k or 10, args.genre), out)
+        write_lines(movies.top_fantasy_movie_lines(spark, t, **given), out)
     elif args.job == "top_video_categories":
-        write_lines(videos.top_video_category_lines(spark, t, args.k or 5), out)
+        write_lines(videos.top_video_category_lines(spark, t, **given), out)
     elif args.job in ("matrix_add", "matrix_multiply"):
         job = matrices.matrix_add if args.job == "matrix_add" else matrices.matrix_multiply
         write_key_values(job(spark, t), ["i", "j"], ["v"], out)
@@ -78,15 +91,9 @@ def run(argv: list[str]) -> None:
             merged = videos.upsert_snapshots(spark.read.parquet(args.previous), arriving)
         else:
             merged = videos.snapshots(arriving).select(*videos.VIDEO_COLUMNS)
-        refuse_own_input(merged, out)
         write_table(merged, out)
     else:
-        job = _find_job(args.job)
-        if job is None:
-            raise SystemExit(f"unknown job {args.job!r}")
-        result = job(spark, t)
-        refuse_own_input(result, out)
-        write_table(result, out)
+        write_table(job(spark, t, **given), out)
 
 
 def _find_job(name: str):

@@ -20,15 +20,19 @@ def fail_unless(condition: Column, message: str) -> Column:
 
 
 def exact_sum(c: Column | str, what: str = "sum") -> Column:
-    """Aggregate: the 64-bit sum of the non-null values, raising on overflow; null when none.
+    """Aggregate: the 64-bit sum of the non-null values, raising if it does not fit; null when none.
 
-    ``try_sum`` returns null on overflow in every mode, so a null over a non-empty group is an
-    overflow. Both parts aggregate partially before the shuffle.
+    The parts of the values above and below bit 31 are summed apart, so the order of the rows does
+    not matter: only the whole sum has to fit, not the sums on the way. All parts aggregate
+    partially before the shuffle.
     """
     value = _col(c).cast("bigint")
+    low = value % F.lit(1 << 31)
+    high_sum, low_sum = F.try_sum(F.shiftright(value - low, 31)), F.try_sum(low)
+    total = high_sum.cast("decimal(19,0)") * F.lit(1 << 31).cast("decimal(10,0)") + low_sum.cast("decimal(19,0)")
     return F.when(
         F.count(value) > 0,
-        F.coalesce(F.try_sum(value), F.raise_error(F.lit(f"{what} exceeds 64 bits"))),
+        F.coalesce(total.try_cast("bigint"), F.raise_error(F.lit(f"{what} exceeds 64 bits"))),
     )
 
 

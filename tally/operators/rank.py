@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.runtime import checkpoint_root
+
 
 def _check_k(k: int) -> None:
     if not isinstance(k, int) or isinstance(k, bool) or k < 1:
@@ -90,15 +92,17 @@ def with_position(
 
     The rows are range-partitioned and sorted; each partition counts its rows, a table with one row
     per partition turns the counts into offsets, and each row adds its place within its partition.
-    ``order`` must be total (unique), so the numbering is deterministic.
+    ``order`` must be total (unique), so the numbering is deterministic. The sorted rows are
+    checkpointed: dealt out a second time, they could fall into other ranges than those counted.
     """
+    checkpoint_root(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     tagged = ranged.sortWithinPartitions(*cols).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_id"),
-    )
+    ).checkpoint()
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy("_part")

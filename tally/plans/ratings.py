@@ -205,11 +205,62 @@ def movie_rating_drift(spark: SparkSession, tables: str, days: int = 90) -> Data
 
 def sampled_ratings(spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Bernoulli sample of the rating rows: each row, copies separately, kept with probability
-    ``fraction``. The same seed on the same input files gives the same rows."""
+    ``fraction``. Draws are hashes of the seed, the row and the number of the copy, so the same seed
+    gives the same rows however the table is stored or split."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    ratings = _ratings(spark, tables).select(*RATING_COLUMNS)
-    return ratings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    copies = (
+        _ratings(spark, tables)
+        .groupBy(*RATING_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")))
+    )
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *RATING_COLUMNS, "_copy"), 11) / F.lit(float(1 << 53))
+    return copies.where(draw < fraction).select(*RATING_COLUMNS)
+
+
+def sender_feed_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sender of the second rating feed: rows, resent rows, rows more than a day late, rows received
+    before they were rated, and invalid ratings. A sender is its exact text; null is one sender.
+
+    Deliveries are reduced to one row per sender and rating first, so a large sender costs one row per
+    task in the second grouping.
+    """
+    delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
+    per_rating = (
+        read_table(spark, tables, "rating_deliveries")
+        .groupBy("sender", *RATING_IDENTITY)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(delay > 86_400_000_000).alias("late"),
+            F.count_if(delay < 0).alias("ahead"),
+            F.count_if(F.coalesce(~F.col("rating").between(1, 5), F.lit(True))).alias("invalid"),
+        )
+    )
+    return per_rating.groupBy("sender").agg(
+        F.sum("n").alias("n_rows"),
+        (F.sum("n") - F.count(F.lit(1))).alias("n_resent"),
+        F.sum("late").alias("n_late"),
+        F.sum("ahead").alias("n_ahead"),
+        F.sum("invalid").alias("n_invalid"),
+    )
+
+
+def user_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Of the users whose first counting rating fell in a month, how many rate in each later month.
+
+    Ratings are reduced to one row per user and month, which bounds what the window over a user sees.
+    """
+    months = counting(_ratings(spark, tables)).select("user_id", utc_month("rated_at").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    since = F.months_between("month", "cohort").cast("int")
+    active = (
+        months.withColumn("cohort", cohort)
+        .groupBy("cohort", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("n_users"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_users"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("n_users") / F.col("cohort_size"))
 
 
 def rating_arrival_lag(spark: SparkSession, tables: str) -> DataFrame:
@@ -295,6 +346,26 @@ def approx_top_movies_by_count(spark: SparkSession, tables: str, share: float =
 
 
 # ------------------------------------------------------------- DuckDB statements of the jobs
+SENDER_FEED_QUALITY_SQL = """
+SELECT sender, count(*) AS n_rows,
+       count(*) - count(DISTINCT (user_id, movie_id, rated_at)) AS n_resent,
+       count(*) FILTER (WHERE received_at > rated_at + INTERVAL 24 HOUR) AS n_late,
+       count(*) FILTER (WHERE received_at < rated_at) AS n_ahead,
+       count(*) FILTER (WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5) AS n_invalid
+FROM rating_deliveries GROUP BY sender
+"""
+
+USER_COHORT_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month
+  FROM ratings WHERE rating BETWEEN 1 AND 5
+), c AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY user_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS n_users,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM m JOIN c USING (user_id) JOIN s USING (cohort) GROUP BY 1, 2
+"""
+
 DEDUP_RATINGS_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at, received_at FROM ratings"
 
 LATEST_RATING_PER_USER_MOVIE_SQL = """

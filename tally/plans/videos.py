@@ -182,39 +182,73 @@ def known_ids(videos: DataFrame) -> DataFrame:
     return videos.select("video_id").distinct()
 
 
-def related_edges(videos: DataFrame) -> DataFrame:
-    """Distinct directed edges ``src -> dst`` from each snapshot's related list, self pairs
-    dropped, with ``dst_known`` telling whether ``dst`` is a crawled video."""
+def related_pairs(videos: DataFrame) -> DataFrame:
+    """Distinct directed pairs ``src, dst`` from each snapshot's related list, self pairs dropped."""
     snaps = snapshots(videos, ["related"])
-    pairs = (
+    return (
         snaps.select(F.col("video_id").alias("src"), F.explode(F.array_distinct("related")).alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
+
+
+def _with_known(targets: DataFrame, videos: DataFrame) -> DataFrame:
+    """Add ``dst_known``: whether ``dst`` is a crawled video."""
     known = known_ids(videos).select(F.col("video_id").alias("dst"), F.lit(True).alias("_known"))
-    return pairs.join(known, "dst", "left").select(
-        "src", "dst", F.coalesce("_known", F.lit(False)).alias("dst_known")
+    return targets.join(known, "dst", "left").select(
+        *targets.columns, F.coalesce("_known", F.lit(False)).alias("dst_known")
     )
 
 
+def related_edges(videos: DataFrame) -> DataFrame:
+    """The pairs of :func:`related_pairs` with ``dst_known``."""
+    return _with_known(related_pairs(videos), videos)
+
+
 def related_video_edges(spark: SparkSession, tables: str) -> DataFrame:
     """The related-video graph as distinct directed edges, flagged when the target is unknown."""
     return related_edges(_videos(spark, tables))
 
 
 def related_in_degree(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct referrers per related-video target, with whether the target is a crawled video."""
-    edges = related_edges(_videos(spark, tables))
-    return edges.groupBy("dst").agg(
-        F.count(F.lit(1)).alias("n_referrers"), F.first("dst_known").alias("dst_known")
-    )
+    """Distinct referrers per related-video target, with whether the target is a crawled video. Links are
+    counted per target before the join, so a very popular target joins as one row."""
+    videos = _videos(spark, tables)
+    return _with_known(count_by(related_pairs(videos), ["dst"], "n_referrers"), videos)
 
 
 def dangling_related_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Related ids that name no crawled video: distinct snapshots listing each, and the first of
-    them in binary order."""
-    edges = related_edges(_videos(spark, tables)).where(~F.col("dst_known"))
-    return edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n_referrers"), F.min("src").alias("first_src"))
+    them in binary order. Links are reduced per target before the anti-join."""
+    videos = _videos(spark, tables)
+    targets = related_pairs(videos).groupBy("dst").agg(
+        F.count(F.lit(1)).alias("n_referrers"), F.min("src").alias("first_src")
+    )
+    return targets.join(known_ids(videos).select(F.col("video_id").alias("dst")), "dst", "left_anti")
+
+
+def related_category_flow(spark: SparkSession, tables: str) -> DataFrame:
+    """Related-video links from each category to each other one, by the ends' current categories.
+
+    Links are counted per source category and target before the target's category is joined, so a very
+    popular target joins as one row per category.
+    """
+    videos = _videos(spark, tables)
+    category = snapshots(videos, ["category"]).select("video_id", clean_category("category").alias("category")).dropna()
+    sources = category.select(F.col("video_id").alias("src"), F.col("category").alias("src_category"))
+    targets = category.select(F.col("video_id").alias("dst"), F.col("category").alias("dst_category"))
+    per_target = count_by(related_pairs(videos).join(sources, "src"), ["src_category", "dst"], "n")
+    return per_target.join(targets, "dst").groupBy("src_category", "dst_category").agg(F.sum("n").alias("n_links"))
+
+
+def video_view_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """Views each video gained from one crawl to the next, in total and per day."""
+    crawls = _videos(spark, tables).groupBy("video_id", "crawled_at").agg(F.max("views").alias("views"))
+    earlier = Window.partitionBy("video_id").orderBy("crawled_at")
+    gained = (F.col("views") - F.lag("views").over(earlier)).alias("views_gained")
+    pairs = crawls.select("video_id", "crawled_at", F.lag("crawled_at").over(earlier).alias("previous_at"), gained)
+    days = (F.unix_micros("crawled_at") - F.unix_micros("previous_at")) / F.lit(86_400_000_000)
+    return pairs.where(F.col("previous_at").isNotNull()).withColumn("views_per_day", F.col("views_gained") / days)
 
 
 # ------------------------------------------------------------- DuckDB statements of the jobs
@@ -280,6 +314,23 @@ SELECT dst, count(*) AS n_referrers, min(src) AS first_src
 FROM ({RELATED_VIDEO_EDGES_SQL}) WHERE NOT dst_known GROUP BY dst
 """
 
+RELATED_CATEGORY_FLOW_SQL = f"""
+WITH c AS (SELECT video_id, {_CLEAN_CATEGORY_SQL} AS category FROM ({SNAPSHOTS_SQL}))
+SELECT s.category AS src_category, d.category AS dst_category, count(*) AS n_links
+FROM ({RELATED_VIDEO_EDGES_SQL}) e JOIN c s ON e.src = s.video_id JOIN c d ON e.dst = d.video_id
+WHERE s.category IS NOT NULL AND d.category IS NOT NULL GROUP BY 1, 2
+"""
+
+VIDEO_VIEW_GROWTH_SQL = """
+WITH c AS (SELECT DISTINCT video_id, crawled_at, views FROM videos),
+p AS (
+  SELECT video_id, crawled_at, lag(crawled_at) OVER w AS previous_at, views - lag(views) OVER w AS views_gained
+  FROM c WINDOW w AS (PARTITION BY video_id ORDER BY crawled_at)
+)
+SELECT *, views_gained / ((epoch_us(crawled_at) - epoch_us(previous_at)) / 86400000000.0) AS views_per_day
+FROM p WHERE previous_at IS NOT NULL
+"""
+
 UPLOADER_CATEGORY_MIX_SQL = f"""
 WITH c AS (
   SELECT uploader, {_CLEAN_CATEGORY_SQL} AS category, count(*) AS n_videos

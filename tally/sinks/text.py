@@ -7,34 +7,46 @@ losslessly.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
-from urllib.parse import urlparse
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.exact import fail_unless
 
 
-def _norm(path: str) -> str:
-    parsed = urlparse(path)
-    local = parsed.path if parsed.scheme in ("", "file") else f"{parsed.scheme}://{parsed.netloc}{parsed.path}"
-    return os.path.normpath(local) if parsed.scheme in ("", "file") else local.rstrip("/")
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The full path with its file system, as Spark resolves relative paths and missing schemes."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return file_system.makeQualified(hadoop_path).toString().rstrip("/")
 
 
 def refuse_own_input(df: DataFrame, path: str) -> None:
     """Raise if ``path`` is, holds or lies inside a file the plan of ``df`` reads.
 
-    Overwriting a folder that the same plan reads would empty it before the read.
+    Overwriting a folder that the same plan reads would empty it before the read. A checkpointed plan
+    no longer names its files: check the job's folders with :func:`refuse_input_folders` as well.
     """
-    target = _norm(path)
+    spark = df.sparkSession
+    target = _qualified(spark, path)
     for source in df.inputFiles():
-        src = _norm(source)
+        src = _qualified(spark, unquote(source))
         if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
             raise ValueError(f"refusing to write to {path}: the job reads {source}")
 
 
+def refuse_input_folders(spark: SparkSession, path: str, folders: Sequence[str]) -> None:
+    """Raise if ``path`` is or holds one of the input ``folders``, or lies in a table below one."""
+    target = _qualified(spark, path)
+    for folder in folders:
+        src = _qualified(spark, folder)
+        inside = target.removeprefix(src + "/").split("/")[0] if target.startswith(src + "/") else ""
+        if src == target or src.startswith(target + "/") or inside.endswith(".parquet"):
+            raise ValueError(f"refusing to write to {path}: the job reads {folder}")
+
+
 def _text_fields(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).cast("string") for c in cols]
 

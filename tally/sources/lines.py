@@ -90,12 +90,22 @@ def _movie_reason(parts: Column, typed: dict[str, Column]) -> Column:
 
 
 # ---------------------------------------------------------- ratings: user::movie::rating[::secs]
+# Seconds since 1970 of the first and last second in the years 1 to 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def _seconds(text: Column) -> Column:
+    """A timestamp from integer seconds; null outside the years 1 to 9999."""
+    seconds = _int_field(text, "bigint")
+    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
+
+
 def _rating_columns(parts: Column) -> dict[str, Column]:
     return {
         "user_id": _int_field(_field(parts, 1), "bigint"),
         "movie_id": _int_field(_field(parts, 2), "bigint"),
         "rating": _int_field(_field(parts, 3), "int"),
-        "rated_at": F.timestamp_seconds(_int_field(_field(parts, 4), "bigint")),
+        "rated_at": _seconds(_field(parts, 4)),
     }
 
 
@@ -143,7 +153,7 @@ def _video_columns(parts: Column) -> dict[str, Column]:
     return {
         "video_id": _field(parts, 1),
         "category": strip_control(_field(parts, 4)),
-        "rating": F.when(~F.isnan(rating), rating),
+        "rating": F.when(~F.isnan(rating) & (F.abs(rating) < float("inf")), rating),
     }
 
 

@@ -162,41 +162,34 @@ def hourly_rating_windows(ratings: DataFrame, lateness: str = "1 day") -> DataFr
     """Streaming aggregate on event time: counting ratings per movie and hour of ``rated_at``.
 
     The watermark trails the latest event time seen by ``lateness``; a row whose hour window has
-    already closed under it is dropped, and a window is emitted once, when the watermark passes
-    its end, so the state holds only open windows.
+    already closed under it is dropped, and the state holds only open windows.
     """
     return (
         counting(ratings)
         .withWatermark("rated_at", lateness)
         .groupBy(F.window("rated_at", "1 hour"), "movie_id")
         .agg(F.count(F.lit(1)).alias("n_ratings"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "movie_id",
-            "n_ratings",
-        )
+        .select("movie_id", F.col("window.start").alias("hour_start"), "n_ratings")
     )
 
 
-def start_late_rating_windows(ratings: DataFrame, path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Append each closed hourly window to a Parquet folder (exactly-once file sink)."""
+def start_late_rating_windows(ratings: DataFrame, table: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Write the windows each batch changed into a change-log table, so open windows are in it too."""
     writer = (
         hourly_rating_windows(ratings)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", path)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: append_changes(batch, batch_id, table))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, once).start()
 
 
 def late_rating_windows_from(spark: SparkSession, arrivals: DataFrame) -> DataFrame:
-    """Run the hourly windows over a stream of arriving ratings and return the closed windows."""
+    """Run the hourly windows over a stream of arriving ratings; windows still open at its end count."""
     root = state_folder(spark, "late-windows")
     query = start_late_rating_windows(arrivals, f"{root}/windows", f"{root}/checkpoint", once=True)
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/windows")
+    return read_changes(spark, f"{root}/windows", ["movie_id", "hour_start"])
 
 
 # ------------------------------------------------------------------------ feed ingestion

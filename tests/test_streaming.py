@@ -66,16 +66,21 @@ def test_daily_trips_and_quarantine(spark, odd_dir):
     assert rows(got) == rows(expected)
 
 
-def test_hourly_windows_drop_only_late_rows(spark, small_dir):
-    root = tempfile.mkdtemp(prefix="tally-windows-")
-    ratings = read_table(spark, small_dir, "ratings")
-    inbox = os.path.join(root, "inbox")
-    ratings.coalesce(1).write.parquet(inbox)
-    stream = spark.readStream.schema(SCHEMAS["ratings"]).parquet(inbox)
+def test_hourly_windows_drop_only_late_rows(spark):
+    inbox = os.path.join(tempfile.mkdtemp(prefix="tally-windows-"), "inbox")
+    # Each batch is one file: the last brings a punctual rating and one whose hour closed long ago.
+    for day, hours in ((1, ["10:05"]), (20, ["09:30"]), (20, ["10:30"]), (21, ["08:00", None])):
+        stamps = [f"2024-03-{day:02d} {hour}:00" if hour else "2024-03-01 10:40:00" for hour in hours]
+        batch = spark.createDataFrame([(1, 7, 5, stamp) for stamp in stamps], "u long, m long, r int, t string")
+        typed = batch.select(
+            F.col("u").alias("user_id"), F.col("m").alias("movie_id"), F.col("r").alias("rating"),
+            F.col("t").cast("timestamp").alias("rated_at"), F.col("t").cast("timestamp").alias("received_at"),
+        )
+        typed.coalesce(1).write.mode("append").parquet(inbox)
+    stream = spark.readStream.schema(SCHEMAS["ratings"]).option("maxFilesPerTrigger", 1).parquet(inbox)
     windows = S.late_rating_windows_from(spark, stream)
-    # One batch: nothing is late, and every window but those still open at the end is emitted.
-    assert windows.agg(F.sum("n_ratings")).first()[0] <= R.counting(ratings).count()
-    assert windows.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+    found = windows.select(F.date_format("hour_start", "dd HH").alias("hour"), "n_ratings").collect()
+    assert {row["hour"]: row["n_ratings"] for row in found} == {"01 10": 1, "20 09": 1, "20 10": 1, "21 08": 1}
 
 
 def test_feed_ingest_matches_batch_report(spark, odd_dir):
