@@ -24,7 +24,7 @@ from tally.llm.labelled_pages import PAGES
 _UNREAD = "script|style|noscript|template|svg|math|iframe|object|textarea|select|title|audio|video|canvas"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*>)""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)

@@ -44,7 +44,7 @@ def test_measures_equal_plain_counting(spark, small_dir):
 
 def test_verdict_and_clashing_names(spark):
     good = " ".join(f"the word{k}" for k in range(40))
-    rows = [(1, good, 7), (2, "the word", 7), (3, "### " + good.replace(" ", " # "), 7), (4, "over again " * 50, 7)]
+    rows = [(1, good, 7), (2, "the word", 7), (3, good.replace("word", "#word"), 7), (4, "over again " * 50, 7)]
     measured = with_measures(spark.createDataFrame(rows, "doc_id long, text string, n_words int"))
     found = {r["doc_id"]: (r["failed"], r["kept"]) for r in measured.select("doc_id", base_failed().alias("failed"), verdict().alias("kept")).collect()}
     assert found == {1: (False, True), 2: (True, False), 3: (False, False), 4: (True, False)}
