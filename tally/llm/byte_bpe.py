@@ -30,7 +30,8 @@ SPLIT_PATTERN = (
 # Pieces remembered per Python worker, about 50 MB when full.
 REMEMBERED_PIECES = 250_000
 
-_NO_PAIR = float("inf")
+# Above every rank: the pair is not in the vocabulary.
+_NO_RANK = 1 << 40
 
 
 class ByteBpe(dict):
@@ -59,48 +60,41 @@ class ByteBpe(dict):
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece: the lowest-ranked pair merges first, the leftmost among equals."""
-        ranks = self.ranks
+        ranks, rank = self.ranks, self.ranks.get
         if piece in ranks:
             return [ranks[piece]]
         n = len(piece)
-        parts: list[bytes | None] = [piece[i : i + 1] for i in range(n)]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        size = 1 << (n - 1).bit_length()
-        tree: list[float] = [_NO_PAIR] * (2 * size)
-
-        def pair(i: int, j: int) -> float:
-            rank = ranks.get(parts[i] + parts[j])
-            return _NO_PAIR if rank is None else rank * size + i
-
-        def put(i: int, value: float) -> None:
-            node = i + size
-            tree[node] = value
-            while node > 1:
-                value = min(value, tree[node ^ 1])
-                node >>= 1
-                if tree[node] == value:
-                    break
-                tree[node] = value
-
-        for i in range(n - 1):
-            tree[size + i] = pair(i, i + 1)
-        for node in range(size - 1, 0, -1):
+        no_pair = _NO_RANK * n
+        # A part starts at i and ends at after[i]; leaf n + i holds rank * n + i of it and the next part.
+        after, before = list(range(1, n + 1)), list(range(-1, n))
+        tree = [no_pair] * n + [rank(piece[i : i + 2], _NO_RANK) * n + i for i in range(n - 1)] + [no_pair]
+        for node in range(n - 1, 0, -1):
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
-        while tree[1] != _NO_PAIR:
-            i = tree[1] % size
+        while tree[1] < no_pair:
+            i = tree[1] % n
             j = after[i]
-            k = after[j]
-            parts[i], parts[j] = parts[i] + parts[j], None
-            after[i] = k
-            put(j, _NO_PAIR)
-            if k < n:
-                before[k] = i
-                put(i, pair(i, k))
-            else:
-                put(i, _NO_PAIR)
-            if before[i] >= 0:
-                put(before[i], pair(before[i], i))
-        return [ranks[part] for part in parts if part is not None]
+            k = after[i] = after[j]
+            before[k] = i
+            changed = [(j, no_pair), (i, rank(piece[i : after[k]], _NO_RANK) * n + i if k < n else no_pair)]
+            if i:
+                h = before[i]
+                changed.append((h, rank(piece[h:k], _NO_RANK) * n + h))
+            for leaf, value in changed:
+                node = leaf + n
+                tree[node] = value
+                while node > 1:
+                    other = tree[node ^ 1]
+                    if other < value:
+                        value = other
+                    node >>= 1
+                    if tree[node] == value:
+                        break
+                    tree[node] = value
+        ids, i = [], 0
+        while i < n:
+            ids.append(ranks[piece[i : after[i]]])
+            i = after[i]
+        return ids
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.pieces(text)))
