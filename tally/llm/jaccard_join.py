@@ -39,6 +39,8 @@ BAND_GROWTH = 1.5
 NOMINATION_COST, COMMON_SHARE = 20.0, 0.5
 # 64-bit words of the parity sketches that every index entry carries, at first and in crowded clusters.
 SKETCH_WORDS, LONG_SKETCH_WORDS = 2, 8
+# Sets that leave a task together, so that a worker holds few of them.
+SETS_AT_ONCE = 200
 # Chance of a miss, like that of two n-grams sharing a hash, that is taken for never.
 NEGLIGIBLE = 1e-12
 
@@ -90,6 +92,11 @@ def shingles(text: str, width: int) -> np.ndarray:
     return np.unique(grams)
 
 
+def _fingerprint(elements: np.ndarray) -> tuple[int, int, int]:
+    """Size of a set and two independent sums over its elements, which tell different sets apart."""
+    return len(elements), *(int(_mix(elements + _U64(k)).sum(dtype=_U64) >> _U64(1)) for k in (1, 2))
+
+
 def _most_different(percent: int, size: int) -> int:
     """Most elements in which two linked sets of at most this size differ."""
     return (100 - percent) * 2 * size // (100 + percent)
@@ -217,8 +224,8 @@ def _links(percent: int):
             part = np.zeros((len(sets), int(column[high - 1]) + 1 - start), np.float32)
             part[row[low:high], column[low:high] - start] = 1
             common += part @ part.T
-        both = common.astype(np.int64)
-        return 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        # 100 * common >= percent * union, with the union written as sizes less common.
+        return (100 + percent) * common.astype(np.int64) >= np.add.outer(percent * sizes, percent * sizes)
 
     return links_of
 
@@ -239,10 +246,9 @@ def jaccard_components(
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text.as_py() or "", width) for text in batch.column(1)]
-            prints = [[int(_mix(s + _U64(k)).sum(dtype=_U64) >> _U64(1)) for s in sets] for k in (1, 2)]
+            facts = np.array([_fingerprint(shingles(text.as_py() or "", width)) for text in batch.column(1)], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, prints)],
+                [batch.column(0), *map(pa.array, facts.reshape(-1, 3).T.copy())],
                 ["id", "n_shingles", "print_1", "print_2"],
             )
 
@@ -280,9 +286,11 @@ def jaccard_components(
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([shingles(text.as_py(), width).tobytes() for text in batch.column("text")], pa.binary())
-            columns = [*(batch.column(name) for name in ("id", "cluster", "blocks", "weight")), sets]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "cluster", "blocks", "weight", "elements"])
+            for start in range(0, batch.num_rows, SETS_AT_ONCE):
+                part = batch.slice(start, SETS_AT_ONCE)
+                sets = pa.array([shingles(text.as_py(), width).tobytes() for text in part.column("text")], pa.binary())
+                columns = [*(part.column(name) for name in ("id", "cluster", "blocks", "weight")), sets]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "cluster", "blocks", "weight", "elements"])
 
     sets = (
         representatives.join(together, "id")
