@@ -82,14 +82,16 @@ def product_by(df: DataFrame, keys: Sequence[str], measure: str, alias: str = "p
     double product of integers is exact below 2^53, which settles almost every key. Only keys whose
     product is larger are multiplied again exactly; they have at most 63 such factors (64 would
     exceed 2^63), so their factor lists are small. No key's rows are ever collected unbounded.
+    Absolute values are kept as negative numbers, as 64 bits hold -2^63 but not 2^63.
     """
     v = F.col(measure).cast("bigint")
+    below_zero = F.when(v > 0, -v).otherwise(v)
     stats = df.groupBy(*keys).agg(
         F.count(v).alias("_n"),
         F.count_if(v == 0).alias("_zeros"),
         F.count_if(v < 0).alias("_negatives"),
-        F.count_if(F.abs(v) >= 2).alias("_big"),
-        F.product(F.abs(v).cast("double")).alias("_magnitude"),
+        F.count_if(below_zero <= -2).alias("_big"),
+        F.product(F.abs(v.cast("double"))).alias("_magnitude"),
     )
     overflow = F.raise_error(F.lit(f"product of {measure} exceeds 64 bits"))
 
@@ -109,20 +111,27 @@ def product_by(df: DataFrame, keys: Sequence[str], measure: str, alias: str = "p
     large = stats.where(needs_exact).select(*keys, "_negatives")
     factors = (
         df.join(large.select(*keys), list(keys), "left_semi")
-        .where(F.abs(v) >= 2)
+        .where(below_zero <= -2)
         .groupBy(*keys)
-        .agg(F.collect_list(F.abs(v)).alias("_factors"))
+        .agg(F.collect_list(below_zero).alias("_factors"))
     )
-    exact = factors.join(large, list(keys)).select(
-        *keys,
-        (
-            signed(F.col("_negatives"))
-            * F.aggregate(
-                "_factors",
-                F.lit(1).cast("bigint"),
-                lambda acc, x: F.coalesce(F.try_multiply(acc, x), overflow),
-            )
-        ).alias(alias),
+    zero, minus_one = F.lit(0).cast("bigint"), F.lit(-1).cast("bigint")
+    magnitude = F.aggregate(
+        "_factors",
+        minus_one,
+        lambda acc, x: F.when(acc == minus_one, x).otherwise(
+            F.coalesce(F.try_multiply(acc, F.try_subtract(zero, x)), overflow)
+        ),
+    )
+    exact = (
+        factors.join(large, list(keys))
+        .withColumn("_magnitude", magnitude)
+        .select(
+            *keys,
+            F.when(F.col("_negatives") % 2 == 1, F.col("_magnitude"))
+            .otherwise(F.coalesce(F.try_subtract(zero, F.col("_magnitude")), overflow))
+            .alias(alias),
+        )
     )
     return settled.unionByName(exact)
 
@@ -141,6 +150,17 @@ def join_on_key(left: DataFrame, right: DataFrame, key: str | Sequence[str], how
     return left.join(right, key if isinstance(key, str) else list(key), how)
 
 
+def join_spread(left: DataFrame, right: DataFrame, key: str, parts: int = 64) -> DataFrame:
+    """Inner join of many rows to a table with one row per ``key``, a frequent key dealt to ``parts`` tasks.
+
+    Each row of ``right`` is repeated ``parts`` times. An aggregate by ``key`` after the join then reduces
+    partially in every one of these tasks, which adaptive execution would not arrange by itself.
+    """
+    part = F.pmod(F.xxhash64(*left.columns), F.lit(parts)).cast("int")
+    repeated = right.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return left.withColumn("_part", part).join(repeated, [key, "_part"]).drop("_part")
+
+
 def compute_once(df: DataFrame, **exprs: Column) -> DataFrame:
     """Add columns computed exactly once per row, as a boundary the optimizer does not inline.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.dates import utc_day, utc_month
+from tally.operators.core import join_spread
 from tally.operators.snapshot import distinct_rows, latest_by
 from tally.plans.movies import counting, movie_genre_set
 from tally.sinks.text import write_table
@@ -170,13 +171,14 @@ def user_genre_affinity(spark: SparkSession, tables: str) -> DataFrame:
         counting(_ratings(spark, tables))
         .groupBy("user_id", "movie_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-        .join(_catalog_ids(spark, tables), "movie_id", "left_semi")
     )
+    # Each join is followed by a grouping on other columns, so a much rated movie can be split there.
+    in_catalog = per_pair.join(_catalog_ids(spark, tables), "movie_id", "left_semi")
     members = movie_genre_set(read_table(spark, tables, "movies"))
     per_genre = per_pair.join(members, "movie_id").groupBy("user_id", "genre").agg(
         F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).cast("double").alias("avg_rating")
     )
-    overall = per_pair.groupBy("user_id").agg((F.sum("s") / F.sum("n")).cast("double").alias("user_avg"))
+    overall = in_catalog.groupBy("user_id").agg((F.sum("s") / F.sum("n")).cast("double").alias("user_avg"))
     return per_genre.join(overall, "user_id").select(
         "user_id", "genre", "n_ratings", "avg_rating",
         (F.col("avg_rating") - F.col("user_avg")).alias("affinity"),
@@ -187,14 +189,15 @@ def movie_rating_drift(spark: SparkSession, tables: str, days: int = 90) -> Data
     """Per catalog movie with counting ratings: the mean of the ratings of its last ``days`` days
     (up to its latest ``rated_at``) against the mean of its earlier ratings, and the change.
 
-    Each movie's latest rating time is a grouped maximum joined back to the movie's rows (one row
-    per movie on the small side), then both means come from one more grouped aggregate.
+    Each movie's latest rating time is a grouped maximum joined back to the movie's rows, which are
+    spread over several tasks so that a much rated movie does not wait for one; then both means come
+    from one more grouped aggregate.
     """
     valid = counting(_ratings(spark, tables)).join(_catalog_ids(spark, tables), "movie_id", "left_semi")
     latest = valid.groupBy("movie_id").agg(F.max("rated_at").alias("_latest"))
     cutoff = F.col("_latest") - F.make_dt_interval(F.lit(days))
     recent = F.col("rated_at") > cutoff
-    per_movie = valid.join(latest, "movie_id").groupBy("movie_id").agg(
+    per_movie = join_spread(valid, latest, "movie_id").groupBy("movie_id").agg(
         F.count_if(recent).alias("n_recent"),
         F.avg(F.when(recent, F.col("rating"))).cast("double").alias("recent_avg"),
         F.count_if(~recent).alias("n_before"),

@@ -59,6 +59,15 @@ def test_laws(spark):
     assert rows(MX.transpose(MX.transpose(A))) == rows(MX.matrix_sum(A))
 
 
+def test_cell_products_reach_the_smallest_number(spark):
+    low = -(2**63)
+    cells = [(0, 0, low), (1, 1, -(2**62)), (1, 1, 2), (2, 2, 2**62), (2, 2, -2), (3, 3, low), (3, 3, 1)]
+    assert rows(MX.cell_products(spark.createDataFrame(cells, SCHEMA))) == [(k, k, low) for k in range(4)]
+    for too_large in ([(0, 0, low), (0, 0, -1)], [(0, 0, low), (0, 0, 2)], [(0, 0, 2), (0, 0, low)]):
+        with pytest.raises(Exception, match="exceeds 64 bits"):
+            MX.cell_products(spark.createDataFrame(too_large, SCHEMA)).collect()
+
+
 def test_cell_products_exact(spark):
     m = _m(spark, "0 0 3; 0 0 -1; 0 0 -1; 1 1 0; 1 1 5; 2 2 7; 3 3 4294967296; 3 3 3; 3 3 -1")
     assert rows(MX.cell_products(m)) == [(0, 0, 3), (1, 1, 0), (2, 2, 7), (3, 3, -12884901888)]

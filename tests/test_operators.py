@@ -6,6 +6,7 @@ import pytest
 from conftest import rows
 
 from tally.operators import count_by, sort_by_key_text, union_all, with_position
+from tally.operators.core import join_spread
 from tally.plans import trips as T
 from tally.sinks.text import key_value_lines, tuple_lines
 from tally.sources import lines as L
@@ -82,3 +83,13 @@ def test_union_then_count_law(spark):
     a = spark.createDataFrame([("x",), ("y",)], "k STRING")
     b = spark.createDataFrame([("x",)], "k STRING")
     assert rows(count_by(union_all(a, b), ["k"])) == [("x", 2), ("y", 1)]
+
+
+def test_join_spread_equals_the_plain_join(spark):
+    facts = spark.range(1000).selectExpr("if(id % 3 = 0, 7, id % 50) AS k", "id AS v").union(
+        spark.createDataFrame([(None, 1), (99, 2)], "k long, v long")
+    )
+    names = spark.range(50).selectExpr("id AS k", "id * 2 AS w")
+    spread = join_spread(facts, names, "k", parts=5)
+    assert spread.columns == ["k", "v", "w"]
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, facts.join(names, "k").collect()))
