@@ -1,185 +1,249 @@
-"""Document scores from a masked language model: how well each character follows from both sides.
+"""Document scores from a masked word model: how well each word follows from the words on both sides.
 
-A small network predicts a masked character from the two characters before and the two after it. A
-document's score is the sum of the logarithms of these conditional probabilities over all its
-characters (its pseudo-log-likelihood, Salazar et al. 2020).
+A text is cut into words, signs and white space, so that the pieces give the whole text. A masked piece
+is predicted from the ``WINDOW`` pieces on either side: first its class, then the piece within its class.
+A document's score is the sum of the logarithms of these conditional probabilities (its
+pseudo-log-likelihood, Salazar et al. 2020).
 
-Training covers every document: in each round, every task goes on from the current parameters with one
-in ``MASK_EVERY`` positions of its texts, and the results are averaged, weighted by how many positions
-each task saw. A shuffle adds them up, so the driver gets one number per parameter. Scoring is row-wise.
+The vocabulary holds every piece that all documents together have ``SEEN`` times, so it grows with them;
+rarer pieces are spelled by a model of characters over all scripts. Frequent pieces have a class of their
+own, the others are grouped by the company they keep. Every position of every text is counted as a masked
+piece. Tasks return sums, which Spark adds up; the driver gets the vocabulary and the tables of classes.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Symbols: the edge of a text, any rare character, and the most frequent characters of the corpus.
-SYMBOLS = 80
-EDGE, RARE = 0, 1
-HIDDEN = 32
-# Places around the masked character.
-WINDOW = (-2, -1, 1, 2)
-ROUNDS = 3
-MASK_EVERY = 32
-BATCH = 512
-STEP = 0.05
-_AT_ONCE = 4096
-
-
-class Network(NamedTuple):
-    """Parameters; ``context`` has a hidden vector for each place of the window and symbol."""
-
-    context: np.ndarray
-    bias: np.ndarray
-    output: np.ndarray
-    output_bias: np.ndarray
-
-    @classmethod
-    def start(cls) -> Network:
-        rng = np.random.default_rng(0)
-        return cls(
-            rng.normal(0, 0.3, (len(WINDOW), SYMBOLS, HIDDEN)).astype(np.float32),
-            np.zeros(HIDDEN, np.float32),
-            rng.normal(0, 0.1, (HIDDEN, SYMBOLS)).astype(np.float32),
-            np.zeros(SYMBOLS, np.float32),
-        )
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([part.ravel() for part in self])
-
-    @classmethod
-    def from_flat(cls, values: np.ndarray) -> Network:
-        parts, at = [], 0
-        for part in cls.start():
-            parts.append(np.array(values[at : at + part.size], np.float32).reshape(part.shape))
-            at += part.size
-        return cls(*parts)
-
-
-def _symbols(text: str, alphabet: np.ndarray) -> np.ndarray:
-    """Symbols of the text with two edges on either side; ``alphabet`` maps code points below 65536."""
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    edge = np.full(2, EDGE, np.uint8)
-    return np.concatenate([edge, alphabet[np.minimum(codes, 65535)], edge])
-
-
-def _train(network: Network, target: np.ndarray, around: np.ndarray) -> Network:
-    """One pass of Adagrad over masked symbols and what stands around them (one row per window place)."""
-    parts = [part.copy() for part in network]
-    context, bias, output, output_bias = parts
-    squares = [np.full(part.shape, 1e-4, np.float32) for part in parts]
-    one_hot = np.eye(SYMBOLS, dtype=np.float32)
-    for start in range(0, len(target), BATCH):
-        wanted, near = target[start : start + BATCH], around[:, start : start + BATCH]
-        hidden = np.tanh(bias + sum(context[k][near[k]] for k in range(len(WINDOW))))
-        logits = hidden @ output + output_bias
-        error = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(wanted)), wanted] -= 1
-        error /= len(wanted)
-        back = (error @ output.T) * (1 - hidden**2)
-        slopes = [
-            np.stack([one_hot[near[k]].T @ back for k in range(len(WINDOW))]),
-            back.sum(axis=0),
-            hidden.T @ error,
-            error.sum(axis=0),
-        ]
-        for part, square, slope in zip(parts, squares, slopes, strict=True):
-            square += slope**2
-            part -= STEP * slope / np.sqrt(square)
-    return Network(*parts)
+from tally.runtime import checkpoint_root
+
+# Letters of scripts that put no space between words (Thai, Lao, Burmese, Khmer, Chinese, Japanese) stand alone.
+_ALONE = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
+_PIECES = re.compile(rf" ?[^\W{_ALONE}]{{1,32}}| ?[^\w\s]| ?[{_ALONE}]|\s{{1,32}}")
+
+SEEN = 16
+# Pieces looked at on either side, and how much each distance counts: near ones tell partly the same.
+WEIGHTS = (0.8, 0.35, 0.2, 0.15)
+WINDOW = len(WEIGHTS)
+CLASSES = 256
+# Classes of the edge of a text and of spelled pieces, then those of single frequent pieces.
+EDGE, SPELLED, FIRST = 0, 1, 2
+SINGLE = 126
+# Frequent pieces whose presence beside a piece describes its company, and numbers that sum it up.
+COMPANY, TRAITS = 2000, 32
+CODE_POINTS = 0x110000
+# Places scored at once, few enough for the processor's cache; pieces held in memory by a task; pieces per row.
+_AT_ONCE = 256
+_HELD = 500_000
+_PER_ROW = 100_000
+
+
+class Spelling:
+    """Probability of a piece from its characters, each given the one before it; all code points are possible."""
+
+    def __init__(self, pairs: dict[int, int]):
+        self.pairs = pairs
+        self.known: dict[str, float] = {}
+        self.before, self.single = Counter(), Counter()
+        for pair, n in pairs.items():
+            self.before[pair >> 21] += n
+            self.single[pair & 0x1FFFFF] += n
+        self.total, self.kinds = sum(self.single.values()), len(self.single) + 1
+
+    def log_probability(self, piece: str) -> float:
+        if piece in self.known:
+            return self.known[piece]
+        total, last = 0.0, 0
+        for code in (*map(ord, piece), 0):
+            alone = (self.single[code] + self.kinds / CODE_POINTS) / (self.total + self.kinds)
+            total += math.log((self.pairs.get(last << 21 | code, 0) + 5 * alone) / (self.before[last] + 5))
+            last = code
+        if len(self.known) >= _HELD:
+            self.known.clear()
+        self.known[piece] = total
+        return total
 
 
-class MaskedModel:
-    """``score`` gives the pseudo-log-likelihood of a text, 0 for null and empty texts."""
+def _character_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes = np.frombuffer("\0".join(["", *batch.column(0).to_pylist(), ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        pairs, n = np.unique(codes[:-1] << 21 | codes[1:], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["place", "n"])
+
+
+def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = Counter()
+
+    def rows() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())], ["piece", "n"])
+
+    for batch in batches:
+        for text in batch.column(0):
+            totals.update(_PIECES.findall(text.as_py()))
+            if len(totals) > _HELD:
+                yield rows()
+                totals.clear()
+    yield rows()
+
+
+def _joined(held: list[np.ndarray]) -> pa.RecordBatch:
+    edge = np.full(WINDOW, -2, np.int32)
+    return pa.RecordBatch.from_arrays([pa.array([np.concatenate([*held, edge]).tobytes()], pa.binary())], ["pieces"])
+
+
+def _numbered(batches: Iterator[pa.RecordBatch], numbers: dict[str, int]) -> Iterator[pa.RecordBatch]:
+    """Numbers of the pieces of many texts in a row, with -2 at the edges of texts and -1 for spelled pieces."""
+    held, size = [], 0
+    edge = np.full(WINDOW, -2, np.int32)
+    for batch in batches:
+        for text in batch.column(0):
+            pieces = _PIECES.findall(text.as_py())
+            held += [edge, np.fromiter((numbers.get(piece, -1) for piece in pieces), np.int32, len(pieces))]
+            size += len(pieces)
+            if size > _PER_ROW:
+                yield _joined(held)
+                held, size = [], 0
+    if held:
+        yield _joined(held)
 
-    def __init__(self, alphabet: np.ndarray, network: Network):
-        self.alphabet, self.network = alphabet, network
-        context = network.context
-        # One hidden vector for every pair of symbols on either side, the bias included.
-        self.before = (context[0][:, None] + context[1][None]).reshape(-1, HIDDEN) + network.bias
-        self.after = (context[2][:, None] + context[3][None]).reshape(-1, HIDDEN)
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for row in batch.column(0):
+            yield np.frombuffer(row.as_py(), np.int32)
+
+
+def _group(traits: np.ndarray, weight: np.ndarray, n_groups: int) -> np.ndarray:
+    """Group of every row by k-means on directions."""
+    traits = traits / np.maximum(np.linalg.norm(traits, axis=1, keepdims=True), 1e-9)
+    centres = traits[:n_groups].copy()
+    for _ in range(15):
+        nearest = np.concatenate([(traits[at : at + 10_000] @ centres.T).argmax(axis=1) for at in range(0, len(traits), 10_000)])
+        sums = np.stack([np.bincount(nearest, weight * column, len(centres)) for column in traits.T], axis=1)
+        centres = (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    return nearest
+
+
+class MaskedModel:
+    """``score`` gives the pseudo-log-likelihood of a text, 0 for null and empty texts.
+
+    ``classes`` and ``counts`` belong to the pieces that ``numbers`` numbers; ``pairs[d]`` counts how often a
+    class stands ``d + 1`` places before another.
+    """
+
+    def __init__(self, numbers: dict[str, int], classes: np.ndarray, counts: np.ndarray, pairs: np.ndarray, spelling: Spelling):
+        self.numbers, self.spelling = numbers, spelling
+        # The last two entries answer for -2 (edges) and -1 (spelled pieces).
+        self.classes = np.append(classes, [EDGE, SPELLED]).astype(np.int64)
+        of_class = np.bincount(classes, counts, CLASSES)
+        self.within = np.append(np.log(counts / of_class[classes]), [0.0, 0.0])
+        follows = pairs[0].sum(axis=0)
+        follows[EDGE] = 0
+        self.n_positions = int(follows.sum())
+        follows += 1.0
+        follows[EDGE] = 1e-9
+        share = follows / follows.sum()
+        self.prior = np.log(share).astype(np.float32)
+        self.evidence = []
+        for distance, weight in enumerate(WEIGHTS):
+            for table, place in ((pairs[distance], -distance - 1), (pairs[distance].T, distance + 1)):
+                table = table.astype(np.float64)
+                table[:, EDGE] = 0
+                given = (table + 20 * share) / (table.sum(axis=1, keepdims=True) + 20)
+                self.evidence.append((place, (weight * np.log(given / share)).astype(np.float32)))
 
     def log_likelihood(self, text: str) -> float:
-        symbols = _symbols(text, self.alphabet).astype(np.int32)
-        pairs = symbols[:-1] * SYMBOLS + symbols[1:]
-        total = 0.0
-        for start in range(0, len(text), _AT_ONCE):
-            end = min(start + _AT_ONCE, len(text))
-            hidden = np.tanh(self.before[pairs[start:end]] + self.after[pairs[start + 3 : end + 3]])
-            logits = hidden @ self.network.output + self.network.output_bias
-            found = logits[np.arange(end - start), symbols[start + 2 : end + 2]]
-            total += float(found.sum(dtype=np.float64) - np.log(np.exp(logits).sum(axis=1)).sum(dtype=np.float64))
+        pieces = _PIECES.findall(text)
+        numbers = np.full(len(pieces) + 2 * WINDOW, -2)
+        numbers[WINDOW : WINDOW + len(pieces)] = [self.numbers.get(piece, -1) for piece in pieces]
+        classes = self.classes[numbers]
+        total = float(self.within[numbers].sum())
+        total += sum(self.spelling.log_probability(pieces[at]) for at in np.flatnonzero(numbers[WINDOW:] == -1))
+        for start in range(WINDOW, WINDOW + len(pieces), _AT_ONCE):
+            end = min(start + _AT_ONCE, WINDOW + len(pieces))
+            odds = np.tile(self.prior, (end - start, 1))
+            one = np.empty_like(odds)
+            for place, table in self.evidence:
+                odds += np.take(table, classes[start + place : end + place], axis=0, out=one, mode="clip")
+            found = odds[np.arange(end - start), classes[start:end]]
+            highest = odds.max(axis=1)
+            odds -= highest[:, None]
+            total += float((found - highest - np.log(np.exp(odds, out=odds).sum(axis=1))).sum(dtype=np.float64))
         return total
 
     def score(self, text: Column | str) -> Column:
-        model = self
+        shared = SparkSession.active().sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
         def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = shared.value
             for texts in batches:
                 yield pa.array([model.log_likelihood(text.as_py() or "") for text in texts], pa.float64())
 
         return scored(text)
 
 
-def _alphabet(texts: DataFrame) -> np.ndarray:
-    """Symbol of every code point below 65536, by the characters' frequency in all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(65536, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                codes = np.frombuffer(text.as_py().encode("utf-16-le"), np.uint16)
-                totals[: int(codes.max(initial=0)) + 1] += np.bincount(codes, minlength=1)
-        seen = totals.nonzero()[0]
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["code", "n"])
-
-    counts = texts.mapInArrow(count, "code long, n long").where("code < 55296 OR code > 57343")
-    frequent = counts.groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(SYMBOLS - 2)
-    symbols = np.full(65536, RARE, np.uint8)
-    for symbol, row in enumerate(frequent.collect(), 2):
-        symbols[row["code"]] = symbol
-    return symbols
-
-
 def fit_masked_model(documents: DataFrame, text_col: str = "text") -> MaskedModel:
-    """Train on all texts; without any text the model stays at its random start."""
+    """Learn from every position of all texts; without any text, all characters are equally likely."""
+    spark = documents.sparkSession
+    checkpoint_root(spark)
     texts = documents.select(F.col(text_col).alias("text")).where("length(text) > 0")
-    alphabet = _alphabet(texts)
-    network = Network.start()
-    for turn in range(ROUNDS):
-        now = network  # the parameters this round starts from
-
-        def train(batches: Iterator[pa.RecordBatch], now=now, turn=turn) -> Iterator[pa.RecordBatch]:
-            network, seen = now, 0
-            for batch in batches:
-                masked, near = [], []
-                for text in batch.column(0):
-                    symbols = _symbols(text.as_py(), alphabet)
-                    places = np.arange(2 + (turn * 11 + len(symbols)) % min(MASK_EVERY, len(symbols) - 4), len(symbols) - 2, MASK_EVERY)
-                    masked.append(symbols[places])
-                    near.append(np.stack([symbols[places + k] for k in WINDOW]))
-                if masked:
-                    target, around = np.concatenate(masked), np.concatenate(near, axis=1)
-                    order = np.random.default_rng(turn).permutation(len(target))
-                    network = _train(network, target[order], around[:, order])
-                    seen += len(target)
-            if seen:
-                values = network.flat().astype(np.float64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(values))), pa.array(values * seen), pa.array(np.full(len(values), float(seen)))],
-                    ["place", "total", "seen"],
-                )
-
-        trained = texts.mapInArrow(train, "place long, total double, seen double").groupBy("place")
-        means = trained.agg((F.sum("total") / F.sum("seen")).alias("value")).toPandas().sort_values("place")
-        if len(means):
-            network = Network.from_flat(means["value"].to_numpy())
-    return MaskedModel(alphabet, network)
+    counted = texts.mapInArrow(_count_pieces, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n")).checkpoint()
+    spelled = counted.select("piece").mapInArrow(_character_pairs, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    spelling = Spelling(dict(zip(*(column.to_pylist() for column in spelled.columns), strict=True)))
+    known = counted.where(F.col("n") >= SEEN).orderBy(F.desc("n"), "piece").toArrow()
+    counts = known.column("n").to_numpy().astype(np.float64)
+    numbers = {piece: number for number, piece in enumerate(known.column("piece").to_pylist())}
+    shared = spark.sparkContext.broadcast(numbers)
+
+    numbered = texts.mapInArrow(lambda batches: _numbered(batches, shared.value), "pieces binary").checkpoint()
+
+    # Random directions for frequent pieces before and after; others say nothing.
+    directions = np.zeros((2, COMPANY + 1, TRAITS), np.float32)
+    usual = np.sqrt(counts[:COMPANY])
+    directions[:, : len(usual)] = np.random.default_rng(0).normal(size=(2, len(usual), TRAITS)) / usual[:, None]
+    n_known = len(counts)
+    names = [f"t{k}" for k in range(TRAITS)]
+
+    def company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((n_known, TRAITS), np.float32)
+        for pieces in _rows(batches):
+            beside = np.where((pieces >= 0) & (pieces < COMPANY), pieces, COMPANY)
+            places = np.flatnonzero(pieces >= SINGLE)
+            if len(places):
+                places = places[np.argsort(pieces[places], kind="stable")]
+                found, first = np.unique(pieces[places], return_index=True)
+                sums[found] += np.add.reduceat(directions[0][beside[places - 1]] + directions[1][beside[places + 1]], first)
+        met = np.flatnonzero(sums.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(met), *(pa.array(column) for column in sums[met].T)], ["number", *names])
+
+    classes = FIRST + np.minimum(np.arange(len(counts)), SINGLE)
+    if len(counts) > SINGLE:
+        kinds = ", ".join(f"{name} float" for name in names)
+        totals = numbered.mapInArrow(company, f"number long, {kinds}").groupBy("number").agg(*(F.sum(name).cast("float").alias(name) for name in names)).toArrow()
+        traits = np.zeros((len(counts), TRAITS), np.float32)
+        traits[totals.column("number").to_numpy()] = np.stack([totals.column(name).to_numpy() for name in names], axis=1)
+        classes[SINGLE:] = FIRST + SINGLE + _group(traits[SINGLE:], np.sqrt(counts[SINGLE:]), CLASSES - FIRST - SINGLE)
+    class_of = np.append(classes, [EDGE, SPELLED])
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((WINDOW, CLASSES * CLASSES), np.int64)
+        for pieces in _rows(batches):
+            found = class_of[pieces]
+            for distance in range(1, WINDOW + 1):
+                totals[distance - 1] += np.bincount(found[:-distance] * CLASSES + found[distance:], minlength=CLASSES * CLASSES)
+        places = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(totals.ravel()[places])], ["place", "n"])
+
+    met = numbered.mapInArrow(neighbours, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(WINDOW * CLASSES * CLASSES)
+    pairs[met.column("place").to_numpy()] = met.column("n").to_numpy()
+    return MaskedModel(numbers, classes, counts, pairs.reshape(WINDOW, CLASSES, CLASSES), spelling)

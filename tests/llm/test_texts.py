@@ -126,6 +126,24 @@ def test_likelihood_prefers_real_order(spark, mid_dir):
     assert all(score < 0 for score in scores[2:])
 
 
+def test_likelihood_prefers_real_order_of_words(spark):
+    # Made-up words that all begin and end alike, so that only whole words tell their order.
+    words = [f"tt{middle}tt" for middle in ("ab", "ec", "id", "of", "ug")] * 40
+    model = fit_masked_model(spark.createDataFrame([(" ".join(words[k:]),) for k in range(20)], "text string"))
+    mixed = random.Random(2).sample(words, len(words))
+    assert model.log_likelihood(" ".join(words)) > model.log_likelihood(" ".join(mixed)) + 100
+
+
+def test_likelihood_judges_texts_in_a_rare_script(spark, mid_dir):
+    # A made-up text, the only one in its script.
+    text = "Вода в озере поднялась, и лодки стояли у берега. Лодки стояли в воде, и озеро поднялось до берега. " * 3
+    documents = spark.read.parquet(f"{mid_dir}/documents.parquet").select("text")
+    model = fit_masked_model(documents.union(spark.createDataFrame([(text,)], "text string")))
+    letters = "".join(random.Random(2).sample(text.replace(" ", ""), len(text.replace(" ", ""))))
+    assert model.log_likelihood(text.replace(" ", "")) > model.log_likelihood(letters)
+    assert model.log_likelihood(text) > model.log_likelihood(" ".join(letters[at : at + 5] for at in range(0, len(letters), 5))) + 100
+
+
 # Made-up pages: unclosed tags, an advert inside the article, and text without any markup.
 PAGES = {
     "<nav><p>Menu</p></nav><article><h1>A &amp; B</h1><p>One  <b>two</b>\n three<p>Four<div class='ad'>Buy</div>"
