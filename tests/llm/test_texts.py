@@ -144,6 +144,14 @@ def test_likelihood_judges_texts_in_a_rare_script(spark, mid_dir):
     assert model.log_likelihood(text) > model.log_likelihood(" ".join(letters[at : at + 5] for at in range(0, len(letters), 5))) + 100
 
 
+def test_every_position_is_learned_from_and_the_vocabulary_grows(spark):
+    texts = [(" ".join(f"w{k % n}" for k in range(40 * n)),) for n in (5, 50)]
+    few, more = (fit_masked_model(spark.createDataFrame(rows, "text string")) for rows in (texts[:1], texts))
+    assert len(few.numbers) < len(more.numbers)
+    assert few.n_positions == 200
+    assert more.n_positions == 2200
+
+
 # Made-up pages: unclosed tags, an advert inside the article, and text without any markup.
 PAGES = {
     "<nav><p>Menu</p></nav><article><h1>A &amp; B</h1><p>One  <b>two</b>\n three<p>Four<div class='ad'>Buy</div>"
