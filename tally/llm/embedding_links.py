@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
 
-A rotation is learned on a bounded sample so that the signs of the rotated vector are balanced bits
+Rotations are learned on a bounded sample so that the signs of the rotated vector are balanced bits
 that keep angles well (iterative quantisation, Gong and Lazebnik 2011). Every vector is then filed in
 several tables, each keyed by some of its bits; near vectors agree in all bits of at least one table
-with high probability. Vectors that meet are compared by a small sketch first and, cluster by cluster,
+with high probability. How many tables that takes is measured on pairs at the very threshold. Vectors that meet are compared by a small sketch first and, cluster by cluster,
 by the cosine of the original vectors in double precision, so no reported link is false.
 """
 
@@ -26,6 +26,12 @@ SAMPLE = 20_000
 ROTATION_ROUNDS = 50
 # Share of the links at the very threshold that the tables should find; nearer vectors are found more often.
 RECALL = 0.99
+# Bits to choose from: short vectors get several rotations, so that tables do not share most of their bits.
+BITS = 512
+# Where so many tables find too few links, keys get shorter.
+MOST_TABLES = 128
+# Pairs at the threshold that recall is measured on.
+PAIRS = 4000
 # Largest error of a cosine computed from two sketches.
 SKETCH_ERROR = 0.03
 
@@ -39,28 +45,57 @@ class Quantiser(NamedTuple):
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """One key per vector and table."""
-        bits = ((vectors - self.mean) @ self.rotation > 0).astype(np.int64)
-        places = np.int64(1) << np.arange(self.tables.shape[1], dtype=np.int64)
-        return (bits[:, self.tables] * places).sum(axis=2) * len(self.tables) + np.arange(len(self.tables))
+        bits = (vectors - self.mean) @ self.rotation > 0
+        keys = np.zeros((len(vectors), len(self.tables)), np.int64)
+        for place in range(self.tables.shape[1]):
+            keys = 2 * keys + bits[:, self.tables[:, place]]
+        return keys * len(self.tables) + np.arange(len(self.tables))
+
+
+def pairs_at(cosine: float, unit: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of unit vectors at this cosine: one of ``unit``, the other off towards a second one or anywhere."""
+    one, other = unit[rng.integers(0, len(unit), (2, PAIRS))]
+    noise = rng.normal(size=one.shape)
+    aside = np.where(np.arange(PAIRS)[:, None] % 2, noise, other + 1e-6 * noise)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    near = cosine * one + math.sqrt(max(0.0, 1 - cosine**2)) * aside
+    return one, near / np.linalg.norm(near, axis=1, keepdims=True)
 
 
 def fit_quantiser(sample: np.ndarray, n_vectors: int, cosine: float) -> Quantiser:
-    """Learn the rotation, and size the tables for ``n_vectors`` so that a key holds few unrelated ones."""
-    mean = sample.mean(axis=0)
-    centred = sample - mean
+    """Learn the rotations, and choose tables that find ``RECALL`` of the pairs at the threshold.
+
+    Keys are sized for ``n_vectors``, so that each holds few unrelated ones.
+    """
+    # Bits fit the vectors they were learned on too well, so recall is measured on others.
+    held_out = sample[::4]
+    learned = np.delete(sample, np.s_[::4], axis=0) if len(sample) > 1 else sample
+    mean = learned.mean(axis=0)
+    centred = learned - mean
     _, axes = np.linalg.eigh(centred.T @ centred)
     projected = centred @ axes
     rng = np.random.default_rng(0)
-    rotation, _ = np.linalg.qr(rng.normal(size=(axes.shape[1], axes.shape[1])))
-    for _ in range(ROTATION_ROUNDS):
-        signs = np.where(projected @ rotation > 0, 1.0, -1.0)
-        left, _, right = np.linalg.svd(projected.T @ signs)
-        rotation = left @ right
-    width = min(len(axes), max(8, math.ceil(math.log2(max(n_vectors, 2)))), 40)
-    agree = (1 - math.acos(cosine) / math.pi) ** width
-    n_tables = math.ceil(math.log(1 - RECALL) / math.log(1 - agree))
-    tables = np.stack([rng.permutation(len(axes))[:width] for _ in range(n_tables)])
-    return Quantiser(mean, axes @ rotation, tables)
+    rotations = []
+    for _ in range(math.ceil(BITS / len(axes)) if len(axes) > 1 else 1):
+        rotation, _ = np.linalg.qr(rng.normal(size=axes.shape))
+        for _ in range(ROTATION_ROUNDS):
+            signs = np.where(projected @ rotation > 0, 1.0, -1.0)
+            left, _, right = np.linalg.svd(projected.T @ signs)
+            rotation = left @ right
+        rotations.append(axes @ rotation)
+    rotation = np.concatenate(rotations, axis=1)
+    one, near = pairs_at(cosine, held_out, rng)
+    agree = ((one - mean) @ rotation > 0) == ((near - mean) @ rotation > 0)
+    width = min(rotation.shape[1], max(8, math.ceil(math.log2(max(n_vectors, 2)))), 40)
+    while True:
+        tables, found = [], np.zeros(PAIRS, bool)
+        while len(tables) < MOST_TABLES and min(found[::2].mean(), found[1::2].mean()) < RECALL:
+            tables.append(rng.permutation(rotation.shape[1])[:width])
+            found |= agree[:, tables[-1]].all(axis=1)
+        if min(found[::2].mean(), found[1::2].mean()) >= RECALL:
+            return Quantiser(mean, rotation, np.stack(tables))
+        width -= 1
 
 
 def _unit_vectors(column: pa.Array) -> np.ndarray:
@@ -98,8 +133,9 @@ def embedding_links(
     quantiser = fit_quantiser(_unit_vectors(sample.column(0)), most["n"], cosine)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole_batch in batches:
+            for at in range(0, whole_batch.num_rows, 1000):
+                batch = whole_batch.slice(at, 1000)
                 unit = _unit_vectors(batch.column("vector"))
                 keys = quantiser.keys(unit)
                 small_numbers = np.rint(unit * (127 / np.abs(unit).max(axis=1, keepdims=True))).astype(np.int8)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.llm import clusters, jaccard_join
-from tally.llm.embedding_links import embedding_links
+from tally.llm.embedding_links import embedding_links, fit_quantiser
 from tally.llm.jaccard_join import index_keys, jaccard_components
 
 
@@ -130,6 +131,23 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(row["kept"] == (row["component_id"] == i) for i, row in found.items())
 
 
+@pytest.mark.parametrize("common", [0.0, 0.7])
+def test_tables_find_links_at_the_threshold_of_a_large_table(common):
+    rng = np.random.default_rng(5)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    vectors = math.sqrt(1 - common**2) * unit(rng.normal(size=(6000, 64)))
+    vectors[:, 0] += common
+    vectors = unit(vectors)
+    quantiser = fit_quantiser(vectors[:4000], 1_000_000, 0.95)
+    one, aside = vectors[4000:], rng.normal(size=(2000, 64))
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    near = 0.95 * one + math.sqrt(1 - 0.95**2) * aside
+    assert (quantiser.keys(one) == quantiser.keys(near)).any(axis=1).mean() > 0.975
+
+
 def test_vectors_without_direction_are_linked_with_nothing(spark):
     rows = [
         (1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]),
