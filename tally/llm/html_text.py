@@ -28,6 +28,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+# Names such as "has-sidebar" tell what stands in an element or beside it, not what the element is for.
+_BESIDE = re.compile(r"\b(?:has|with|without|no)[-_][a-z]+")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span "
@@ -38,6 +40,8 @@ _LAYOUT = _INLINE | frozenset(
     "html body div p section h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
     "blockquote pre figure figcaption center hr details summary".split()
 )
+# Elements that hold the page or its main text, whatever their class says of the layout.
+_HOLDERS = frozenset(("html", "body", "main", "article"))
 # Elements that a start tag of the same kind ends, unless one of the others opened in between.
 _SIBLINGS = {"p": (), "li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("table",), "th": ("table",)}
 
@@ -46,7 +50,7 @@ MAIN, UNKNOWN, AROUND = 1, 0, -1
 
 def _features(tag: str, attributes: str, place: int) -> list[str]:
     """What an element is for: its tag by where it stands, and word stems of its class, id and role."""
-    names = re.findall("[a-z]+", " ".join(_NAMES.findall(attributes)).lower()) if "=" in attributes else []
+    names = re.findall("[a-z]+", _BESIDE.sub("", " ".join(_NAMES.findall(attributes)).lower())) if "=" in attributes else []
     where = "within" if place == MAIN else "page"
     return ([] if tag in _LAYOUT else [f"{where} <{tag}>"]) + [name[:8] for name in names]
 
@@ -84,7 +88,8 @@ def _runs(page: str, place_of: Callable[[str, str, int], int]) -> Iterator[tuple
 class Weights:
     """Scores of words and tags, learned from labelled pages.
 
-    The log-odds of an element's features tell whether it starts main text or surroundings. A word
+    The summed log-odds of an element's features tell whether it starts main text or surroundings; a
+    feature seen once is too little to discard an element. A word
     scores the log-odds that text in such a place is main text, or nothing where they are negative, so
     that an advert within an article does not cut it in two; a tag costs a twentieth of the least
     that a word of main text can bring.
@@ -104,7 +109,7 @@ class Weights:
 
         labelled = [[(len(text.split()), place) for text, _, place in _runs(page, label)] for page in pages]
         main, around = elements[MAIN], elements[AROUND]
-        self.log_odds = {f: math.log((main[f] + 0.5) / (around[f] + 0.5)) for f in main | around}
+        self.log_odds = {f: math.log((main[f] + 1) / (around[f] + 1)) for f in main | around}
         # Pages without a label are main text throughout.
         words = Counter()
         for page, runs in zip(pages, labelled, strict=True):
@@ -118,10 +123,10 @@ class Weights:
     def place(self, tag: str, attributes: str, around: int) -> int:
         if around == AROUND:
             return AROUND
-        odds = [self.log_odds.get(feature, 0.0) for feature in _features(tag, attributes, around)]
-        if odds and min(odds) < -1:
+        odds = sum(self.log_odds.get(feature, 0.0) for feature in _features(tag, attributes, around))
+        if odds < -1 and tag not in _HOLDERS:
             return AROUND
-        return MAIN if odds and max(odds) > 1 else around
+        return MAIN if odds > 1 else around
 
 
 def main_text(page: str, weights: Weights) -> str:

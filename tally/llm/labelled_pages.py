@@ -31,5 +31,41 @@ PAGES = (
     <article class="story" data-main="1"><h1>Snow</h1><p>It fell all night.</p><div class="recommended" data-main="0">
     <p>Read next</p></div></article></div><div role="complementary" data-main="0"><p>Tags</p></div>
     <div role="contentinfo" data-main="0"><p>Imprint</p></div><div class="popup modal overlay" data-main="0"><p>Join</p></div></body>""",
+    """<body class="single has-sidebar"><div id="page" class="site"><header class="site-header" data-main="0"><a>Hill Notes</a>
+    <nav class="main-navigation" data-main="0"><a>Start</a></nav></header><div class="site-content" data-main="1">
+    <main class="site-main" data-main="1"><article class="post entry" data-main="1"><header class="entry-header" data-main="1">
+    <h1 class="entry-title" data-main="1">A walk uphill</h1></header><div class="entry-content" data-main="1"><p>The path starts at
+    the mill and climbs for an hour.</p></div><footer class="entry-footer" data-main="0"><a>Walks</a></footer></article></main></div>
+    <aside class="widget-area sidebar" role="complementary" data-main="0"><p>Recent walks</p></aside>
+    <footer class="site-footer" role="contentinfo" data-main="0"><p>Hill Notes</p></footer></div></body>""",
+    """<body><div class="site-wrapper"><main class="site-main with-sidebar" data-main="1"><section class="post-content" data-main="1">
+    <header class="post-header" data-main="1"><h1>Mending a chair</h1></header><p>Glue the joint and leave it for a day.</p></section></main>
+    <div class="sidebar widget" data-main="0">x</div><div class="footer" data-main="0">x</div>
+    <div class="foot" data-main="0">x</div><div class="menu" data-main="0">x</div>
+    <div class="breadcrumb" data-main="0">x</div><div class="related" data-main="0">x</div>
+    <div class="teaser" data-main="0">x</div><div class="share" data-main="0">x</div>
+    <div class="social" data-main="0">x</div><div class="newsletter" data-main="0">x</div>
+    <div class="subscribe" data-main="0">x</div><div class="signup" data-main="0">x</div>
+    <div class="cookie" data-main="0">x</div><div class="cookies" data-main="0">x</div>
+    <div class="consent" data-main="0">x</div><div class="gdpr" data-main="0">x</div>
+    <div class="banner" data-main="0">x</div><div class="popup" data-main="0">x</div>
+    <div class="modal" data-main="0">x</div><div class="overlay" data-main="0">x</div>
+    <div class="recommended" data-main="0">x</div><div class="promo" data-main="0">x</div>
+    <div class="navbar" data-main="0">x</div><div class="navigation" data-main="0">x</div>
+    <div class="topbar" data-main="0">x</div><div class="toolbar" data-main="0">x</div>
+    <div class="login" data-main="0">x</div><div class="search" data-main="0">x</div>
+    <div class="legal" data-main="0">x</div><div class="copyright" data-main="0">x</div>
+    <div class="disqus" data-main="0">x</div><div class="respond" data-main="0">x</div>
+    <div class="reply" data-main="0">x</div><div class="replies" data-main="0">x</div>
+    <div class="comment" data-main="0">x</div><div class="comments" data-main="0">x</div>
+    <div class="masthead" data-main="0">x</div><div class="side" data-main="0">x</div>
+    <div class="widget" data-main="0">x</div><div class="ads" data-main="0">x</div>
+    <div class="advert" data-main="0">x</div><div class="adverts" data-main="0">x</div>
+    <div class="advertisement" data-main="0">x</div><div class="sponsor" data-main="0">x</div>
+    <div class="sponsored" data-main="0">x</div><div class="alert" data-main="0">x</div>
+    <div class="notice" data-main="0">x</div><div class="notices" data-main="0">x</div>
+    <div class="notification" data-main="0">x</div><div class="warning" data-main="0">x</div>
+    <div role="dialog" data-main="0">x</div><form data-main="0">x</form><label data-main="0">x</label><button data-main="0">x</button>
+    <article data-main="1"><nav data-main="0">x</nav></article></div></body>""",
     """<body><h1>A plain page</h1><p>Nothing here has a name, and the text is all there is of it.</p></body>""",
 )

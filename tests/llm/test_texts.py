@@ -159,6 +159,10 @@ PAGES = {
     "<body><h1>Plain</h1><ul><li>x<li>y</ul><form><p>Search</p></form></body>": "Plain\nx\ny",
     "no markup, 1 < 2": "no markup, 1 < 2",
     "<div class='comments'><p>Only a comment</p></div>": "",
+    "<body class='has-sidebar'><div class='site'><header class='site-header'><p>Menu</p></header><main class='site-main'>"
+    "<article><header class='entry-header'><h1>Title</h1></header><p>Some text</p></article></main>"
+    "<div class='sidebar'><p>Other</p></div></div></body>": "Title\nSome text",
+    "<div class='site'><p>All of it</p></div>": "All of it",
     "<!-- <p>hidden</p> --><p title='a > b'>seen</p": "seen",
     "": "",
 }
