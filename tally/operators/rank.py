@@ -88,7 +88,7 @@ def sort_by_key_text(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_position(
     df: DataFrame, order: Sequence[Column | str], alias: str = "position", partitions: int | None = None
 ) -> DataFrame:
-    """Number rows 1, 2, 3 ... in a total ``order`` without sending them to one task.
+    """Number rows 1, 2, 3 ... (``bigint``) in a total ``order`` without sending them to one task.
 
     The rows are range-partitioned and sorted; each partition counts its rows, a table with one row
     per partition turns the counts into offsets, and each row adds its place within its partition.
@@ -110,5 +110,5 @@ def with_position(
         .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     )
     numbered = tagged.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
-    position = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int")
+    position = F.col("_offset") + F.col("_id") - F.col("_first") + 1
     return numbered.select(position.alias(alias), *df.columns)

@@ -89,7 +89,8 @@ def genre_count_text_lines(spark: SparkSession, tables: str) -> DataFrame:
 def genre_count_key_order(spark: SparkSession, tables: str) -> DataFrame:
     """Genre counts numbered by the binary (UTF-8 byte) order of the genre, as a sorted file lists
     them; numbering runs over range partitions, not through one task."""
-    return with_position(genre_count(spark, tables), ["genre"], "position")
+    numbered = with_position(genre_count(spark, tables), ["genre"], "position")
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 def movie_genre_pairs(spark: SparkSession, tables: str) -> DataFrame:
