@@ -18,12 +18,25 @@ from tally.llm.html_text import extract_text
 from tally.llm.jaccard_join import jaccard_components
 from tally.llm.language_mixture import fit_languages
 from tally.llm.mixing import mix_sources
+from tally.llm.pivot_clusters import pivot_clusters
 from tally.llm.pseudo_likelihood import fit_masked_model
 from tally.llm.quality_rules import base_failed, verdict, with_measures
 from tally.llm.token_files import read_token_files, write_token_files
+from tally.llm.url_filter import judge_urls
 from tally.runtime import state_folder
 from tally.sources.tables import read_table
 
+# Parts of the web that are wanted or not: subdomains of a host, where the path starts as given.
+URL_RULES = """
+SELECT * FROM VALUES
+    ('com', '/', 'allow'),
+    ('example.com', '/en/', 'block'),
+    ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'),
+    ('net', '/fr/', 'block')
+AS rules(host, path, verdict)
+"""
+
 
 def _tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -132,3 +145,14 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select(
         "doc_id", n_chars.alias("n_tokens"), fit_masked_model(documents).score("text").alias("log_likelihood")
     ).withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif("n_tokens", F.lit(0)))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings of 64 components, in integer arithmetic."""
+    return pivot_clusters(read_table(spark, tables_dir, "embeddings"), k=16, rounds=3, dimensions=64)
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the rules allow or block the URL of every web page; pages that no rule covers are allowed."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, spark.sql(URL_RULES)).drop("url")
