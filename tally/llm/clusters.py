@@ -1,8 +1,10 @@
 """Clusters of rows that may be linked, and the exact comparison of the rows of each cluster.
 
-A similarity join indexes every row under some keys, so that linked rows share one. ``clusters`` turns
-these entries into groups such that rows of different groups cannot be linked, without listing the
-pairs of a key; ``compare`` then brings the rows of a group together once, in blocks of bounded size.
+A similarity join indexes every row under some keys, so that linked rows share one. ``nominated_links``
+turns these entries into links that may hold, without listing the pairs of a key, and ``clusters`` into
+groups such that rows of different groups cannot be linked; ``compare`` then brings the rows of a group
+together, in blocks of bounded size. Where only components matter, ``still_apart`` leaves out what
+confirmed links have joined already, so that a large group of near copies does not meet itself.
 """
 
 from __future__ import annotations
@@ -20,16 +22,18 @@ from tally.operators.graph import connected_components
 ENTRIES_IN_PAIRS = 4096
 # Rows per block of a large cluster.
 BLOCK = 1000
-# Tables of at most this many rows are broadcast; beyond it Spark picks the join.
-BROADCAST_ROWS = 2_000_000
+# Tables of numbers are broadcast up to this size; beyond it, and for all others, Spark picks the join.
+BROADCAST_BYTES = 64 << 20
 
 Columns = dict[str, np.ndarray]
 
 
 def small(df: DataFrame) -> DataFrame:
-    """A checkpointed table, marked for broadcast if it is small enough."""
+    """A checkpointed table, marked for broadcast if it holds only numbers and is small enough."""
     df = df.checkpoint()
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    if any(kind not in ("bigint", "int", "boolean", "double") for _, kind in df.dtypes):
+        return df
+    return F.broadcast(df) if df.count() * 8 * (2 + len(df.columns)) <= BROADCAST_BYTES else df
 
 
 def component_labels(linked: np.ndarray) -> np.ndarray:
@@ -69,16 +73,17 @@ def _edges(entries: Columns, may_link: Callable[[Columns, Columns], np.ndarray])
         labels = component_labels(may_link(left, right))
         inner = labels != np.arange(n)
         pairs.append((own["id"][labels[inner]], own["id"][inner]))
-    both = np.unique(np.stack([np.concatenate(side) for side in zip(*pairs, strict=True)]), axis=1)
+    both = np.sort(np.stack([np.concatenate(side) for side in zip(*pairs, strict=True)]), axis=0)
+    both, often = np.unique(both, axis=1, return_counts=True)
     if both.size:
-        yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["src", "dst"])
+        yield pa.RecordBatch.from_arrays([*map(pa.array, both), pa.array(often)], ["src", "dst", "n_keys"])
 
 
-def clusters(entries: DataFrame, may_link: Callable[[Columns, Columns], np.ndarray]) -> DataFrame:
-    """``id, cluster, blocks`` of the rows that may be linked to another one.
+def nominated_links(entries: DataFrame, may_link: Callable[[Columns, Columns], np.ndarray]) -> DataFrame:
+    """``src, dst, n_keys``: links that connect all rows which may be linked, with the keys that say so.
 
-    ``entries`` has ``key, id`` and columns that ``may_link`` judges, all numbers or binary sketches of one
-    length; it gets two sets of columns that broadcast against each other. Rows in no cluster are left out.
+    ``src`` is the smaller id. ``entries`` has ``key, id`` and columns that ``may_link`` judges, all numbers or binary sketches of one
+    length; it gets two sets of columns that broadcast against each other.
     """
     sketches = [name for name, kind in entries.dtypes if kind == "binary"]
 
@@ -111,13 +116,18 @@ def clusters(entries: DataFrame, may_link: Callable[[Columns, Columns], np.ndarr
         if held:
             yield from _edges(held, may_link)
 
-    nominated = (
+    return (
         entries.repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(nominate, "src long, dst long")
-        .distinct()
+        .mapInArrow(nominate, "src long, dst long, n_keys long")
+        .groupBy("src", "dst")
+        .agg(F.sum("n_keys").alias("n_keys"))
         .checkpoint()
     )
+
+
+def clusters(nominated: DataFrame) -> DataFrame:
+    """``id, cluster, blocks`` of the ends of nominated links; links between clusters are impossible."""
     return connected(nominated).select(
         "id", F.col("component").alias("cluster"), F.ceil(F.col("component_size") / BLOCK).cast("int").alias("blocks")
     )
@@ -129,12 +139,39 @@ def connected(links: DataFrame) -> DataFrame:
     return connected_components(ends, links)
 
 
+def still_apart(members: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """``id, cluster, blocks, first_blocks`` of the rows that ``compare`` has to see for whole components.
+
+    ``members`` has ``id, cluster``; ``confirmed`` has ``src, dst`` links that hold, all within clusters. In
+    each cluster, the largest group that they join comes last in the blocks, and its rows need not meet each
+    other: only the rows of the ``first_blocks`` meet all. A cluster that is one group is left out.
+    """
+    joined = members.join(connected(confirmed).select("id", "component"), "id", "left").select(
+        "id", "cluster", F.coalesce("component", "id").alias("component")
+    ).checkpoint()
+    sizes = joined.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("cluster").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n")
+    )
+    blocks = main.where("n > n_main").select(
+        "cluster", "main", F.ceil((F.col("n") - F.col("n_main")) / BLOCK).cast("int").alias("first_blocks"),
+        F.ceil(F.col("n_main") / BLOCK).cast("int").alias("last_blocks"),
+    )
+    place = F.xxhash64("id")
+    last = F.col("first_blocks") + F.pmod(place, F.col("last_blocks"))
+    return joined.join(small(blocks), "cluster").select(
+        "id", "cluster", (F.col("first_blocks") + F.col("last_blocks")).alias("blocks"), "first_blocks",
+        F.when(F.col("component") == F.col("main"), last).otherwise(F.pmod(place, F.col("first_blocks"))).cast("int").alias("block"),
+    )
+
+
 def compare(rows: DataFrame, links_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """``id, first, n_links`` from the exact links within each cluster.
 
     ``rows`` has ``id, cluster, blocks, weight`` and what ``links_of`` needs to give the boolean matrix of
     links of some rows. ``first`` is a row of the same component and ``n_links`` the weight of the rows
-    linked directly; a row of a large cluster has several such rows, one for each block it met.
+    linked directly; a row of a large cluster has several such rows, one for each block it met. With
+    ``block, first_blocks`` from ``still_apart``, only pairs of blocks with one of the first blocks meet.
     """
 
     def run(group: pa.Table) -> pa.Table:
@@ -146,10 +183,12 @@ def compare(rows: DataFrame, links_of: Callable[[pa.Table], np.ndarray]) -> Data
         first = ids[component_labels(linked)]
         return pa.table({"id": ids, "first": first, "n_links": linked @ group.column("weight").to_numpy()})
 
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    if "first_blocks" not in rows.columns:
+        own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+        rows = rows.withColumn("block", own).withColumn("first_blocks", F.col("blocks"))
+    met = F.when(F.col("block") < F.col("first_blocks"), F.col("blocks")).otherwise(F.col("first_blocks"))
     return (
-        rows.withColumn("block", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        rows.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
         .groupBy("cluster", "low", "high")

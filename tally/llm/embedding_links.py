@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.clusters import Columns, clusters, compare, connected, small
+from tally.llm.clusters import Columns, clusters, compare, connected, nominated_links, small
 from tally.runtime import checkpoint_root
 
 # Vectors the rotation is learned on, chosen by hash.
@@ -156,7 +156,7 @@ def embedding_links(
         unit = _unit_vectors(group.column("vector"))
         return unit @ unit.T >= cosine
 
-    found = clusters(comparable.mapInArrow(entries, "key long, id long, sketch binary"), may_link)
+    found = clusters(nominated_links(comparable.mapInArrow(entries, "key long, id long, sketch binary"), may_link))
     met = compare(comparable.join(small(found), "id").select("id", "cluster", "blocks", "weight", "vector"), links_of)
     links = met.where("id != first").select(F.col("first").alias("src"), F.col("id").alias("dst"))
     components = connected(links).select("id", "component")

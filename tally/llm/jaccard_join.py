@@ -14,8 +14,10 @@ Index entries that meet only nominate texts. The steps, none of which lists all
    dropped, and a spanning forest of the rest is kept.
 3. The components of these forests are clusters: texts of different clusters cannot be linked. Large
    clusters go through steps 2 and 3 again with longer sketches.
-4. Each cluster's sets meet once and are compared exactly; a large cluster is cut into blocks, and
-   every pair of blocks is a group of its own.
+4. Each text's most nominated partner is compared with it exactly. In a group of near copies this joins
+   nearly all of them.
+5. What is still apart within a cluster meets the rest of it and is compared exactly; a large cluster is
+   cut into blocks, and every pair of blocks with something apart is a group of its own.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.clusters import Columns, clusters, compare, connected, small
+from tally.llm.clusters import Columns, clusters, compare, connected, nominated_links, small, still_apart
 from tally.runtime import checkpoint_root
 
 # Upper set sizes of neighbouring bands grow by this factor.
@@ -39,14 +41,10 @@ BAND_GROWTH = 1.5
 NOMINATION_COST, COMMON_SHARE = 20.0, 0.5
 # 64-bit words of the parity sketches that every index entry carries, at first and in crowded clusters.
 SKETCH_WORDS, LONG_SKETCH_WORDS = 2, 8
-# Sets that leave a task together, so that a worker holds few of them.
-SETS_AT_ONCE = 200
 # Chance of a miss, like that of two n-grams sharing a hash, that is taken for never.
 NEGLIGIBLE = 1e-12
 
 _U64 = np.uint64
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -58,32 +56,27 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _letters() -> tuple[np.ndarray, np.ndarray]:
-    """A random number per byte, equal for A-Z and a-z, and which bytes are white space."""
+    """A number per byte, equal for A-Z and a-z, and which bytes are white space."""
     codes = np.arange(256)
     codes[65:91] += 32
-    space = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    return _mix(codes.astype(_U64) + _U64(1)), space
-
-
-@lru_cache(maxsize=2)
-def _powers(base: int, log_length: int) -> np.ndarray:
-    powers = np.full(1 << log_length, base, _U64)
-    powers[0] = 1
-    return np.cumprod(powers, dtype=_U64)
+    return codes, (codes == 32) | ((codes >= 9) & (codes <= 13))
 
 
 def shingles(text: str, width: int) -> np.ndarray:
-    """Sorted distinct hashes of the word n-grams; a shorter text is one n-gram, one without words none."""
+    """Sorted distinct hashes of the word n-grams; a shorter text is one n-gram, one without words none.
+
+    A word's hash adds up a random number for each of its bytes and their places in it.
+    """
     data = np.frombuffer(text.encode(), np.uint8)
-    numbers, is_space = _letters()
+    codes, is_space = _letters()
     edges = np.flatnonzero(np.diff(is_space[data], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, _U64)
-    log_length = max(16, len(data).bit_length())
+    places = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(data)]])))
     sums = np.zeros(len(data) + 1, _U64)
-    np.cumsum(numbers[data] * _powers(_BASE, log_length)[: len(data)], out=sums[1:])
-    words = _mix((sums[ends] - sums[starts]) * _powers(_INVERSE, log_length)[starts] + (ends - starts).astype(_U64))
+    np.cumsum(_mix(((places << 8) + codes[data] + 1).astype(_U64)), out=sums[1:])
+    words = _mix(sums[ends] - sums[starts])
     width = min(width, len(words))
     count = len(words) - width + 1
     grams = np.full(count, width, _U64)
@@ -205,11 +198,32 @@ def _may_link(percent: int, words: int):
     return judge
 
 
-def _links(percent: int):
-    """Exact links among some sets, from the sizes of their intersections."""
+def _confirmed(texts: DataFrame, partners: DataFrame, width: int, percent: int) -> DataFrame:
+    """``src, dst``: the ``id, partner`` pairs whose texts are linked."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partner, other = None, np.empty(0, _U64)  # a text with many partners comes with them in a row
+        for batch in batches:
+            linked = []
+            for at, new in enumerate(batch.column("partner").to_pylist()):
+                if new != partner:
+                    partner, other = new, shingles(batch.column("other")[at].as_py(), width)
+                own = shingles(batch.column("text")[at].as_py(), width)
+                common = len(np.intersect1d(own, other, assume_unique=True))
+                linked.append((100 + percent) * common >= percent * (len(own) + len(other)))
+            pairs = [batch.column(name).filter(pa.array(linked, pa.bool_())) for name in ("partner", "id")]
+            yield pa.RecordBatch.from_arrays(pairs, ["src", "dst"])
+
+    others = texts.join(small(partners.select(F.col("partner").alias("id")).distinct()), "id", "left_semi")
+    pairs = texts.join(small(partners), "id").join(others.select(F.col("id").alias("partner"), F.col("text").alias("other")), "partner")
+    return pairs.select("id", "partner", "text", "other").mapInArrow(judge, "src long, dst long").checkpoint()
+
+
+def _links(width: int, percent: int):
+    """Exact links among some texts, from the sizes of the intersections of their sets."""
 
     def links_of(group: pa.Table) -> np.ndarray:
-        sets = [np.frombuffer(value.as_py(), _U64) for value in group.column("elements")]
+        sets = [shingles(value.as_py(), width) for value in group.column("text")]
         sizes = np.array([len(elements) for elements in sets])
         _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         row = np.repeat(np.arange(len(sets)), sizes)
@@ -218,9 +232,9 @@ def _links(percent: int):
         order = np.argsort(column, kind="stable")
         row, column = row[shared][order], column[order]
         common = np.zeros((len(sets), len(sets)), np.float32)
-        width = 1 + 4_000_000 // len(sets)
-        for start in range(0, int((count > 1).sum()), width):
-            low, high = np.searchsorted(column, [start, start + width])
+        at_once = 1 + 4_000_000 // len(sets)
+        for start in range(0, int((count > 1).sum()), at_once):
+            low, high = np.searchsorted(column, [start, start + at_once])
             part = np.zeros((len(sets), int(column[high - 1]) + 1 - start), np.float32)
             part[row[low:high], column[low:high] - start] = 1
             common += part @ part.T
@@ -275,7 +289,9 @@ def jaccard_components(
                         )
 
         columns = ", ".join(f"{name} long" for name in ("key", "id", "size", *sketch))
-        return clusters(some.mapInArrow(entries, columns), _may_link(percent, words)).checkpoint()
+        links = nominated_links(some.mapInArrow(entries, columns), _may_link(percent, words))
+        partners = links.groupBy(F.col("dst").alias("id")).agg(F.max_by("src", F.struct("n_keys", -F.col("src"))).alias("partner"))
+        return clusters(links).join(partners, "id", "left").checkpoint()
 
     representatives = texts.dropna().join(copies, "id", "left_anti")
     rough = nominated(representatives, SKETCH_WORDS)
@@ -284,20 +300,12 @@ def jaccard_components(
     fine = nominated(representatives.join(crowded, "id", "left_semi"), LONG_SKETCH_WORDS)
     together = small(rough.where("blocks = 1").union(fine))
 
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, SETS_AT_ONCE):
-                part = batch.slice(start, SETS_AT_ONCE)
-                sets = pa.array([shingles(text.as_py(), width).tobytes() for text in part.column("text")], pa.binary())
-                columns = [*(part.column(name) for name in ("id", "cluster", "blocks", "weight")), sets]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "cluster", "blocks", "weight", "elements"])
-
-    sets = (
-        representatives.join(together, "id")
-        .select("id", "cluster", "blocks", F.lit(1).cast("long").alias("weight"), "text")
-        .mapInArrow(elements, "id long, cluster long, blocks int, weight long, elements binary")
+    confirmed = _confirmed(representatives, together.where("partner IS NOT NULL").select("id", "partner"), width, percent)
+    apart = small(still_apart(together.select("id", "cluster"), confirmed))
+    met = compare(
+        representatives.join(apart, "id").withColumn("weight", F.lit(1).cast("long")), _links(width, percent)
     )
-    links = compare(sets, _links(percent)).where("id != first").select(F.col("first").alias("src"), F.col("id").alias("dst"))
+    links = confirmed.union(met.where("id != first").select("first", "id")).checkpoint()
     components = small(connected(links).select(F.col("id").alias("first"), "component"))
     return (
         summary.join(copies.groupBy("id").agg(F.min("first").alias("first")), "id", "left")
