@@ -1,7 +1,7 @@
 """Iterative graph algorithms over DataFrames of nodes and edges.
 
-Each round is a join and a grouped aggregate; rounds end with a reliable ``checkpoint()`` into the
-session's shared checkpoint folder, which cuts the lineage (a lost executor recomputes at most one
+Each round is a join and a grouped aggregate; rounds end with a reliable ``checkpoint()`` or a table in
+the session's shared checkpoint folder, which cuts the lineage (a lost executor recomputes at most one
 round) and keeps plans small. Only scalars (node count, convergence measures) reach the driver.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.runtime import checkpoint_root
+from tally.runtime import checkpoint_root, written
 
 
 def pagerank(
@@ -101,32 +101,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (Connected Components in
     MapReduce and Beyond, 2014), which turn every component into a star around its smallest node
     in O(log^2 n) rounds, until nothing changes. Each step joins the edges to one row per node, its
-    smallest neighbour. These rows are checkpointed first: both sides of the join then come straight
-    from a shuffle, and adaptive execution can split the edges of a hub over several tasks. Nodes
+    smallest neighbour. These rows are written first: Spark then broadcasts them if they are few, and
+    otherwise adaptive execution can split the edges of a hub over several tasks. Nodes
     without edges are their own component.
     """
     checkpoint_root(nodes.sparkSession)
-    pairs = _undirected(edges).checkpoint()
+    pairs = written(_undirected(edges))
     previous = _fingerprint(pairs)
     while previous[0]:
         # Large star: every neighbour larger than u links to the smallest node around u.
         both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
         )
-        low = both.groupBy("u").agg(F.min("v").alias("_m")).checkpoint()
+        low = written(both.groupBy("u").agg(F.min("v").alias("_m")))
         large = (
             both.where(F.col("v") > F.col("u"))
             .join(low, "u")
             .select(F.col("v").alias("src"), F.least("u", "_m").alias("dst"))
         )
-        pairs = _undirected(large).checkpoint()
+        pairs = written(_undirected(large))
         # Small star: u and every smaller neighbour link to the smallest of them.
         down = pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
-        low = down.groupBy("u").agg(F.min("v").alias("_m")).checkpoint()
+        low = written(down.groupBy("u").agg(F.min("v").alias("_m")))
         small = down.join(low, "u").select(F.col("v").alias("src"), F.col("_m").alias("dst")).unionByName(
             low.select(F.col("u").alias("src"), F.col("_m").alias("dst"))
         )
-        pairs = _undirected(small).checkpoint()
+        pairs = written(_undirected(small))
         current = _fingerprint(pairs)
         if current == previous:
             break
@@ -138,5 +138,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .join(leaf_of, "id", "left")
         .select("id", F.coalesce("component", "id").alias("component"))
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
+    sizes = written(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")))
     return labelled.join(sizes, "component").select("id", "component", "component_size")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +36,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def state_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the checkpoint root for one run of a job named ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The same rows, read back from a new Parquet table in the shared folder.
+
+    Like ``checkpoint()`` this cuts the lineage. Spark also learns the true size of the rows, where after a
+    checkpoint it goes on with its estimate, which multiplies with every join: a loop of joins would soon
+    spend its time, and the driver's memory, on numbers of millions of digits.
+    """
+    spark = df.sparkSession
+    path = state_folder(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
