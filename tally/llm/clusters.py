@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.operators.graph import connected_components
+from tally.runtime import written
 
 # Entries of one key whose pairs are looked at; more are taken to belong together.
 ENTRIES_IN_PAIRS = 4096
@@ -29,8 +30,8 @@ Columns = dict[str, np.ndarray]
 
 
 def small(df: DataFrame) -> DataFrame:
-    """A checkpointed table, marked for broadcast if it holds only numbers and is small enough."""
-    df = df.checkpoint()
+    """A table written to the shared folder, marked for broadcast if it holds only numbers and is small enough."""
+    df = written(df)
     if any(kind not in ("bigint", "int", "boolean", "double") for _, kind in df.dtypes):
         return df
     return F.broadcast(df) if df.count() * 8 * (2 + len(df.columns)) <= BROADCAST_BYTES else df
@@ -146,9 +147,11 @@ def still_apart(members: DataFrame, confirmed: DataFrame) -> DataFrame:
     each cluster, the largest group that they join comes last in the blocks, and its rows need not meet each
     other: only the rows of the ``first_blocks`` meet all. A cluster that is one group is left out.
     """
-    joined = members.join(connected(confirmed).select("id", "component"), "id", "left").select(
-        "id", "cluster", F.coalesce("component", "id").alias("component")
-    ).checkpoint()
+    joined = written(
+        members.join(connected(confirmed).select("id", "component"), "id", "left").select(
+            "id", "cluster", F.coalesce("component", "id").alias("component")
+        )
+    )
     sizes = joined.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("cluster").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.rank import with_position
-from tally.runtime import checkpoint_root
+from tally.runtime import checkpoint_root, written
 
 # Turns of one conversation that a window holds; the hashes of longer ones are carried over between windows.
 TURNS_PER_BLOCK = 4096
@@ -144,7 +144,7 @@ def subtree_totals(tree: DataFrame, values: Sequence[str]) -> DataFrame:
     kids = tree.where("parent IS NOT NULL").groupBy(F.col("parent").alias("node"))
     kids = kids.agg(F.count(F.lit(1)).alias("n_kids"), F.max("node").alias("kid"))
     alive = tree.join(kids, "node", "left").select("node", "parent", *values, F.coalesce("n_kids", F.lit(0)).alias("n_kids"), "kid")
-    alive = alive.checkpoint()
+    alive = written(alive)
     rounds: list[tuple[DataFrame, DataFrame]] = []
     while not alive.isEmpty():
         chains = _compressed(alive, values)
@@ -154,7 +154,7 @@ def subtree_totals(tree: DataFrame, values: Sequence[str]) -> DataFrame:
         passed = [F.coalesce(F.col("top")[f"above_{value}"], F.lit(0)).alias(f"above_{value}") for value in values]
         parent = F.when(F.col("top").isNotNull(), F.col("top.parent")).otherwise(F.col("parent"))
         rest = alive.where("n_kids != 1").join(tops, "node", "left").select("node", parent.alias("parent"), "n_kids", *values, *passed)
-        rest = rest.checkpoint()
+        rest = written(rest)
         leaf = F.col("n_kids") == 0
         rounds.append((chains, rest.where(leaf).select("node", *values)))
         gains = [F.sum(F.col(f"above_{value}") + F.when(leaf, F.col(value)).otherwise(0)).alias(f"above_{value}") for value in values]
@@ -163,13 +163,13 @@ def subtree_totals(tree: DataFrame, values: Sequence[str]) -> DataFrame:
         )
         sums = [(F.col(value) + F.col(f"above_{value}")).alias(value) for value in values]
         inner = rest.where(~leaf).select("node", "parent", *values)
-        alive = inner.join(raked, "node").select("node", "parent", *sums, "n_kids", "kid").checkpoint()
+        alive = written(inner.join(raked, "node").select("node", "parent", *sums, "n_kids", "kid"))
     totals = tree.select("node", *values).where("false")
     for chains, leaves in reversed(rounds):
         totals = totals.union(leaves)
         below = totals.select(F.col("node").alias("below"), *(F.col(value).alias(f"below_{value}") for value in values))
         sums = [(F.col(value) + F.col(f"below_{value}")).alias(value) for value in values]
-        totals = totals.union(chains.join(below, "below").select("node", *sums)).checkpoint()
+        totals = written(totals.union(chains.join(below, "below").select("node", *sums)))
     return totals
 
 
@@ -180,11 +180,12 @@ def _compressed(alive: DataFrame, values: Sequence[str]) -> DataFrame:
     sums = ["length", *values]
     while True:
         ahead = chains.select(F.col("node").alias("below"), F.col("below").alias("beyond"), *(F.col(name).alias(f"next_{name}") for name in sums))
-        chains = chains.join(ahead, "below", "left").select(
+        further = chains.join(ahead, "below", "left").select(
             "node", "parent", F.coalesce("beyond", "below").alias("below"),
             *((F.col(name) + F.coalesce(f"next_{name}", F.lit(0))).alias(name) for name in sums),
             F.col("beyond").isNotNull().alias("moved"),
-        ).checkpoint()
+        )
+        chains = written(further)
         if chains.where("moved").isEmpty():
             return chains.drop("moved")
 
@@ -217,11 +218,11 @@ def prefix_trie(turns: DataFrame) -> DataFrame:
         (F.col("place") + 1).alias("place"), F.col("n1").alias("p1"), F.col("n2").alias("p2"),
         F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"),
     )
-    nodes = nodes.join(parents, ["place", "p1", "p2"], "left").select(
+    nodes = written(nodes.join(parents, ["place", "p1", "p2"], "left").select(
         "node", "parent", "conv_id", F.col("place").alias("depth"), "parent_conv_id", "n_convs",
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
         ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved"),
-    ).checkpoint()
+    ))
     children = nodes.where("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("n_children"))
     nodes = nodes.join(children, "node", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0)))
     own = nodes.select("node", "parent", F.when(F.col("n_children") == 0, 1).otherwise(0).cast("long").alias("n_leaves"), F.col("saved").alias("saved_tokens"))
