@@ -3,9 +3,12 @@
     python -m tally genre_count --tables /data/tables --output /data/out/genre_count
     python -m tally top_fantasy_movies --tables /data/tables --output /data/out/top --k 10
     python -m tally trips_by_weekday --tables /data/tables --output /data/out/trips --quarantine /data/out/bad_trips
+    python -m tally trips_by_weekday --input /data/trips-2015.csv --output /data/out/trips --thursday THU
 
 Text outputs follow each job's line format; table outputs are Parquet. ``--master`` defaults to the
-one spark-submit provides. Jobs not listed as text or table outputs are written as Parquet tables.
+one spark-submit provides. With ``--input``, the six basic jobs read raw text files, whose names say what they
+hold (``movies-``, ``ratings-``, ``trips-``, ``videos-``, ``matrix_a``, ``matrix_b``), and write their lines in the
+order of the keys. Jobs not listed as text or table outputs are written as Parquet tables.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tally.plans import feeds, graphs, matrices, models, movies, ratings, trips, videos
+from tally.plans import feeds, forecasts, graphs, matrices, models, movies, ratings, text_reports, trips, videos
 from tally.sinks.text import refuse_input_folders, write_key_values, write_lines, write_table, write_tuples
+from tally.sources.lines import scan_lines
 from tally.sources.tables import read_table
 
 
@@ -37,7 +41,9 @@ def _session(master: str | None, ui: bool = False) -> SparkSession:
 def run(argv: list[str]) -> None:
     parser = argparse.ArgumentParser(prog="tally", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")
-    parser.add_argument("--tables", required=True, help="folder holding <name>.parquet tables")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding <name>.parquet tables")
+    source.add_argument("--input", help="text file, or folder of text files")
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--k", type=int, default=None)
     parser.add_argument("--genre", default=None)
@@ -48,9 +54,11 @@ def run(argv: list[str]) -> None:
     parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
     given = {name: getattr(args, name) for name in ("k", "genre", "thursday") if getattr(args, name) is not None}
-    job = _find_job(args.job)
+    job = text_reports.REPORTS.get(args.job) if args.input else _find_job(args.job)
     if job is None:
-        raise SystemExit(f"unknown job {args.job!r}")
+        raise SystemExit(f"unknown job {args.job!r}" + (" for text files" if args.input else ""))
+    if args.input:
+        given |= {name: getattr(args, name) for name in ("quarantine", "previous") if getattr(args, name)}
     unused = given.keys() - inspect.signature(job).parameters.keys()
     if unused:
         raise SystemExit(f"{args.job} takes no --{min(unused)}")
@@ -58,6 +66,10 @@ def run(argv: list[str]) -> None:
         raise SystemExit("--k must be at least 1")
     spark = _session(args.master, args.ui)
     t, out = args.tables, args.output
+    if args.input:
+        refuse_input_folders(spark, out, [args.input])
+        text_reports.write_report(args.job, scan_lines(spark, args.input), out, **given)
+        return
     for path in (out, args.quarantine):
         if path:
             refuse_input_folders(spark, path, [folder for folder in (t, args.previous) if folder])
@@ -100,7 +112,7 @@ def _find_job(name: str):
     """A job function of the plan modules taking ``(spark, tables_dir)``, by name."""
     from tally.streaming import jobs as streaming
 
-    for module in (movies, ratings, trips, videos, matrices, feeds, graphs, models, streaming):
+    for module in (movies, ratings, trips, videos, matrices, feeds, graphs, forecasts, models, streaming):
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_") and getattr(job, "__module__", "") == module.__name__:
             return job

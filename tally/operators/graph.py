@@ -140,3 +140,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     sizes = written(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")))
     return labelled.join(sizes, "component").select("id", "component", "component_size")
+
+
+def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, n_neighbours, n_triangles`` of every node, ignoring the direction of the edges.
+
+    Every link is directed from the end with fewer neighbours to the one with more (of equals, from the
+    smaller id). A hub then has few links that lead out of it, at most the square root of twice all links, and a
+    triangle is found once: at its first node, as two links out of it whose ends are linked.
+    """
+    checkpoint_root(nodes.sparkSession)
+    pairs = written(_undirected(edges))
+    degrees = written(
+        pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_neighbours"))
+    )
+    rank = F.struct("n_neighbours", "id")
+    links = written(
+        pairs.join(degrees.select(F.col("id").alias("a"), rank.alias("ra")), "a")
+        .join(degrees.select(F.col("id").alias("b"), rank.alias("rb")), "b")
+        .select(F.least("ra", "rb").alias("low"), F.greatest("ra", "rb").alias("high"))
+    )
+    first = links.select("low", F.col("high").alias("second"))
+    wedges = first.join(links.select("low", F.col("high").alias("third")), "low").where("second < third")
+    closing = links.select(F.col("low").alias("second"), F.col("high").alias("third"))
+    corners = wedges.join(closing, ["second", "third"]).select(F.explode(F.array("low.id", "second.id", "third.id")).alias("id"))
+    triangles = corners.groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles"))
+    return (
+        nodes.select("id").join(degrees, "id", "left").join(triangles, "id", "left")
+        .select("id", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_neighbours", "n_triangles")))
+    )

@@ -3,9 +3,11 @@
 A cell listed more than once holds the sum of its values; absent cells are 0. All arithmetic is
 exact in 64 bits and raises on overflow. The product is a join on the shared index followed by a
 grouped sum: work grows with the number of contributing pairs, not with the matrix shape, and the
-sum is partially aggregated in the join's own stage before the final shuffle. A hot shared index
-(a dense column of the left matrix meeting a dense row of the right one) is split by adaptive
-skew-join handling rather than by a forced broadcast, whose size would grow with the data.
+sum is partially aggregated in the join's own stage before the final shuffle.
+
+A dense column of the left matrix that meets a dense row of the right one makes pairs by the product of
+their cells, while Spark judges the skew of a join by bytes. Such an index is therefore split by its pair
+count: both sides are dealt into blocks, and every pair of blocks is a join key of its own.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 from tally.functions.exact import exact_product, exact_sum
 from tally.operators.core import product_by, union_all
 
+# Cells of one shared index per block; two blocks make at most the square of it, 4 million pairs.
+CELLS_PER_BLOCK = 2048
+
 
 def cells(m: DataFrame) -> DataFrame:
     """One row per listed cell with its values summed."""
@@ -28,12 +33,37 @@ def matrix_sum(*matrices: DataFrame) -> DataFrame:
     return stacked.groupBy("i", "j").agg(exact_sum("v", "matrix sum").alias("v"))
 
 
+def _blocks(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``x, left_blocks, right_blocks`` of the shared indexes with more pairs than two blocks make."""
+    one, none = F.lit(1).alias("n_left"), F.lit(0).alias("n_right")
+    sides = a.select(F.col("j").alias("x"), one, none).union(b.select(F.col("i").alias("x"), none, one))
+    counts = sides.groupBy("x").agg(F.sum("n_left").alias("n_left"), F.sum("n_right").alias("n_right"))
+    pairs = F.col("n_left").cast("double") * F.col("n_right")
+    return counts.where(pairs > CELLS_PER_BLOCK**2).select(
+        "x", *(F.ceil(F.col(f"n_{side}") / CELLS_PER_BLOCK).alias(f"{side}_blocks") for side in ("left", "right"))
+    )
+
+
+def _dealt(side: DataFrame, blocks: DataFrame, place: str, own: str, other: str) -> DataFrame:
+    """Each cell in its block, once for every block of the other side; one block where the index is not split."""
+    count = {name: F.coalesce(f"{name}_blocks", F.lit(1)) for name in (own, other)}
+    return (
+        side.join(blocks, "x", "left")
+        .withColumn(f"{own}_block", F.pmod(F.xxhash64(place), count[own]))
+        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), count[other] - 1)))
+        .drop("left_blocks", "right_blocks")
+    )
+
+
 def partial_products(a: DataFrame, b: DataFrame) -> DataFrame:
     """Every pair of a listed cell ``a[i, x]`` with a listed cell ``b[x, j]`` and its product,
     each input row taken as listed (``i, x, j, v``)."""
+    blocks = _blocks(a, b)
     left = a.select(F.col("i"), F.col("j").alias("x"), F.col("v").alias("av"))
     right = b.select(F.col("i").alias("x"), F.col("j"), F.col("v").alias("bv"))
-    pairs = left.join(right, "x")
+    pairs = _dealt(left, blocks, "i", "left", "right").join(
+        _dealt(right, blocks, "j", "right", "left"), ["x", "left_block", "right_block"]
+    )
     return pairs.select("i", "x", "j", exact_product("av", "bv", "cell product").alias("v"))
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators.graph import connected_components, pagerank
-from tally.plans.videos import known_ids, related_edges
+from tally.operators.graph import connected_components, pagerank, triangle_counts
+from tally.plans.videos import RELATED_VIDEO_EDGES_SQL, known_ids, related_edges
 from tally.sources.tables import read_table
 
 
@@ -34,3 +34,31 @@ def related_video_components(spark: SparkSession, tables: str) -> DataFrame:
     return connected_components(nodes, edges).select(
         F.col("id").alias("video_id"), "component", "component_size"
     )
+
+
+def related_video_clustering(spark: SparkSession, tables: str) -> DataFrame:
+    """How tightly each video's neighbourhood is knit: its neighbours over related lists in either
+    direction, the pairs of them that are neighbours too, and the share of such pairs among all."""
+    nodes, edges = _graph(spark, tables)
+    n = F.col("n_neighbours")
+    return triangle_counts(nodes, edges).select(
+        F.col("id").alias("video_id"), "n_neighbours", "n_triangles",
+        (F.col("n_triangles") / F.nullif(n * (n - 1) / 2, F.lit(0.0))).alias("clustering"),
+    )
+
+
+# DuckDB statement of the clustering, by joining all pairs of neighbours.
+RELATED_VIDEO_CLUSTERING_SQL = f"""
+WITH edges AS ({RELATED_VIDEO_EDGES_SQL}),
+links AS (
+  SELECT src AS a, dst AS b FROM edges WHERE dst_known UNION SELECT dst, src FROM edges WHERE dst_known
+), degrees AS (SELECT a AS video_id, count(*) AS n FROM links GROUP BY a),
+triangles AS (
+  SELECT x.a AS video_id, count(*) AS n
+  FROM links x JOIN links y ON x.a = y.a AND x.b < y.b JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY x.a
+)
+SELECT v.video_id, coalesce(d.n, 0) AS n_neighbours, coalesce(t.n, 0) AS n_triangles,
+       CASE WHEN d.n > 1 THEN coalesce(t.n, 0) / (d.n * (d.n - 1) / 2) END AS clustering
+FROM (SELECT DISTINCT video_id FROM videos) v
+LEFT JOIN degrees d USING (video_id) LEFT JOIN triangles t USING (video_id)
+"""

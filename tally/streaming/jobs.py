@@ -7,8 +7,9 @@ replay-safe (a batch rewrites only its own output), so a query stopped at any po
 its checkpoint with no row lost or counted twice. The ``streaming_*`` functions run a query over a
 table folder until everything present has been processed and return the result table.
 
-Aggregation state grows with the number of keys (genres, base-days, user-movie pairs); for large
-key spaces configure the RocksDB state store provider on the session.
+The genre and user-movie tables need no aggregation state: each batch adds a partial result. The state of
+the other aggregations grows with their keys (base-days, open windows); for large key spaces configure the
+RocksDB state store provider on the session.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tally.plans.movies import counting, movie_genre_set
 from tally.plans.trips import parsed_trips
 from tally.runtime import state_folder
 from tally.sources.tables import read_stream_table, read_table
-from tally.streaming.tables import append_changes, read_changes, replace_snapshot
+from tally.streaming.tables import add_part, append_changes, read_changes, read_merged
 
 
 def _trigger(writer, once: bool):
@@ -30,69 +31,63 @@ def _trigger(writer, once: bool):
 
 
 # ------------------------------------------------------------------------- genre ratings
-def genre_rating_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Streaming aggregate: counting ratings and their sum per genre of a fixed catalog. Each
-    rating joins the catalog's distinct genre entries (a stream-static join) and adds to every
-    genre of its movie; ratings of unknown movies find no genre."""
-    members = movie_genre_set(movies)
-    return (
-        counting(ratings)
-        .select("movie_id", "rating")
-        .join(members, "movie_id")
-        .groupBy("genre")
-        .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"))
+def genre_rating_sums(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``genre, n_ratings, rating_sum`` over the counting ratings of one batch. They are added up per
+    movie before they meet the catalog; each movie then adds to all of its genres."""
+    per_movie = counting(ratings).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum")
     )
+    return _added_up(per_movie.join(movie_genre_set(movies), "movie_id"))
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("genre").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
 
 
 def start_genre_ratings(
     ratings: DataFrame, movies: DataFrame, table: str, checkpoint: str, once: bool = False
 ) -> StreamingQuery:
-    """Keep ``table`` holding the running count and mean rating per genre; each batch replaces it
-    with the full current result."""
-    totals = genre_rating_totals(ratings, movies).select(
-        "genre", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).cast("double").alias("avg_rating")
-    )
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, _: replace_snapshot(batch, table))
-        .option("checkpointLocation", checkpoint)
-    )
+    """Keep ``table`` holding the sums per genre, each batch adding its own; read the running counts and
+    means with :func:`read_genre_ratings`."""
+    writer = ratings.writeStream.foreachBatch(
+        lambda batch, batch_id: add_part(genre_rating_sums(batch, movies), batch_id, table, _added_up)
+    ).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
 
 
+def read_genre_ratings(spark: SparkSession, table: str) -> DataFrame:
+    mean = (F.col("rating_sum") / F.col("n_ratings")).cast("double").alias("avg_rating")
+    return read_merged(spark, table, _added_up).select("genre", "n_ratings", mean)
+
+
 def streaming_genre_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Running count and mean rating per genre after the whole rating table has streamed in."""
     root = state_folder(spark, "genre-ratings")
     ratings = read_stream_table(spark, tables, "ratings")
     query = start_genre_ratings(ratings, read_table(spark, tables, "movies"), f"{root}/table", f"{root}/checkpoint", once=True)
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/table")
+    return read_genre_ratings(spark, f"{root}/table")
 
 
 # --------------------------------------------------------------------- rating upserts
-def current_rating_changes(ratings: DataFrame) -> DataFrame:
-    """Streaming aggregate: per (user, movie) the valid rating with the greatest ``rated_at``. A
-    late row never replaces a newer rating, and a resent row changes nothing."""
-    latest = counting(ratings).groupBy("user_id", "movie_id").agg(
-        F.max_by(F.struct("rating", "rated_at"), "rated_at").alias("_r")
-    )
+def _latest_ratings(ratings: DataFrame) -> DataFrame:
+    """Per user and movie, the rating with the greatest ``rated_at``: a late row never replaces a newer
+    rating, and a resent row changes nothing."""
+    latest = ratings.groupBy("user_id", "movie_id").agg(F.max_by(F.struct("rating", "rated_at"), "rated_at").alias("_r"))
     return latest.select("user_id", "movie_id", "_r.rating", "_r.rated_at")
 
 
 def start_ratings_upsert(ratings: DataFrame, table: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Merge each batch's changed (user, movie) ratings into a change-log table keyed by user and
-    movie; read it with :func:`read_current_ratings`."""
-    writer = (
-        current_rating_changes(ratings)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: append_changes(batch, batch_id, table))
-        .option("checkpointLocation", checkpoint)
-    )
+    """Merge each batch's latest valid (user, movie) ratings into a table keyed by user and movie; read it
+    with :func:`read_current_ratings`. The query itself remembers no pair of user and movie."""
+    writer = ratings.writeStream.foreachBatch(
+        lambda batch, batch_id: add_part(_latest_ratings(counting(batch)), batch_id, table, _latest_ratings)
+    ).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
 
 
 def read_current_ratings(spark: SparkSession, table: str) -> DataFrame:
-    return read_changes(spark, table, ["user_id", "movie_id"]).select("user_id", "movie_id", "rating", "rated_at")
+    return read_merged(spark, table, _latest_ratings)
 
 
 def streaming_ratings_upsert(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
-from conftest import duck
+from conftest import assert_same, duck
 
-from tally.operators.graph import connected_components, pagerank
+from tally.operators.graph import connected_components, pagerank, triangle_counts
 from tally.plans import graphs as G
 from tally.plans import videos as V
 
@@ -93,3 +95,23 @@ def test_pagerank_with_dangling_nodes(spark):
     got = {r[0]: r[1] for r in pagerank(nodes, edges, tolerance=1e-9).collect()}
     expected = _power_iteration(["a", "b", "c"], [("a", "b")])
     assert max(abs(got[v] - expected[v]) / expected[v] for v in expected) < 1e-6
+
+
+def test_triangles_equal_trying_all_triples(spark):
+    rng = random.Random(6)
+    edges = {(rng.randrange(25), rng.randrange(25)) for _ in range(90)} | {(30, i) for i in range(25)}  # 30 is a hub
+    near = {frozenset(edge) for edge in edges if edge[0] != edge[1]}
+    nodes = [*range(25), 30, 40]
+    found = triangle_counts(
+        spark.createDataFrame([(i,) for i in nodes], "id long"), spark.createDataFrame([*edges, *edges], "src long, dst long")
+    )
+    expected = {i: [sum(i in edge for edge in near), 0] for i in nodes}
+    for triple in combinations(nodes, 3):
+        if all(frozenset(pair) in near for pair in combinations(triple, 2)):
+            for i in triple:
+                expected[i][1] += 1
+    assert {row["id"]: [row["n_neighbours"], row["n_triangles"]] for row in found.collect()} == expected
+
+
+def test_clustering_matches_its_statement(spark, odd_dir):
+    assert_same(G.related_video_clustering(spark, odd_dir), duck(odd_dir), G.RELATED_VIDEO_CLUSTERING_SQL)

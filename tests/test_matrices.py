@@ -130,3 +130,17 @@ def test_matrix_vector_equals_row_sums_of_the_product(spark, odd_dir):
     c = P.load_matrix(spark, odd_dir, "matrix_c")
     product_rows = MX.matrix_product(a, c).groupBy("i").agg(F.sum("v").alias("v"))
     assert rows(P.matrix_vector_product(spark, odd_dir)) == rows(product_rows)
+
+
+def test_dense_index_is_split_by_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(MX, "CELLS_PER_BLOCK", 10)
+    # Index 0 pairs 60 cells with 45, index 1 one with 200, index 2 one with one.
+    a = spark.createDataFrame([(i, 0, i + 1) for i in range(60)] + [(7, 1, 2), (7, 2, 3)], "i long, j long, v long")
+    b = spark.createDataFrame([(0, j, j - 5) for j in range(45)] + [(1, j, 1) for j in range(200)] + [(2, 3, 4)], "i long, j long, v long")
+    blocks = {row["x"]: (row["left_blocks"], row["right_blocks"]) for row in MX._blocks(a, b).collect()}
+    assert blocks == {0: (6, 5), 1: (1, 20)}
+    pairs = MX.partial_products(a, b).collect()
+    expected = [(i, x, j, v * w) for i, x, v in a.collect() for y, j, w in b.collect() if x == y]
+    assert sorted(tuple(row) for row in pairs) == sorted(expected)
+    dealt = MX._dealt(a.select("i", a["j"].alias("x"), "v"), MX._blocks(a, b), "i", "left", "right").where("x = 0")
+    assert dealt.select("left_block", "right_block").distinct().count() == 30

@@ -14,6 +14,7 @@ from tally.plans import ratings as R
 from tally.plans import trips as T
 from tally.sources.tables import SCHEMAS, read_table
 from tally.streaming import jobs as S
+from tally.streaming import tables as streaming_tables
 
 
 def _land(df, folder, pieces):
@@ -54,7 +55,32 @@ def test_genre_ratings_resume_and_match_batch(spark, odd_dir):
     _land(ratings.where(F.col("movie_id") % 3 != 0), inbox, 3)
     S.start_genre_ratings(stream(), movies, f"{root}/table", f"{root}/ckpt", once=True).awaitTermination()
     expected = M.genre_mean_rating(spark, odd_dir).select("genre", "n_ratings", "avg_rating")
-    assert rows(spark.read.parquet(f"{root}/table")) == rows(expected)
+    assert rows(S.read_genre_ratings(spark, f"{root}/table")) == rows(expected)
+
+
+def test_merged_table_keeps_its_rows_over_versions(spark, odd_dir, monkeypatch):
+    root = tempfile.mkdtemp(prefix="tally-merged-")
+    monkeypatch.setattr(streaming_tables, "BATCHES_PER_VERSION", 2)
+    _land(read_table(spark, odd_dir, "ratings"), f"{root}/inbox", 5)
+    stream = spark.readStream.schema(SCHEMAS["ratings"]).option("maxFilesPerTrigger", 1).parquet(f"{root}/inbox")
+    S.start_ratings_upsert(stream, f"{root}/table", f"{root}/ckpt", once=True).awaitTermination()
+    assert streaming_tables.latest_version(spark, f"{root}/table/merged") == 3
+    expected = rows(R.latest_rating_per_user_movie(spark, odd_dir))
+    assert rows(S.read_current_ratings(spark, f"{root}/table")) == expected
+    # A batch that is replayed after a failure changes nothing.
+    again = spark.read.parquet(f"{root}/table/parts").where("batch_id = 3").drop("batch_id").checkpoint()
+    streaming_tables.add_part(again, 3, f"{root}/table", S._latest_ratings)
+    assert rows(S.read_current_ratings(spark, f"{root}/table")) == expected
+
+
+def test_readers_find_a_whole_version_during_a_write(spark):
+    path = f"{tempfile.mkdtemp(prefix='tally-versions-')}/table"
+    streaming_tables.write_version(spark.range(5), path, 9)
+    os.makedirs(f"{path}/version=10")  # a write that has not finished
+    assert streaming_tables.latest_version(spark, path) == 9
+    assert streaming_tables.read_version(spark, path).count() == 5
+    streaming_tables.write_version(spark.range(7), path, 10)
+    assert streaming_tables.read_version(spark, path).count() == 7
 
 
 def test_daily_trips_and_quarantine(spark, odd_dir):
