@@ -98,7 +98,7 @@ def fit_compression_classifier(
 ) -> CompressionClassifier:
     """Learn from ``labels`` (``id_col``, ``label_col`` 1 for good and 0 for bad; null labels are left out).
 
-    Both classes need labelled texts. Sampled rows are those with the lowest hashes of their ids: half
+    Both classes need labelled texts, unless there is no document at all. Sampled rows are those with the lowest hashes of their ids: half
     of the hash range feeds the dictionaries, the other half the calibration, so no text is judged by
     a dictionary that holds it.
     """
@@ -120,6 +120,8 @@ def fit_compression_classifier(
         )
         return "\n".join(row["piece"] for row in sorted(pieces.collect())).encode()
 
+    if texts.isEmpty():
+        return CompressionClassifier(b" ", b" ", np.zeros(_features(np.ones((1, 3), np.int64)).shape[1]))
     model = CompressionClassifier(dictionary(1), dictionary(0))
     rows = sampled(odd, CALIBRATION_ROWS).select("label", model.sizes("text").alias("sizes")).collect()
     labelled = np.array([row["label"] for row in rows])

@@ -23,7 +23,8 @@ from tally.llm.labelled_pages import PAGES
 # Elements without text of the page, skipped up to their end tag.
 _UNREAD = "script|style|noscript|template|svg|math|iframe|object|textarea|select|title|audio|video|canvas"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])[^>]*/>"
+    rf"|<({_UNREAD})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE,
 )

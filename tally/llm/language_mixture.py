@@ -10,7 +10,6 @@ of tasks and not with the length of their texts; prediction is row-wise with the
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,7 +27,6 @@ ROUNDS = 20
 PENALTY = 1.0
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Everything in ASCII but letters separates words.
 _ASCII_WORDS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -57,7 +55,8 @@ def _mixture(likelihood: np.ndarray) -> tuple[np.ndarray, float]:
 class LanguageModel:
     """``predict`` names the main language of a text and the share of the text that is in it.
 
-    ``counts`` has a row of n-gram counts per language; texts without a letter are ``und``.
+    ``counts`` has a row of n-gram counts per language; texts without a letter are ``und``. Of languages
+    that fit a text equally well, the first in alphabetical order is taken.
     """
 
     def __init__(self, languages: list[str], counts: np.ndarray):
@@ -69,7 +68,7 @@ class LanguageModel:
 
     def languages_of(self, text: str) -> dict[str, float]:
         """The languages a text needs, the main one first, with their shares."""
-        if not self.languages or not _LETTER.search(text):
+        if not self.languages or not any(map(str.isalpha, text)):
             return {UNDETERMINED: 0.0}
         grams = self.log_likelihood[_ngrams(text)]
         # Each byte lies in N n-grams, so their sum counts it N times.

@@ -39,7 +39,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule("word_chars", "n_words", 2.0, 15.0),
     Rule("n_symbols", "n_words", 0.0, 0.1),
-    Rule("n_stop_words", "n_words", 0.05, 1.0),
+    # Only languages in Latin letters have stop words here; texts in other scripts are not judged by them.
+    Rule("n_stop_words", "n_latin_words", 0.05, 1.0),
     Rule("n_dup_lines", "n_lines", 0.0, 0.5),
     Rule("n_repeat_words", "n_words", 0.0, 0.4),
 )
@@ -76,6 +77,7 @@ def with_measures(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the counts that the rules read, all ``bigint``; a null text counts as empty.
 
     ``n_words`` and ``word_chars`` (code points in words); ``n_symbols``; ``n_stop_words``;
+    ``n_latin_words`` (words with a letter from A to Z);
     ``n_lines`` (lines with a word) and ``n_dup_lines`` (those equal to an earlier line);
     ``n_repeat_words`` (words inside three-word windows found twice or more, the first included).
     Columns of the same names are replaced.
@@ -85,6 +87,7 @@ def with_measures(df: DataFrame, text_col: str = "text") -> DataFrame:
         "word_chars": F.length(F.array_join("_words", "")),
         "n_symbols": F.length("_text") - F.length(F.regexp_replace("_text", SYMBOLS, "")),
         "n_stop_words": F.size(F.filter("_words", lambda word: F.lower(word).isin(STOP_WORDS))),
+        "n_latin_words": F.size(F.filter("_words", lambda word: word.rlike("[A-Za-z]"))),
         "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.size(
@@ -116,6 +119,6 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
     """Whether a measured text keeps to every rule and does not fail the base checks."""
     kept = ~base_failed()
     for rule in rules:
-        top, bottom = F.col(rule.top), F.greatest(F.col(rule.bottom), F.lit(1))
+        top, bottom = F.col(rule.top), F.col(rule.bottom)
         kept = kept & (top >= rule.least * bottom) & (top <= rule.most * bottom)
     return kept
