@@ -34,7 +34,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def keep_clean_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that keep to the rules on length, symbols, stop words and repetition."""
-    return with_measures(docs).where(verdict()).select(*docs.columns)
+    # The document travels as one struct, as its columns may bear the names of the measures.
+    return with_measures(docs.select(F.struct("*").alias("doc"), "text")).where(verdict()).select("doc.*")
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
