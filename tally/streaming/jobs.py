@@ -198,7 +198,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     batch.persist()
     try:
         for layout in LAYOUTS:
-            append_changes(parse_lines(batch, layout), batch_id, f"{out}/{layout.relation}")
+            parsed = parse_lines(batch, layout)
+            if "matrix" not in parsed.columns:
+                append_changes(parsed, batch_id, f"{out}/{layout.relation}")
+                continue
+            for name in layout.prefixes:  # each matrix is a table of its own
+                append_changes(parsed.where(F.col("matrix") == name), batch_id, f"{out}/{name}")
         judged = classified_feed(batch).persist()
         append_changes(
             judged.where(F.col("status") == F.lit("malformed")).select("file_name", "line_no", "value", "reason"),
