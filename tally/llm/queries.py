@@ -143,8 +143,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     return documents.select(
-        "doc_id", n_chars.alias("n_tokens"), fit_masked_model(documents).score("text").alias("log_likelihood")
-    ).withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif("n_tokens", F.lit(0)))
+        "doc_id", n_chars.alias("n_chars"), fit_masked_model(documents).score("text").alias("log_likelihood")
+    ).withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif("n_chars", F.lit(0)))
 
 
 def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

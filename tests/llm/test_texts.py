@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tally.llm import queries
+from tally.llm import pseudo_likelihood, queries
 from tally.llm.compression_quality import fit_compression_classifier
 from tally.llm.html_text import Weights, extract_text, main_text
 from tally.llm.language_mixture import fit_languages
@@ -129,7 +129,7 @@ def test_likelihood_prefers_real_order(spark, mid_dir):
 def test_likelihood_prefers_real_order_of_words(spark):
     # Made-up words that all begin and end alike, so that only whole words tell their order.
     words = [f"tt{middle}tt" for middle in ("ab", "ec", "id", "of", "ug")] * 40
-    model = fit_masked_model(spark.createDataFrame([(" ".join(words[k:]),) for k in range(20)], "text string"))
+    model = fit_masked_model(spark.createDataFrame([(" ".join(words[k:]),) for k in range(20)], "text string"), passes=10)
     mixed = random.Random(2).sample(words, len(words))
     assert model.log_likelihood(" ".join(words)) > model.log_likelihood(" ".join(mixed)) + 100
 
@@ -152,6 +152,62 @@ def test_every_position_is_learned_from_and_the_vocabulary_grows(spark):
     assert more.n_positions == 2200
 
 
+def test_likelihood_equals_one_position_at_a_time(spark):
+    texts = ["a b c, a b d. " * 30, "c", "x" * 100 + " b", "水位 up", "a b c " * 20_000]
+    model = fit_masked_model(spark.createDataFrame([(text,) for text in texts], "text string"))
+    network = pseudo_likelihood.Network.of(model.parameters.astype("float64"))
+
+    def plainly(text):
+        pieces = [piece for part in pseudo_likelihood.cut(text) for piece in part]
+        assert "".join(pieces) == text
+        numbers = [0, 0, 0, *(model.numbers.get(piece, 1) for piece in pieces), 0, 0, 0]
+        total = 0.0
+        for at, piece in enumerate(pieces, 3):
+            beside = np.concatenate([network.vectors[numbers[at + k]] for k in (-3, -2, -1, 1, 2, 3)])
+            odds = np.exp(np.tanh(beside @ network.window + network.window_bias[0]) @ network.output + network.output_bias[0])
+            total += np.log(odds[model.class_of[numbers[at]]] / odds.sum()) + model.within[numbers[at]]
+            if numbers[at] == 1:
+                total += model.spelling.log_probability([piece])
+        return total
+
+    expected = [plainly(text) for text in texts]
+    assert np.allclose(model.log_likelihoods([*texts, None, ""]), [*expected, 0, 0], rtol=1e-4)
+
+
+def test_network_learns_along_its_gradients():
+    rng = np.random.default_rng(1)
+    model = pseudo_likelihood.MaskedModel([f"w{k}" for k in range(90)], np.arange(90.0, 0, -1), 5, None)
+    trainer = pseudo_likelihood.Trainer(rng.normal(scale=0.3, size=model.parameters.shape), model.class_of)
+    numbers = np.array([0, 0, 0, *rng.permutation(np.arange(1, 40)), 0, 0, 0], np.int32)
+    slopes = trainer.gradients(numbers)[1]
+    places = [(name, tuple(rng.integers(0, getattr(slopes, name).shape))) for name in slopes._fields[:-1] for _ in range(5)]
+    for name, place in [*places, ("vectors", (7, 3)), ("vectors", (20, 0))]:
+        values = getattr(trainer.network, name)
+        at = (numbers[place[0]], place[1]) if name == "vectors" else place
+        before, losses = values[at], []
+        for step in (1e-5, -1e-5):
+            values[at] = before + step
+            losses.append(trainer.gradients(numbers)[0])
+        values[at] = before
+        assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(getattr(slopes, name)[place], rel=1e-3, abs=1e-5)
+
+
+def test_loss_falls_on_texts_not_yet_seen(spark):
+    # Made-up sentences whose words follow from the words beside them.
+    rng = random.Random(4)
+    rows = [(" ".join(f"{who} {who}s {rng.choice('xyz')}" for who in rng.choices(("cat", "dog", "owl", "elk"), k=200)),) for _ in range(400)]
+    losses = fit_masked_model(spark.createDataFrame(rows, "text string")).losses
+    assert len(losses) == 4
+    assert losses == sorted(losses, reverse=True)
+    assert losses[-1] < 0.8 * losses[0]
+
+
+def test_likelihood_of_an_empty_table(spark):
+    model = fit_masked_model(spark.createDataFrame([(None,), ("",)], "text string"))
+    assert model.log_likelihood("") == 0
+    assert np.isfinite(model.log_likelihood("any text")) and model.log_likelihood("any text") < 0
+
+
 # Made-up pages: unclosed tags, an advert inside the article, and text without any markup.
 PAGES = {
     "<nav><p>Menu</p></nav><article><h1>A &amp; B</h1><p>One  <b>two</b>\n three<p>Four<div class='ad'>Buy</div>"
