@@ -103,34 +103,8 @@ def _unit_vectors(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def embedding_links(
-    vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding"
-) -> DataFrame:
-    """``id_col, n_links, component_id, kept`` per vector.
-
-    ``n_links`` counts the other vectors with a cosine of at least ``cosine``, ``component_id`` is the
-    smallest id reachable by such links, and ``kept`` marks the vector that bears it. Vectors that are
-    null, empty or zero, or hold null or non-finite components, are linked with nothing; so are vectors
-    of another length than most have. Ids should not repeat.
-    """
-    checkpoint_root(vectors.sparkSession)
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    usable = F.coalesce(
-        F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        & F.exists("vector", lambda x: x != 0),
-        F.lit(False),
-    )
-    whole = rows.where(usable & F.col("id").isNotNull())
-    # Equal vectors form a class, for which its smallest id stands.
-    classes = whole.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")).checkpoint()
-    lengths = classes.groupBy(F.size("vector").alias("length")).agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), "length")
-    most = lengths.first()
-    if most is None:
-        alone = F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")
-        return rows.select(F.col("id").alias(id_col), *alone)
-    comparable = classes.where(F.size("vector") == most["length"])
-    sample = comparable.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()
-    quantiser = fit_quantiser(_unit_vectors(sample.column(0)), most["n"], cosine)
+def _nominated(vectors: DataFrame, quantiser: Quantiser, cosine: float) -> DataFrame:
+    """Links that may hold between ``id, vector`` rows of one length."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole_batch in batches:
@@ -152,12 +126,45 @@ def embedding_links(
             return left[:, 0] @ right[0].T >= cosine - SKETCH_ERROR
         return (left * right).sum(axis=-1) >= cosine - SKETCH_ERROR
 
+    return nominated_links(vectors.mapInArrow(entries, "key long, id long, sketch binary"), may_link)
+
+
+def embedding_links(
+    vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding"
+) -> DataFrame:
+    """``id_col, n_links, component_id, kept`` per vector.
+
+    ``n_links`` counts the other vectors with a cosine of at least ``cosine``, ``component_id`` is the
+    smallest id reachable by such links, and ``kept`` marks the vector that bears it. Vectors that are
+    null, empty or zero, or hold null or non-finite components, are linked with nothing. Only vectors of
+    the same length can be linked; each length gets an index of its own. Ids should not repeat:
+    rows that share an id and a vector count as each other's links, and different vectors of one id may be
+    taken for one.
+    """
+    checkpoint_root(vectors.sparkSession)
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    usable = F.coalesce(
+        F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+        & F.exists("vector", lambda x: x != 0),
+        F.lit(False),
+    )
+    whole = rows.where(usable & F.col("id").isNotNull())
+    # Equal vectors form a class, for which its smallest id stands.
+    classes = whole.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")).checkpoint()
+    lengths = classes.groupBy(F.size("vector").alias("length")).agg(F.sum("weight").alias("n"), F.count(F.lit(1)).alias("n_classes"))
+    nominated = classes.select(F.col("id").alias("src"), F.col("id").alias("dst")).where("false")
+    for length, n in sorted(lengths.where("n_classes > 1").select("length", "n").collect()):
+        comparable = classes.where(F.size("vector") == length)
+        sample = comparable.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()
+        quantiser = fit_quantiser(_unit_vectors(sample.column(0)), n, cosine)
+        nominated = nominated.union(_nominated(comparable, quantiser, cosine).select("src", "dst"))
+
     def links_of(group: pa.Table) -> np.ndarray:
         unit = _unit_vectors(group.column("vector"))
         return unit @ unit.T >= cosine
 
-    found = clusters(nominated_links(comparable.mapInArrow(entries, "key long, id long, sketch binary"), may_link))
-    met = compare(comparable.join(small(found), "id").select("id", "cluster", "blocks", "weight", "vector"), links_of)
+    found = clusters(nominated)
+    met = compare(classes.join(small(found), "id").select("id", "cluster", "blocks", "weight", "vector"), links_of)
     links = met.where("id != first").select(F.col("first").alias("src"), F.col("id").alias("dst"))
     components = connected(links).select("id", "component")
     counts = met.groupBy("id").agg(F.sum("n_links").alias("n_links"))

@@ -131,6 +131,17 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(row["kept"] == (row["component_id"] == i) for i, row in found.items())
 
 
+def test_every_length_of_vectors_is_compared(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for length, pairs in ((32, 60), (24, 20), (5, 1), (1, 1)):
+        for vector in rng.normal(size=(pairs, length)):
+            rows += [(len(rows), vector.tolist()), (len(rows) + 1, (2 * vector + 1e-3).tolist())]
+    found = {r["vec_id"]: r for r in embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert len(found) == len(rows)
+    assert all(found[i]["component_id"] == i - i % 2 and found[i]["n_links"] == 1 for i in found)
+
+
 @pytest.mark.parametrize("common", [0.0, 0.7])
 def test_tables_find_links_at_the_threshold_of_a_large_table(common):
     rng = np.random.default_rng(5)
