@@ -1,7 +1,7 @@
 """Sparse integer matrices as coordinate triples ``(i, j, v)``.
 
 A cell listed more than once holds the sum of its values; absent cells are 0. All arithmetic is
-exact in 64 bits and raises on overflow. The product is a join on the shared index followed by a
+exact in 64 bits and raises on overflow; powers, whose values grow fast, have up to 38 digits. The product is a join on the shared index followed by a
 grouped sum: work grows with the number of contributing pairs, not with the matrix shape, and the
 sum is partially aggregated in the join's own stage before the final shuffle.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.exact import exact_product, exact_sum
+from tally.functions.exact import exact_product, exact_sum, wide_product, wide_sum
 from tally.operators.core import product_by, union_all
 
 # Cells of one shared index per block; two blocks make at most the square of it, 4 million pairs.
@@ -55,7 +55,7 @@ def _dealt(side: DataFrame, blocks: DataFrame, place: str, own: str, other: str)
     )
 
 
-def partial_products(a: DataFrame, b: DataFrame) -> DataFrame:
+def partial_products(a: DataFrame, b: DataFrame, product=exact_product) -> DataFrame:
     """Every pair of a listed cell ``a[i, x]`` with a listed cell ``b[x, j]`` and its product,
     each input row taken as listed (``i, x, j, v``)."""
     blocks = _blocks(a, b)
@@ -64,7 +64,7 @@ def partial_products(a: DataFrame, b: DataFrame) -> DataFrame:
     pairs = _dealt(left, blocks, "i", "left", "right").join(
         _dealt(right, blocks, "j", "right", "left"), ["x", "left_block", "right_block"]
     )
-    return pairs.select("i", "x", "j", exact_product("av", "bv", "cell product").alias("v"))
+    return pairs.select("i", "x", "j", product("av", "bv", "cell product").alias("v"))
 
 
 def matrix_product(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def matrix_power(m: DataFrame, k: int) -> DataFrame:
 
     A cell is present when some path of length k links its row to its column through listed
     cells, so zero sums are kept exactly as a chain of single products would keep them. Each
-    intermediate result is checkpointed into the session's shared checkpoint folder, which cuts
+    intermediate result, with values as ``decimal(38,0)``, is checkpointed into the session's shared checkpoint folder, which cuts
     the lineage between products.
     """
     from tally.runtime import checkpoint_root
@@ -107,12 +107,17 @@ def matrix_power(m: DataFrame, k: int) -> DataFrame:
     if not isinstance(k, int) or isinstance(k, bool) or k < 1:
         raise ValueError(f"k must be an integer of at least 1, got {k!r}")
     checkpoint_root(m.sparkSession)
-    base = cells(m).checkpoint()
+
+    def times(a: DataFrame, b: DataFrame) -> DataFrame:
+        pairs = partial_products(a, b, wide_product)
+        return pairs.groupBy("i", "j").agg(wide_sum("v", "matrix power").alias("v")).checkpoint()
+
+    base = m.groupBy("i", "j").agg(wide_sum("v", "matrix cell").alias("v")).checkpoint()
     result = None
     while True:
         if k & 1:
-            result = base if result is None else matrix_product(result, base).checkpoint()
+            result = base if result is None else times(result, base)
         k >>= 1
         if not k:
             return result
-        base = matrix_product(base, base).checkpoint()
+        base = times(base, base)

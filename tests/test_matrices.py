@@ -112,6 +112,12 @@ def test_power_matches_chained_products(spark, k):
     assert rows(MX.matrix_power(m, k)) == rows(chained)
 
 
+def test_power_holds_values_beyond_64_bits(spark):
+    big = 3_000_000_000
+    m = _m(spark, f"0 0 {big}; 0 1 -{big}")
+    assert rows(MX.matrix_power(m, 3)) == [(0, 0, big**3), (0, 1, -(big**3))]
+
+
 def test_power_rejects_k_below_one(spark):
     with pytest.raises(ValueError):
         MX.matrix_power(_m(spark, "0 0 1"), 0)
