@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.operators.rank import with_position
 from tally.runtime import checkpoint_root, written
 
+# Links out of one node that travel in one row.
+TARGETS_PER_ROW = 10_000
+
 
 def pagerank(
     nodes: DataFrame,
@@ -26,56 +30,48 @@ def pagerank(
     The mass of nodes without out-edges is spread evenly over all nodes. Rounds stop when no score
     changes by more than ``tolerance`` relative to itself.
 
-    Edges (with their 1/out-degree weights) and scores are hash-partitioned by node and
-    checkpointed. With adaptive execution off, a checkpoint keeps that partitioning and a round
-    shuffles only the per-target contributions (partially aggregated, so a popular target costs one
-    row per task); with it on (the default) Spark does not carry the partitioning through the
-    checkpoint and the edges are shuffled again each round.
+    Nodes are numbered first, and the links out of a node travel as one list of numbers (several, if there
+    are more than ``TARGETS_PER_ROW``). A round shuffles these lists and the contributions to each target,
+    which are partially added up, so a popular target costs one row per task.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = nodes.count()
+    checkpoint_root(nodes.sparkSession)
+    numbered = written(with_position(nodes.select("id"), ["id"], "node"))
+    n = numbered.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("score")).where(F.lit(False))
-    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = (
-        edges.join(out_degree, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w"))
-        .repartition(parts, "src")
-        .checkpoint()
-    )
-    has_out = out_degree.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
-    ranks = (
-        nodes.select("id")
-        .join(has_out, "id", "left")
-        .select("id", F.coalesce("_has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("score"))
-        .repartition(parts, "id")
-        .checkpoint()
+    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    sources = written(numbered.join(out_degree, F.col("id") == F.col("src"), "left").select("id", "node", "degree"))
+    part = F.pmod(F.xxhash64("target"), F.ceil(F.col("degree") / TARGETS_PER_ROW))
+    links = written(
+        edges.join(numbered.select(F.col("id").alias("dst"), F.col("node").alias("target")), "dst")
+        .join(sources.withColumnRenamed("id", "src"), "src")
+        .groupBy("node", "degree", part.alias("part"))
+        .agg(F.collect_list("target").alias("targets"))
+        .drop("part")
     )
+    ranks = sources.select("node", F.col("degree").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("score"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
-        contrib = (
-            weighted.join(ranks.select(F.col("id").alias("src"), "score"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("score") * F.col("w")).alias("_in"))
+        contributions = (
+            links.join(ranks.select("node", "score"), "node")
+            .select(F.explode("targets").alias("node"), (F.col("score") / F.col("degree")).alias("share"))
+            .groupBy("node")
+            .agg(F.sum("share").alias("received"))
         )
-        new_score = F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))
-        ranks_next = (
-            ranks.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-            .select("id", "has_out", new_score.alias("score"), F.col("score").alias("_prev"))
-            .checkpoint()
+        new_score = F.lit(base) + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + F.lit(dangling / n))
+        ranks = written(
+            ranks.join(contributions, "node", "left")
+            .select("node", "has_out", new_score.alias("score"), F.col("score").alias("previous"))
         )
-        stats = ranks_next.agg(
-            F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score")).alias("change"),
+        stats = ranks.agg(
+            F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score")).alias("change"),
             F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
         ).first()
-        ranks = ranks_next.select("id", "has_out", "score")
         dangling = stats["dangling"] or 0.0
         if stats["change"] is None or stats["change"] <= tolerance:
             break
-    return ranks.select("id", "score")
+    return numbered.join(ranks, "node").select("id", "score")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from conftest import assert_same, duck
 
+from tally.operators import graph
 from tally.operators.graph import connected_components, pagerank, triangle_counts
 from tally.plans import graphs as G
 from tally.plans import videos as V
@@ -115,3 +116,14 @@ def test_triangles_equal_trying_all_triples(spark):
 
 def test_clustering_matches_its_statement(spark, odd_dir):
     assert_same(G.related_video_clustering(spark, odd_dir), duck(odd_dir), G.RELATED_VIDEO_CLUSTERING_SQL)
+
+
+def test_pagerank_splits_long_lists_of_links(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TARGETS_PER_ROW", 4)
+    nodes = spark.createDataFrame([(f"n{i}",) for i in range(20)], "id string")
+    edges = spark.createDataFrame([("n0", f"n{i}") for i in range(1, 20)] + [("n1", "n0")], "src string, dst string")
+    scores = {row["id"]: row["score"] for row in graph.pagerank(nodes, edges).collect()}
+    assert abs(sum(scores.values()) - 1) < 1e-6
+    # Nodes 2 to 19 have no links and only that from n0, so they score alike; n1 does too.
+    assert max(abs(scores[f"n{i}"] - scores["n1"]) for i in range(2, 20)) < 1e-12
+    assert scores["n0"] > scores["n1"]
