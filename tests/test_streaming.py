@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tally.plans import movies as M
 from tally.plans import ratings as R
 from tally.plans import trips as T
-from tally.sources.tables import SCHEMAS, read_table
+from tally.sources.tables import SCHEMAS, read_stream_table, read_table
 from tally.streaming import jobs as S
 from tally.streaming import tables as streaming_tables
 
@@ -175,3 +175,17 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir):
     read_table(spark, small_dir, "ratings").repartition(3).write.parquet(os.path.join(tables, "ratings.parquet"))
     got = S.streaming_ratings_upsert(spark, tables)
     assert rows(got) == rows(R.latest_rating_per_user_movie(spark, small_dir))
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    trips = [(f"B{n}", "1/1/2015", 1, n) for n in range(12)]
+    spark.createDataFrame(trips, SCHEMAS["trips"]).repartition(6).write.parquet(f"{tmp_path}/trips.parquet")
+
+    def batches(**options) -> int:
+        stream = read_stream_table(spark, str(tmp_path), "trips", **options)
+        query = stream.writeStream.format("noop").option("checkpointLocation", tempfile.mkdtemp()).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return sum(progress.numInputRows > 0 for progress in query.recentProgress)
+
+    assert batches() == 1
+    assert batches(files_per_batch=1) == 6
