@@ -40,7 +40,7 @@ BAND_GROWTH = 1.5
 # related texts are taken to have in common, for choosing the allowances.
 NOMINATION_COST, COMMON_SHARE = 20.0, 0.5
 # 64-bit words of the parity sketches that every index entry carries, at first and in crowded clusters.
-SKETCH_WORDS, LONG_SKETCH_WORDS = 2, 8
+SKETCH_WORDS, LONG_SKETCH_WORDS = 4, 8
 # Chance of a miss, like that of two n-grams sharing a hash, that is taken for never.
 NEGLIGIBLE = 1e-12
 
@@ -158,42 +158,64 @@ def _needs_empty_segments(percent: int, band: int) -> bool:
     return (1 - math.exp(-different) * (1 - math.exp(-common))) ** segments > NEGLIGIBLE
 
 
-def index_keys(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Keys under which a set is indexed: two linked sets have at least one in common.
+def band_keys(elements: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Bands of a set and the keys under which each indexes it: two linked sets have at least one in common.
 
     Many small sets have nothing in some segment. Such entries say little, so each is combined with all
     entries of a second, independent partition, of which linked sets share one as well.
     """
-    keys = []
     for band in _bands(percent, len(elements)):
         own, empty = _segment_keys(elements, percent, band, 0)
-        keys.append(own)
         if len(empty) and _needs_empty_segments(percent, band):
             second = np.concatenate(_segment_keys(elements, percent, band, 1))
-            keys.append(_mix(empty[:, None] * _U64(3) + second).ravel())
-    return np.unique(np.concatenate(keys))
+            own = np.append(own, _mix(empty[:, None] * _U64(3) + second).ravel())
+        yield band, np.unique(own)
+
+
+def index_keys(elements: np.ndarray, percent: int) -> np.ndarray:
+    """The keys of all bands of a set."""
+    return np.unique(np.concatenate([keys for _, keys in band_keys(elements, percent)]))
 
 
-def _sketched_size(percent: int, words: int) -> int:
-    """Size up to which two unrelated sets nearly always differ in more parity bits than linked ones may."""
-    return 24 * words * (100 + percent) // (2 * (100 - percent)) if percent < 100 else 1 << 62
+def _most_sampled(mean: np.ndarray) -> np.ndarray:
+    """What a sum of independent draws with this mean exceeds with a chance below ``NEGLIGIBLE`` (Bernstein)."""
+    exponent = -math.log(NEGLIGIBLE)
+    return mean + exponent / 3 + np.sqrt(exponent**2 / 9 + 2 * exponent * mean)
 
 
-def _parity(elements: np.ndarray, words: int) -> list[int]:
-    """64 bits per word, each the parity of the elements that fall on it: two sets differ in no fewer elements than bits."""
+@lru_cache(maxsize=None)
+def _sampled_share(percent: int, band: int, words: int) -> float:
+    """Share of the elements that go into the sketches of a band.
+
+    Unrelated sets differ in nearly half of all bits, linked ones must stay below that. Sets so large that
+    linked ones may differ in more elements are sketched by a sample of their elements.
+    """
+    most, different = 24 * words, _most_different(percent, band)
+    if different <= most:
+        return 1.0
+    exponent = -math.log(NEGLIGIBLE)
+    root = math.sqrt(most + exponent / 6) - math.sqrt(exponent / 2)  # _most_sampled(root**2) is about most
+    return root**2 / different
+
+
+def _parity(elements: np.ndarray, words: int, share: float = 1.0) -> list[int]:
+    """64 bits per word, each the parity of the elements that fall on it: two sets differ in no fewer elements
+    than bits. A share below 1 takes only the lowest of the sorted elements, as far as that share of their range."""
+    if share < 1:
+        elements = elements[: np.searchsorted(elements, _U64(int(share * (1 << 64))))]
     places = (elements >> _U64(13)).astype(np.int64) & (64 * words - 1)
     bits = np.bincount(places, minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
 def _may_link(percent: int, words: int):
-    """Whether sizes and parity sketches leave a link between two sets possible."""
+    """Whether sizes and parity sketches leave a link between two sets of one band possible."""
 
     def judge(a: Columns, b: Columns) -> np.ndarray:
         bits = sum(np.bitwise_count((a[f"parity_{k}"] ^ b[f"parity_{k}"]).view(_U64)).astype(np.int32) for k in range(words))
-        sketched = np.maximum(a["size"], b["size"]) <= _sketched_size(percent, words)
-        differ = np.maximum(bits * sketched, np.abs(a["size"] - b["size"]))
-        return differ * (100 + percent) <= (100 - percent) * (a["size"] + b["size"])
+        different = (100 - percent) * (a["size"] + b["size"]) / (100 + percent)
+        most = np.where(a["share"] < 1, _most_sampled(a["share"] * different), different + 1e-6)
+        return (np.abs(a["size"] - b["size"]) <= different + 1e-6) & (bits <= most)
 
     return judge
 
@@ -279,16 +301,15 @@ def jaccard_components(
             for batch in batches:
                 for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                     elements = shingles(text.as_py(), width)
-                    if len(elements):
-                        keys = index_keys(elements, percent).view(np.int64)
-                        useful = len(elements) <= _sketched_size(percent, words)
-                        constants = (doc, len(elements), *(_parity(elements, words) if useful else [0] * words))
+                    for band, keys in band_keys(elements, percent) if len(elements) else ():
+                        share = _sampled_share(percent, band, words)
+                        constants = (doc, len(elements), share, *_parity(elements, words, share))
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys), *(pa.array(np.full(len(keys), value, np.int64)) for value in constants)],
-                            ["key", "id", "size", *sketch],
+                            [pa.array(keys.view(np.int64)), *(pa.array(np.full(len(keys), value)) for value in constants)],
+                            ["key", "id", "size", "share", *sketch],
                         )
 
-        columns = ", ".join(f"{name} long" for name in ("key", "id", "size", *sketch))
+        columns = ", ".join(["key long, id long, size long, share double", *(f"{name} long" for name in sketch)])
         links = nominated_links(some.mapInArrow(entries, columns), _may_link(percent, words))
         partners = links.groupBy(F.col("dst").alias("id")).agg(F.max_by("src", F.struct("n_keys", -F.col("src"))).alias("partner"))
         return clusters(links).join(partners, "id", "left").checkpoint()

@@ -107,6 +107,42 @@ def test_linked_sets_share_an_index_key():
                 assert len(np.intersect1d(index_keys(a, percent), index_keys(b, percent)))
 
 
+def test_long_texts_with_a_passage_in_common_are_told_apart(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    passage = " ".join(f"p{i}" for i in range(600))  # made up, as are all words here
+    texts = [f"{passage} " + " ".join(f"w{word}" for word in rng.integers(0, 10**9, 2400)) for _ in range(12)]
+    near = texts[0].split()
+    near[50::60] = ["x"] * len(near[50::60])  # 50 changed words keep over four fifths of the shingles
+    compared = []
+
+    def spy(rows, links_of):
+        compared.append(rows.count())
+        return clusters.compare(rows, links_of)
+
+    monkeypatch.setattr(jaccard_join, "compare", spy)
+    table = spark.createDataFrame(list(enumerate([*texts, " ".join(near)])), "doc_id long, text string")
+    found = {row["doc_id"]: row["component_id"] for row in jaccard_components(table).collect()}
+    assert found == {**{i: i for i in range(12)}, 12: 0}
+    assert compared == [0]
+
+
+@pytest.mark.parametrize("words", [4, 8])
+def test_sketches_let_linked_sets_of_every_size_pass(words):
+    rng = np.random.default_rng(6)
+    for size in (20, 300, 900, 3000, 20000):
+        for _ in range(50):
+            changed = size // 10  # of this many elements each set has its own: 9 / 11 of the union are common
+            common, a, b = (rng.integers(0, 1 << 63, n).astype(np.uint64) * 2 for n in (size - changed, changed, changed))
+            sides = []
+            band = jaccard_join._bands(80, size)[0]
+            share = jaccard_join._sampled_share(80, band, words)
+            for own in (a, b):
+                parity = jaccard_join._parity(np.sort(np.append(common, own)), words, share)
+                columns = {"size": size, "share": share} | {f"parity_{k}": bits for k, bits in enumerate(parity)}
+                sides.append({name: np.array([value]) for name, value in columns.items()})
+            assert jaccard_join._may_link(80, words)(*sides).all()
+
+
 def test_empty_table_and_repeated_rows(spark):
     documents = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d")], "doc_id long, text string")
     assert jaccard_components(documents.where("false")).collect() == []
