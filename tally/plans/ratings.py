@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.dates import utc_day, utc_month
+from tally.functions.text import genre_entries
 from tally.operators.core import join_spread
 from tally.operators.snapshot import distinct_rows, latest_by
 from tally.plans.movies import counting, movie_genre_set
@@ -164,22 +165,21 @@ def user_genre_affinity(spark: SparkSession, tables: str) -> DataFrame:
     """Per user and genre, over counting ratings of catalog movies: ratings of the genre's movies,
     their mean, and that mean minus the user's mean over all catalog movies.
 
-    Ratings are first reduced per (user, movie), then spread over the movie's distinct genres and
-    reduced per (user, genre); the user's overall mean is one more grouped aggregate joined on user.
+    Each rating takes its movie's list of genres along to its user's task and is spread over them there, so
+    that a task groups its own users only. An entry without a genre stands for the user's overall mean.
     """
-    per_pair = (
-        counting(_ratings(spark, tables))
-        .groupBy("user_id", "movie_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    )
-    # Each join is followed by a grouping on other columns, so a much rated movie can be split there.
-    in_catalog = per_pair.join(_catalog_ids(spark, tables), "movie_id", "left_semi")
-    members = movie_genre_set(read_table(spark, tables, "movies"))
-    per_genre = per_pair.join(members, "movie_id").groupBy("user_id", "genre").agg(
-        F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).cast("double").alias("avg_rating")
+    entries = F.flatten(F.collect_list(F.array_distinct(genre_entries("genres"))))
+    catalog = read_table(spark, tables, "movies").groupBy("movie_id").agg(entries.alias("genres"))
+    rated = counting(_ratings(spark, tables)).where("user_id IS NOT NULL").select("user_id", "movie_id", "rating")
+    per_user = rated.join(catalog, "movie_id").select("user_id", "rating", "genres").repartition("user_id")
+    overall = F.array(F.lit(None).cast("string"))
+    means = (
+        per_user.select("user_id", "rating", F.explode(F.concat("genres", overall)).alias("genre"))
+        .groupBy("user_id", "genre")
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
     )
-    overall = in_catalog.groupBy("user_id").agg((F.sum("s") / F.sum("n")).cast("double").alias("user_avg"))
-    return per_genre.join(overall, "user_id").select(
+    user_avg = F.max(F.when(F.col("genre").isNull(), F.col("avg_rating"))).over(Window.partitionBy("user_id"))
+    return means.withColumn("user_avg", user_avg).where("genre IS NOT NULL").select(
         "user_id", "genre", "n_ratings", "avg_rating",
         (F.col("avg_rating") - F.col("user_avg")).alias("affinity"),
     )

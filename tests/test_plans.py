@@ -3,6 +3,8 @@ top-k without a full sort, per-group top-k limited before its shuffle, and prune
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tally.plans import feeds, matrices, movies, ratings, trips, videos
@@ -69,3 +71,10 @@ def test_scans_read_only_needed_columns(spark, small_dir, capsys):
     assert "ReadSchema: struct<movie_id:bigint>" in plan
     plan = _plan(matrices.matrix_transpose(spark, small_dir), capsys)
     assert "PushedFilters: [IsNotNull(matrix), EqualTo(matrix,matrix_a)]" in plan
+
+
+def test_affinity_groups_a_user_in_one_task(spark, small_dir, capsys):
+    # Dealt by user and genre instead, every task would first group nearly all users.
+    plan = _plan(ratings.user_genre_affinity(spark, small_dir), capsys)
+    assert "hashpartitioning(user_id" in plan
+    assert not re.search(r"hashpartitioning\([^)]*genre", plan)
