@@ -1,14 +1,16 @@
 """The strongest factors of a sparse matrix: a truncated singular value decomposition.
 
-Subspace iteration multiplies a few random vectors by the matrix and its transpose until the space they
-span holds the strongest factors. A product is a join on the shared index and a grouped sum, so vectors
-are as long as the matrix has rows or columns and never leave Spark. They are made orthogonal by a QR
-decomposition of each task's rows; only triangles as wide as the number of vectors are combined.
+A block Krylov method multiplies a few random vectors by the matrix and its transpose for some rounds. The
+space that the vectors of all rounds span together holds the strongest factors much sooner than the last
+ones alone; its best vectors start the next rounds. A product is a join on the shared index and a grouped
+sum, so vectors are as long as the matrix has rows or columns and never leave Spark. They are made orthogonal
+by a QR decomposition of each task's rows; only triangles as wide as the number of vectors are combined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +21,13 @@ from pyspark.sql import functions as F
 from tally.operators.matrix import cells
 from tally.runtime import checkpoint_root, written
 
-# Vectors beyond the k asked for; they speed up the last ones.
-MORE_VECTORS = 10
-# The values have settled when none grows by more than this share in a round.
-TOLERANCE = 1e-5
+# Vectors in a round, or k if that is more: as many equal values are found as there are vectors.
+VECTORS = 10
+# Rounds whose vectors are taken together.
+ROUNDS = 8
+# The values have settled when the last round adds no more than this share to any. Rounds taken together at
+# least halve the error each, so about as much is still missing.
+TOLERANCE = 1e-4
 # Tasks that combine the triangles of all others.
 COMBINING_TASKS = 16
 
@@ -79,6 +84,36 @@ def _turned(vectors: DataFrame, key: str, turn: np.ndarray) -> DataFrame:
     return vectors.select(key, *names).mapInArrow(multiply, ", ".join([f"{key} long", *(f"{name} double" for name in new)]))
 
 
+def _axes(triangle: np.ndarray, cut: float = 1e-13) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths of the axes that a table with this triangle spans, longest first, and the turn onto them."""
+    _, sizes, turn = np.linalg.svd(triangle, full_matrices=False)
+    sizes = sizes[sizes > sizes[0] * cut]
+    return sizes, turn[: len(sizes)].T
+
+
+def _orthonormal(vectors: DataFrame, key: str) -> DataFrame:
+    sizes, turn = _axes(_triangle(vectors))
+    return _turned(vectors, key, turn / sizes)
+
+
+def _side_by_side(tables: list[DataFrame], key: str) -> DataFrame:
+    """One row per index with the vectors of all tables, which have the same indexes."""
+    renamed, width = [], 0
+    for table in tables:
+        names = _columns(table)
+        renamed.append(table.select(key, *(F.col(name).alias(f"x{width + i}") for i, name in enumerate(names))))
+        width += len(names)
+    return reduce(lambda one, other: one.join(other, key), renamed)
+
+
+def _strongest(right: np.ndarray, left: np.ndarray, cut: float) -> tuple[np.ndarray, np.ndarray]:
+    """Values of the matrix within the space of some vectors, and the turn from these onto the values' own,
+    by the triangles of the vectors and of their products with the matrix."""
+    sizes, turn = _axes(right, cut)
+    values, own = _axes(left @ (turn / sizes))
+    return values, turn / sizes @ own
+
+
 def strongest_factors(m: DataFrame, k: int = 10) -> Factors:
     """The k largest singular values of the matrix ``i, j, v`` with their vectors.
 
@@ -90,25 +125,32 @@ def strongest_factors(m: DataFrame, k: int = 10) -> Factors:
     checkpoint_root(m.sparkSession)
     m = written(cells(m).where("v != 0").select("i", "j", F.col("v").cast("double").alias("v")))
     squares = m.agg(F.sum(F.col("v") * F.col("v"))).first()[0] or 0.0
-    start = [(F.xxhash64("j", F.lit(c)) / F.lit(float(1 << 63))).alias(f"x{c}") for c in range(k + MORE_VECTORS)]
+    width = max(k, VECTORS)
+    start = [(F.xxhash64("j", F.lit(c)) / F.lit(float(1 << 63))).alias(f"x{c}") for c in range(width)]
     right = written(m.select("j").distinct().select("j", *start))
-    known = np.zeros(0)
+    values, settled = np.zeros(0), False
     while squares:
-        _, sizes, turn = np.linalg.svd(_triangle(right))
-        sizes = sizes[sizes > sizes[0] * 1e-13]
-        right = _turned(right, "j", turn[: len(sizes)].T / sizes)
-        left = written(_times(m, right, "j", "i"))
-        _, spread, turn = np.linalg.svd(_triangle(left))
-        spread = spread[spread > spread[0] * 1e-13]
-        values = spread[:k]
-        if len(values) == len(known) and (values <= known * (1 + TOLERANCE)).all():
-            turn = turn[: len(values)].T
-            left, right = _turned(left, "i", turn / values), _turned(right, "j", turn)
+        rights = [_orthonormal(right, "j")]
+        lefts = [written(_times(m, rights[0], "j", "i"))]
+        spread, turn = _axes(_triangle(lefts[0]))
+        if settled:
+            values, turn = spread[:k], turn[:, :k]
+            left, right = _turned(lefts[0], "i", turn / values), _turned(rights[0], "j", turn)
             break
-        known = values
-        left = _turned(left, "i", turn[: len(spread)].T / spread)
-        right = written(_times(m, left, "i", "j"))
+        while len(rights) < ROUNDS:
+            right = written(_times(m, _turned(lefts[-1], "i", turn / spread), "i", "j"))
+            rights.append(_orthonormal(right, "j"))
+            lefts.append(written(_times(m, rights[-1], "j", "i")))
+            spread, turn = _axes(_triangle(lefts[-1]))
+        together = written(_side_by_side(rights, "j"))
+        triangles = _triangle(together), _triangle(_side_by_side(lefts, "i"))
+        # Directions that the rounds hardly tell apart would only add the rounding errors of the largest value.
+        cut = min(1e-10 * spread[0] / spread[-1], 1e-2)
+        found, turn = _strongest(*triangles, cut)
+        before, _ = _strongest(*(triangle[:, : -len(_columns(rights[-1]))] for triangle in triangles), cut)
+        settled = len(found[:k]) == len(before[:k]) and (found[:k] <= before[:k] * (1 + TOLERANCE)).all()
+        right = written(_turned(together, "j", turn[:, :width]))
     else:
         left, right = m.select("i", F.lit(0.0).alias("x0")), m.select("j", F.lit(0.0).alias("x0"))
     vectors = [side.select(key, F.array(*_columns(side)).alias("vector")) for key, side in (("i", left), ("j", right))]
-    return Factors(known.tolist(), squares, *vectors)
+    return Factors(values.tolist(), squares, *vectors)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tally.operators import low_rank
 from tally.operators.low_rank import strongest_factors
 from tally.plans import matrices as P
 
@@ -36,6 +37,20 @@ def test_values_and_vectors_equal_the_exact_ones(spark, largest):
         assert np.allclose(product / found.values, u, atol=1e-5)
 
 
+def test_close_values_need_few_products(spark, monkeypatch):
+    """Each vector that is multiplied crosses the network, so their number is what a large matrix costs."""
+    multiplied, times = [], low_rank._times
+
+    def counted(m, vectors, shared, kept):
+        multiplied.append(len(low_rank._columns(vectors)))
+        return times(m, vectors, shared, kept)
+
+    monkeypatch.setattr(low_rank, "_times", counted)
+    diagonal = spark.createDataFrame([(i, i, 1000 - 3 * i) for i in range(300)], SCHEMA)
+    assert np.allclose(strongest_factors(diagonal).values, np.arange(1000, 970, -3), rtol=1e-3)
+    assert sum(multiplied) <= 700
+
+
 def test_matrices_of_low_rank_have_fewer_values(spark):
     table = spark.createDataFrame([(1, 1, 3), (2, 2, 3), (3, 3, 0), (4, 4, 5), (4, 4, -5)], SCHEMA)
     assert np.allclose(strongest_factors(table, k=10).values, [3, 3])
