@@ -22,10 +22,12 @@ there are; a reading task holds one file in memory.
 from __future__ import annotations
 
 import io
+import json
 import os
+import re
 import struct
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
 from typing import BinaryIO
 
@@ -43,18 +45,93 @@ ENTRY = np.dtype([("doc_id", "<i8"), ("known", "?"), ("size", "<u4"), ("n_tokens
 # Number of the file in document order, number of entries.
 FOOTER = "<qq"
 
-# Documents whose frames leave a task together.
+# Documents whose frames leave a task together, and characters that are encoded together.
 _FRAMES_AT_ONCE = 200
+_CHARS_AT_ONCE = 1_000_000
+
+# Stretches remembered per Python worker, and the longest of them in characters.
+REMEMBERED_STRETCHES = 500_000
+_LONGEST_REMEMBERED = 40
+
+# Cuts a text where no token of a byte-level tokenizer can cross: before a space that begins a word, and
+# after Latin letters that an ASCII character other than a letter follows.
+_LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_stretches = re.compile(
+    rf" ?[{_LATIN}]++(?=[\x00-@\[-`{{-\x7f]|\Z)|.[^ ]*(?: (?!\S)[^ ]*)*", re.DOTALL
+).findall
+
+
+def _whole(text: str) -> list[str]:
+    return [text]
+
+
+def _can_be_cut(definition: str) -> bool:
+    """Whether the definition encodes the stretches of a text to the ids of the whole text."""
+    parts = json.loads(definition)
+    splitter = parts["pre_tokenizer"] or {}
+    return (
+        (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space"))
+        == ("ByteLevel", True, False)
+        and not any(parts.get(name) for name in ("normalizer", "truncation", "padding"))
+        and all(token["special"] for token in parts["added_tokens"])
+    )
+
+
+class TextEncoder:
+    """Ids of texts by a ``tokenizers`` definition, as little-endian unsigned 32-bit integers.
+
+    Words repeat a lot, and the library takes far longer to encode one than to look it up. So a table of
+    bounded size remembers the ids of short stretches of text, and the library encodes the others.
+    Definitions whose tokens may cross the cuts get whole texts.
+    """
+
+    def __init__(self, definition: str, remembered: int = REMEMBERED_STRETCHES):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # the strings of special tokens are ordinary text
+        self.cut = _stretches if _can_be_cut(definition) else _whole
+        self.remembered = remembered
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        known, cut = self.known, [self.cut(text) for text in texts]
+        new = list({stretch for stretches in cut for stretch in stretches if stretch not in known})
+        short = [stretch for stretch in new if len(stretch) <= _LONGEST_REMEMBERED]
+        long = [stretch for stretch in new if len(stretch) > _LONGEST_REMEMBERED]
+        # Long ones go one at a time: the library keeps over 100 bytes per token until it returns.
+        for some in [*(short[k : k + 1000] for k in range(0, len(short), 1000)), *([stretch] for stretch in long)]:
+            for stretch, encoding in zip(
+                some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True
+            ):
+                ids = encoding.ids
+                known[stretch] = struct.pack(f"<{len(ids)}I", *ids)
+        encoded = [b"".join(map(known.__getitem__, stretches)) for stretches in cut]
+        full = len(known) > self.remembered
+        if full and len(new) > sum(map(len, cut)) // 5:
+            known.clear()  # the texts have changed, other words are common now
+        else:
+            for stretch in new if full else long:
+                del known[stretch]
+        return encoded
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    from tokenizers import Tokenizer
+def _encoder(definition: str) -> TextEncoder:
+    return TextEncoder(definition)
+
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # the strings of special tokens are ordinary text
-    return tokenizer
+def _together(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in lists of at most ``_CHARS_AT_ONCE`` characters, or of one longer text."""
+    some, size = [], 0
+    for text in texts:
+        if some and size + len(text) > _CHARS_AT_ONCE:
+            yield some
+            some, size = [], 0
+        some.append(text)
+        size += len(text)
+    yield some
 
 
 def write_token_files(
@@ -70,16 +147,15 @@ def write_token_files(
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        encoder, end = _encoder(definition.value), struct.pack("<I", end_id)
         compress = zstandard.ZstdCompressor(level=3, write_checksum=True).compress
         entries = []
         for batch in batches:
             for start in range(0, batch.num_rows, _FRAMES_AT_ONCE):
                 part, out = batch.slice(start, _FRAMES_AT_ONCE), []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-                    # One text at a time: the library keeps over 100 bytes per token until it returns.
-                    encoding = tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False)[0]
-                    ids = np.array([*encoding.ids, end_id], dtype="<u4").tobytes()
+                texts = (text.as_py() or "" for text in part.column(1))
+                encoded = (ids + end for some in _together(texts) for ids in encoder.encode(some))
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoded, strict=True):
                     out.append(compress(ids))
                     entries.append((doc_id or 0, doc_id is not None, len(out[-1]), len(ids) // 4, zlib.crc32(ids)))
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
